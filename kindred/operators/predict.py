@@ -100,7 +100,7 @@ def movie_item_clusters(
     if tree is None:
         tree = movie_ward_dendrogram(clean, max_height=threshold, local_cap=local_cap)
     movies = clean.select(F.col("movie_id").alias("id")).distinct()
-    return ward.cut_threshold(tree, movies, threshold).select(F.col("id").alias("movie_id"), "cluster_id")
+    return ward.cut_at(tree, movies, threshold, local_cap).select(F.col("id").alias("movie_id"), "cluster_id")
 
 
 # --------------------------------------------------------------------------------------

@@ -451,6 +451,81 @@ def label_components(ids: DataFrame, links: DataFrame, max_iterations: int = 64)
     raise RuntimeError("label propagation did not converge")
 
 
+def _cut_kernel(ks: list[int], thresholds: list[float]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pdf[pdf["kind"] == "i"]["left_id"].to_numpy(dtype=np.int64)
+        m = pdf[pdf["kind"] == "m"]
+        left = m["left_id"].to_numpy(dtype=np.int64)
+        right = m["right_id"].to_numpy(dtype=np.int64)
+        height = m["height"].to_numpy(dtype=np.float64)
+        undo_order = np.lexsort((-right, -left, -height))
+        pos = {int(v): i for i, v in enumerate(nodes)}
+        out_key, out_id, out_cluster = [], [], []
+
+        def labels(keep: np.ndarray) -> np.ndarray:
+            parent = np.arange(len(nodes))
+            def find(x):
+                while parent[x] != x:
+                    parent[x] = parent[parent[x]]
+                    x = parent[x]
+                return x
+            for lv, rv in zip(left[keep], right[keep]):
+                a, b = find(pos[int(lv)]), find(pos[int(rv)])
+                if a != b:
+                    lo, hi = (a, b) if nodes[a] < nodes[b] else (b, a)
+                    parent[hi] = lo
+            return nodes[np.array([find(i) for i in range(len(nodes))], dtype=np.int64)]
+
+        for k in ks:
+            keep = np.ones(len(left), dtype=bool)
+            keep[undo_order[: max(k - 1, 0)]] = False
+            out_key.append(np.full(len(nodes), float(k)))
+            out_id.append(nodes)
+            out_cluster.append(labels(keep))
+        for t in thresholds:
+            out_key.append(np.full(len(nodes), float(t)))
+            out_id.append(nodes)
+            out_cluster.append(labels(height < t))
+        return pd.DataFrame({"key": np.concatenate(out_key), "id": np.concatenate(out_id),
+                             "cluster_id": np.concatenate(out_cluster)})
+
+    return run
+
+
+def _cut_in_one_task(tree: DataFrame, ids: DataFrame, ks: list[int], thresholds: list[float]) -> DataFrame:
+    rows = ids.select(F.lit("i").alias("kind"), F.col("id").cast("long").alias("left_id"),
+                      F.lit(None).cast("long").alias("right_id"), F.lit(None).cast("double").alias("height"))
+    rows = rows.unionByName(tree.select(F.lit("m").alias("kind"), "left_id", "right_id", "height"))
+    return rows.groupBy(F.lit(0).alias("_one")).applyInPandas(
+        _cut_kernel(ks, thresholds), "key double, id long, cluster_id long"
+    )
+
+
+def cut_tree(
+    tree: DataFrame,
+    ids: DataFrame,
+    *,
+    ks: list[int] | None = None,
+    thresholds: list[float] | None = None,
+    local_cap: int = DEFAULT_LOCAL_CAP,
+) -> DataFrame:
+    """(key, id, cluster_id) for each requested cut; key is the k or the threshold.
+
+    A tree over at most ``local_cap`` leaves is labelled by union-find in one task
+    (the same bound the tree itself was built under); a larger one by pointer jumping.
+    """
+    ks = [int(k) for k in (ks or [])]
+    thresholds = [float(t) for t in (thresholds or [])]
+    if ids.count() <= local_cap:
+        return _cut_in_one_task(tree, ids, ks, thresholds)
+    parts = [cut_k(tree, ids, k).select(F.lit(float(k)).alias("key"), "id", "cluster_id") for k in ks]
+    parts += [cut_threshold(tree, ids, t).select(F.lit(t).alias("key"), "id", "cluster_id") for t in thresholds]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def cut_threshold(tree: DataFrame, ids: DataFrame, threshold: float) -> DataFrame:
     """(id, cluster_id): make exactly the merges with height strictly below the threshold."""
     kept = tree.where(F.col("height") < F.lit(float(threshold)))
@@ -469,13 +544,12 @@ def cut_k(tree: DataFrame, ids: DataFrame, k: int) -> DataFrame:
     return label_components(ids, links).select("id", F.col("root").alias("cluster_id"))
 
 
-def cut_many_k(tree: DataFrame, ids: DataFrame, ks) -> DataFrame:
-    """(k, id, cluster_id) for several k from one tree: one top-(k - 1) cut per k."""
-    parts = [
-        cut_k(tree, ids, int(k)).select(F.lit(int(k)).alias("k"), "id", "cluster_id")
-        for k in sorted(set(int(k) for k in ks))
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def cut_many_k(tree: DataFrame, ids: DataFrame, ks, local_cap: int = DEFAULT_LOCAL_CAP) -> DataFrame:
+    """(k, id, cluster_id) for several k from one tree."""
+    ks = sorted(set(int(k) for k in ks))
+    return cut_tree(tree, ids, ks=ks, local_cap=local_cap).select(F.col("key").cast("int").alias("k"), "id", "cluster_id")
+
+
+def cut_at(tree: DataFrame, ids: DataFrame, threshold: float, local_cap: int = DEFAULT_LOCAL_CAP) -> DataFrame:
+    """(id, cluster_id) for one threshold cut."""
+    return cut_tree(tree, ids, thresholds=[threshold], local_cap=local_cap).select("id", "cluster_id")
