@@ -26,7 +26,8 @@ Ward linkage is reducible, so every pair of reciprocal nearest neighbours can me
 in the same round without changing the tree (Murtagh 1983). While many clusters are
 active, each round is a Spark job: nearest neighbour per cluster from the pair table,
 reciprocal pairs by a self-join, then re-keying and summing the touched pairs. The
-state is checkpointed to the shared checkpoint folder every round. Once the active set
+state is written as Parquet under the shared checkpoint folder every round and read
+back, which cuts the lineage. Once the active set
 is at most ``local_cap`` clusters, the rest of the tree is built by an exact greedy
 Lance-Williams pass in a single executor task over a ``local_cap``-bounded matrix.
 
@@ -45,7 +46,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kindred.session import checkpoint_root
+from kindred.session import scratch_dir
 
 DEFAULT_LOCAL_CAP = 2048
 
@@ -66,6 +67,21 @@ _STATE_SCHEMA = "kind string, a long, b long, n long, q double, sself double, s
 # --------------------------------------------------------------------------------------
 
 
+def _tie_tolerance(v):
+    """Values this close count as equal, so that ties are decided by ids, not rounding."""
+    return np.abs(v) * 1e-12 + 1e-300
+
+
+def _tolerant_argmin(w: np.ndarray, rows: np.ndarray):
+    """Per row: the smallest column index whose value is within tolerance of the row minimum."""
+    if rows.size == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0)
+    sub = w[rows]
+    low = sub.min(axis=1)
+    first = np.argmax(sub <= (low + _tie_tolerance(low))[:, None], axis=1)
+    return first, sub[np.arange(len(rows)), first]
+
+
 def ward_greedy(
     ids: np.ndarray,
     sizes: np.ndarray,
@@ -111,22 +127,22 @@ def ward_greedy(
     np.fill_diagonal(w, np.inf)
 
     active = np.ones(m, dtype=bool)
-    nn = w.argmin(axis=1)
-    nd = w[np.arange(m), nn]
+    nn, nd = _tolerant_argmin(w, np.arange(m))
     lefts, rights, heights, out_sizes = [], [], [], []
     for _ in range(m - 1):
         cand = np.where(active, nd, np.inf)
-        best = cand.min()
-        if not np.isfinite(best):
-            break
-        height = math.sqrt(best)
-        if max_height is not None and height >= max_height:
+        low = cand.min()
+        if not np.isfinite(low):
             break
-        rows = np.flatnonzero(cand == best)
+        rows = np.flatnonzero(cand <= low + _tie_tolerance(low))
         lo = np.minimum(rows, nn[rows])
         hi = np.maximum(rows, nn[rows])
         pick = np.lexsort((hi, lo))[0]
         i, j = int(lo[pick]), int(hi[pick])
+        best = w[i, j]
+        height = math.sqrt(best)
+        if max_height is not None and height >= max_height:
+            break
         lefts.append(ids[i])
         rights.append(ids[j])
         heights.append(height)
@@ -145,9 +161,10 @@ def ward_greedy(
         stale = active & ((nn == i) | (nn == j))
         stale[i] = True
         idx = np.flatnonzero(stale)
-        nn[idx] = w[idx].argmin(axis=1)
-        nd[idx] = w[idx, nn[idx]]
-        better = active & ~stale & ((new < nd) | ((new == nd) & (i < nn)))
+        nn[idx], nd[idx] = _tolerant_argmin(w, idx)
+        tol = _tie_tolerance(nd)
+        with np.errstate(invalid="ignore"):
+            better = active & ~stale & ((new < nd - tol) | ((np.abs(new - nd) <= tol) & (i < nn)))
         nn[better] = i
         nd[better] = new[better]
     if not lefts:
@@ -261,6 +278,12 @@ def _merge_state(clusters: DataFrame, pairs: DataFrame, merged: DataFrame):
     return new_clusters, keep.unionByName(moved)
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write one round's table to the shared folder and read it back (cuts the lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ward_tree(
     clusters: DataFrame,
     pairs: DataFrame,
@@ -276,19 +299,21 @@ def ward_tree(
     more than ``local_cap`` clusters must go through distributed rounds.
     """
     spark = clusters.sparkSession
-    checkpoint_root(spark)
     n_active = clusters.count()
     rounds: list[DataFrame] = []
     if n_active > local_cap:
+        root = scratch_dir(spark, "ward")
         if not dense:
             if dense_pairs is None:
                 raise ValueError("a sparse pair table needs dense_pairs for distributed rounds")
             pairs = dense_pairs(clusters, pairs)
-        clusters = clusters.checkpoint()
-        pairs = pairs.checkpoint()
+        clusters = _materialize(clusters, f"{root}/r0/clusters")
+        pairs = _materialize(pairs, f"{root}/r0/pairs")
+        step = 0
         while n_active > local_cap:
-            mutual, merged = _ward_round(clusters, pairs, max_height)
-            merged = merged.checkpoint()
+            step += 1
+            _, merged = _ward_round(clusters, pairs, max_height)
+            merged = _materialize(merged, f"{root}/r{step}/merged")
             n_merged = merged.count()
             if n_merged == 0:
                 break
@@ -298,8 +323,8 @@ def ward_tree(
                 )
             )
             clusters, pairs = _merge_state(clusters, pairs, merged)
-            clusters = clusters.checkpoint()
-            pairs = pairs.checkpoint()
+            clusters = _materialize(clusters, f"{root}/r{step}/clusters")
+            pairs = _materialize(pairs, f"{root}/r{step}/pairs")
             n_active = clusters.count()
     tree = _finish_in_one_task(clusters, pairs, max_height) if n_active > 1 else None
     parts = rounds + ([tree] if tree is not None else [])
@@ -435,6 +460,7 @@ def label_components(ids: DataFrame, links: DataFrame, max_iterations: int = 64)
     Pointer jumping: each pass replaces a pointer by its pointer's pointer, so the
     number of passes grows with the log of the deepest chain.
     """
+    root = scratch_dir(ids.sparkSession, "labels")
     labels = (
         ids.select(F.col("id").cast("long").alias("id"))
         .join(links.select(F.col("child").alias("id"), "parent"), "id", "left")
@@ -444,7 +470,7 @@ def label_components(ids: DataFrame, links: DataFrame, max_iterations: int = 64)
         nxt = labels.alias("x").join(labels.alias("y"), F.col("x.root") == F.col("y.id")).select(
             F.col("x.id").alias("id"), F.col("y.root").alias("root"), (F.col("x.root") != F.col("y.root")).alias("moved")
         )
-        nxt = nxt.checkpoint()
+        nxt = _materialize(nxt, f"{root}/pass{i}")
         if nxt.where("moved").limit(1).count() == 0:
             return nxt.select("id", "root")
         labels = nxt.select("id", "root")
