@@ -6,64 +6,88 @@ only if the distance is below ``threshold`` times the spread of the point's own
 coordinates. Accepted points give refreshed centroids. There are no chunks, no
 compression or retained sets and no second pass: one assignment pass and one mean.
 
-The k seeds and the d divisors are inlined into the plan as literals (k x d values,
-bounded by the model, not the data), so the assignment is a narrow map with no shuffle.
+The k seeds and the d divisors (k x d values, bounded by the model, not the data) are
+captured by an Arrow-batched map, so the assignment is a narrow map with no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.vectors import row_std
 from kindred.operators.quality import cluster_centroids
 
 
-def _seed_literal(seed_ids: Sequence[int], seed_vectors: Sequence[Sequence[float]]) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(int(cid)).cast("long").alias("cluster_id"), F.array(*[F.lit(float(v)) for v in vec]).alias("c"))
-            for cid, vec in zip(seed_ids, seed_vectors)
-        ]
-    )
-
+def _distance_matrix(x: np.ndarray, seeds: np.ndarray, inv: np.ndarray) -> np.ndarray:
+    """(n, k) matrix of sqrt(sum_j (x_j - c_j)^2 * inv_j)."""
+    out = np.empty((x.shape[0], seeds.shape[0]))
+    for c in range(seeds.shape[0]):
+        d = x - seeds[c]
+        out[:, c] = np.sqrt(np.einsum("ij,ij,j->i", d, d, inv))
+    return out
 
-def _distances(features: Column, seeds: Column, inv_divisors: Sequence[float]) -> Column:
-    inv = F.array(*[F.lit(float(v)) for v in inv_divisors])
 
-    def dist(seed: Column) -> Column:
-        sq = F.zip_with(features, seed["c"], lambda x, c: (x - c) * (x - c))
-        scaled = F.zip_with(sq, inv, lambda s, w: s * w)
-        return F.struct(
-            F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda acc, v: acc + v)).alias("distance"),
-            seed["cluster_id"].alias("cluster_id"),
-        )
-
-    return F.transform(seeds, dist)
+def _model_arrays(seed_ids, seed_vectors, divisors):
+    order = np.argsort(np.asarray(seed_ids, dtype=np.int64), kind="stable")
+    ids = np.asarray(seed_ids, dtype=np.int64)[order]
+    seeds = np.asarray(seed_vectors, dtype=np.float64)[order]
+    inv = 1.0 / np.asarray(divisors, dtype=np.float64)
+    return ids, seeds, inv
 
 
 def scaled_centroid_distances(
     points: DataFrame, seed_ids: Sequence[int], seed_vectors: Sequence[Sequence[float]], divisors: Sequence[float]
 ) -> DataFrame:
-    """(track_id, cluster_id, distance): sqrt(sum_j (x_j - c_j)^2 / divisors_j) to every seed."""
-    inv = [1.0 / d for d in divisors]
-    seeds = _seed_literal(seed_ids, seed_vectors)
-    return points.select("track_id", F.explode(_distances(F.col("features"), seeds, inv)).alias("d")).select(
-        "track_id", "d.cluster_id", "d.distance"
-    )
+    """(track_id, cluster_id, distance): sqrt(sum_j (x_j - c_j)^2 / divisors_j) to every seed.
+
+    An Arrow-batched map: each batch of points becomes one NumPy array and is compared
+    with the k seeds at once. The seeds and divisors (k x d values, bounded by the
+    model) travel with the task; there is no shuffle.
+    """
+    ids, seeds, inv = _model_arrays(seed_ids, seed_vectors, divisors)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            dist = _distance_matrix(x, seeds, inv)
+            yield pd.DataFrame({
+                "track_id": np.repeat(pdf["track_id"].to_numpy(dtype=np.int64), len(ids)),
+                "cluster_id": np.tile(ids, len(pdf)),
+                "distance": dist.ravel(),
+            })
+
+    return points.select("track_id", "features").mapInPandas(run, "track_id long, cluster_id long, distance double")
 
 
 def nearest_centroid(
     points: DataFrame, seed_ids: Sequence[int], seed_vectors: Sequence[Sequence[float]], divisors: Sequence[float]
 ) -> DataFrame:
     """(track_id, features, cluster_id, distance) of the nearest seed; ties go to the smaller cluster_id."""
-    inv = [1.0 / d for d in divisors]
-    seeds = _seed_literal(seed_ids, seed_vectors)
-    best = F.array_min(_distances(F.col("features"), seeds, inv))
-    return points.select("track_id", "features", best.alias("b")).select(
-        "track_id", "features", F.col("b.cluster_id").alias("cluster_id"), F.col("b.distance").alias("distance")
+    ids, seeds, inv = _model_arrays(seed_ids, seed_vectors, divisors)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            dist = _distance_matrix(x, seeds, inv)
+            best = dist.argmin(axis=1)  # first minimum: seeds are sorted, so the smaller id wins a tie
+            yield pd.DataFrame({
+                "track_id": pdf["track_id"].to_numpy(dtype=np.int64),
+                "features": pdf["features"],
+                "cluster_id": ids[best],
+                "distance": dist[np.arange(len(pdf)), best],
+            })
+
+    return points.select("track_id", "features").mapInPandas(
+        run, "track_id long, features array<double>, cluster_id long, distance double"
     )
 
 

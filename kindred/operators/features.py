@@ -140,25 +140,25 @@ def _gram_partition(dim: int):
     return run
 
 
-def _sum_rows(dim: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.stack(pdf["row"].to_numpy()), axis=0)
-        return pd.DataFrame(
-            {"i": [int(pdf["i"].iloc[0])], "row": [total], "sx": [float(pdf["sx"].sum())], "n": [int(pdf["n"].sum())]}
-        )
-
-    return run
-
-
 def covariance_matrix(vectors: DataFrame, dim: int) -> np.ndarray:
     """Sample covariance (divisor n - 1) as a d x d array.
 
     Each partition emits its partial X^T X, sum and count as d rows; the rows are summed
-    per row index across partitions. Only the d x d result reaches the driver.
+    per row index across partitions on the JVM side (Summarizer). Only the d x d result
+    reaches the driver.
     """
     schema = "i int, row array<double>, sx double, n long"
     partial = vectors.select("features").mapInPandas(_gram_partition(dim), schema)
-    rows = partial.groupBy("i").applyInPandas(_sum_rows(dim), schema).collect()
+    rows = (
+        partial.groupBy("i")
+        .agg(
+            Summarizer.sum(array_to_vector("row")).alias("g"),
+            F.sum("sx").alias("sx"),
+            F.sum("n").alias("n"),
+        )
+        .select("i", vector_to_array("g").alias("row"), "sx", "n")
+        .collect()
+    )
     if not rows:
         raise ValueError("covariance needs at least two vectors")
     rows.sort(key=lambda r: r["i"])
