@@ -10,9 +10,9 @@ is answered by the first rule that applies:
 4. otherwise the similarity-weighted mean of the user's ratings of those movies,
    ``weighted``.
 
-Weights are raw dot products of the movies' rating vectors by default. The original
-job divides each dot by a factor shared by all neighbours of a request, which cancels,
-so dot weights reproduce it; ``weight='cosine'`` uses true cosine similarity instead.
+Weights are raw dot products of the movies' rating vectors by default. Normalizing each
+dot by a factor shared by all neighbours of a request would cancel out, so dot weights
+give the same prediction; ``weight='cosine'`` uses true cosine similarity instead.
 Everything is joins and aggregates keyed by request, so Catalyst sees the whole plan.
 """
 

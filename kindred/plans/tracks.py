@@ -253,7 +253,7 @@ def track_ward_cut_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWE
 
 
 def track_ward_cut_threshold(spark: SparkSession, data_dir: str, threshold: float = 25.0) -> DataFrame:
-    """Subset labels from the merges strictly below ``threshold`` (the original job cuts only by count)."""
+    """Subset labels from the merges strictly below ``threshold`` (clusters are otherwise chosen by count)."""
     p = TrackPipeline(spark, data_dir)
     return ward.cut_at(p.tree, p.subset_ids, threshold, p.local_cap).select(F.col("id").alias("track_id"), "cluster_id")
 

@@ -1,4 +1,4 @@
-"""Plain, slow reference implementations written from the definitions, for the tests."""
+"""Plain, slow brute-force implementations written from the definitions, for the tests."""
 
 import itertools
 import math

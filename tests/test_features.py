@@ -14,7 +14,7 @@ def _vectors(spark, rows):
     return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "track_id long, features array<double>")
 
 
-def test_fixture_s_scaling(spark):
+def test_scaling_two_points(spark):
     vec = _vectors(spark, [(1, (1, 5)), (2, (3, 5))])
     scaler = FT.fit_scaler(vec, 2)
     assert list(scaler["scale"]) == [1.0, 0.0]
@@ -41,7 +41,7 @@ def test_validation_of_raw_rows(spark):
     assert sum(rep.values()) + 2 + 1 == len(rows)
 
 
-def test_fixture_g_covariance_distance_gate_and_refresh(spark):
+def test_covariance_distance_gate_and_refresh(spark):
     pts = _vectors(spark, [(1, (2, 0)), (2, (-2, 0)), (3, (0, 1)), (4, (0, -1)), (5, (0, 0))])
     cov = FT.covariance_matrix(pts, 2)
     assert np.allclose(cov, np.diag([2.0, 0.5]))
@@ -65,7 +65,7 @@ def test_singular_covariance_is_an_error():
         FT.precision_diagonal(np.array([[1.0, 0.0], [0.0, 0.0]]), ["a", "b"])
 
 
-def test_fixture_w_metrics_and_mean_density(spark):
+def test_cluster_metrics_and_mean_density(spark):
     pts = spark.createDataFrame(
         [(1, 1, [0.0, 0.0]), (1, 2, [0.0, 2.0]), (3, 3, [10.0, 0.0]), (3, 4, [10.0, 4.0]), (5, 5, [30.0, 1.0])],
         "cluster_id long, id long, features array<double>",
@@ -81,7 +81,7 @@ def test_fixture_w_metrics_and_mean_density(spark):
     assert approx == {1: 2.0, 3: 4.0, 5: 0.0}
 
 
-def test_fixture_p_genre_profile_ranks(spark, monkeypatch):
+def test_genre_profile_ranks(spark, monkeypatch):
     rows = [(1, 0, "Rock"), (2, 0, "Pop"), (3, 0, "Rock"), (4, 0, "Folk"), (5, 0, None), (6, None, "Jazz")]
     assigned = spark.createDataFrame(rows, "track_id long, cluster_id long, genre string")
     counts = (assigned.where(F.col("cluster_id").isNotNull() & F.col("genre").isNotNull())

@@ -2,7 +2,7 @@ import pytest
 
 from kindred.operators import predict as P
 
-# Fixture R: items x users
+# worked example: four items, four users
 RATINGS = [(1, 10, 4.0), (2, 10, 2.0), (1, 20, 5.0), (3, 20, 3.0), (2, 30, 1.0), (3, 30, 4.0), (4, 40, 5.0)]
 ACTUAL = {(3, 10): 3.0, (1, 10): 4.0, (4, 10): 2.0, (9, 40): 5.0, (1, 99): 1.0}
 

@@ -9,7 +9,7 @@ from kindred.sources import store
 from kindred.sources.tables import RATINGS_SCHEMA
 from kindred.streaming import jobs as S
 
-FIXTURE_C = (
+TWO_ROW_HEADER_CSV = (
     ',album,set,track,track\n'
     ',title,subset,genre_top,title\n'
     'track_id,,,,\n'
@@ -18,10 +18,10 @@ FIXTURE_C = (
 )
 
 
-def test_fixture_c_multi_header_csv(spark, tmp_dir):
+def test_multi_header_csv(spark, tmp_dir):
     path = os.path.join(tmp_dir, "tracks.csv")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write(FIXTURE_C)
+        fh.write(TWO_ROW_HEADER_CSV)
     from pyspark.sql import types as T
 
     schema = T.StructType([

@@ -28,7 +28,7 @@ def test_greedy_kernel_matches_brute_force_with_ties():
         assert canonical(zip(got.left_id, got.right_id, got.height, got["size"])) == canonical(expected)
 
 
-def test_fixture_w_tree_and_cuts(spark):
+def test_five_point_tree_and_cuts(spark):
     tree = ward.ward_dendrogram(_points_df(spark, W_POINTS)).collect()
     assert canonical([tuple(r) for r in tree]) == canonical(
         [(1, 2, 2.0, 2), (3, 4, 4.0, 2), (1, 3, 14.212670, 4), (1, 5, 31.629101, 5)]
