@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.vectors import all_finite, row_std, standardize_expr
@@ -32,15 +32,29 @@ def _vectors(features: DataFrame, cols: Sequence[str], id_col: str) -> DataFrame
 
 
 def _id_summary(vectors: DataFrame) -> DataFrame:
-    """Per track_id over rows with finite cells: copies, and least and greatest vector.
+    """Per track_id over rows with finite cells: copies, distinct vectors and the vector.
 
-    Arrays compare element by element, so least == greatest exactly when every copy is
-    identical. One aggregate with partial aggregation; no row is collected per id.
+    Almost every id has one row, which passes straight through. Only ids with several
+    rows are grouped by (track_id, features) to count distinct vectors, so the exact
+    identity check costs nothing for the bulk of the table.
     """
     good = vectors.where(F.col("track_id").isNotNull() & all_finite("features"))
-    return good.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("features").alias("lo"), F.max("features").alias("hi")
+    tagged = good.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("track_id")))
+    single = tagged.where(F.col("_n") == 1).select(
+        "track_id", F.lit(1).cast("long").alias("n_rows"), F.lit(1).cast("long").alias("n_distinct"), "features"
     )
+    multi = (
+        tagged.where(F.col("_n") > 1)
+        .groupBy("track_id", "features")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy("track_id")
+        .agg(
+            F.sum("_c").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_distinct"),
+            F.first("features").alias("features"),
+        )
+    )
+    return single.unionByName(multi)
 
 
 def track_feature_vectors(features: DataFrame, cols: Sequence[str], id_col: str = "track_id") -> DataFrame:
@@ -50,7 +64,7 @@ def track_feature_vectors(features: DataFrame, cols: Sequence[str], id_col: str
     remaining rows are not all identical yields nothing; identical copies yield one row.
     """
     summary = _id_summary(_vectors(features, cols, id_col))
-    return summary.where(F.col("lo") == F.col("hi")).select("track_id", F.col("lo").alias("features"))
+    return summary.where(F.col("n_distinct") == 1).select("track_id", "features")
 
 
 def validate_track_features(features: DataFrame, cols: Sequence[str], id_col: str = "track_id") -> DataFrame:
@@ -62,7 +76,7 @@ def validate_track_features(features: DataFrame, cols: Sequence[str], id_col: st
         .groupBy("track_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    conflicts = _id_summary(vectors).where(F.col("lo") != F.col("hi")).select("track_id", "n_rows")
+    conflicts = _id_summary(vectors).where(F.col("n_distinct") > 1).select("track_id", "n_rows")
     return (
         null_id.select("track_id", F.lit(REASON_NULL_ID).alias("reason"), "n_rows")
         .unionByName(bad.select("track_id", F.lit(REASON_BAD_VALUE).alias("reason"), "n_rows"))
