@@ -58,10 +58,10 @@ def scaled_movie_entries(clean: DataFrame) -> DataFrame:
 
 def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024) -> tuple[DataFrame, DataFrame]:
     """Singleton clusters with squared norms, and exact squared distances of co-rated pairs."""
-    entries = scaled_movie_entries(clean)
+    entries = scaled_movie_entries(clean).cache()
     norms = entries.groupBy("movie_id").agg(
         F.sum(F.col("x") * F.col("x")).alias("q"), F.count(F.lit(1)).alias("k")
-    )
+    ).cache()
     clusters = ward.singleton_clusters(norms.select(F.col("movie_id").alias("id"), "q"), q="q")
     sums = corated_pair_sums(entries, chunk_size=chunk_size)
     na = norms.select(F.col("movie_id").alias("a"), F.col("q").alias("qa"), F.col("k").alias("ka"))
