@@ -118,9 +118,16 @@ class TrackPipeline:
             .cache()
         )
 
+    @cached_property
+    def seed_centroids(self) -> DataFrame:
+        """(cluster_id, n, centroid) of the k = 8 cut; the assignment needs no other metric."""
+        members = self.cuts([SEED_K]).join(self.std_small, "track_id").select("cluster_id", "features")
+        return Q.cluster_centroids(members, ["cluster_id"]).cache()
+
     @cached_property
     def seeds(self) -> tuple[list[int], list[list[float]]]:
-        rows = self.sweep.where(F.col("k") == SEED_K).select("cluster_id", "centroid").orderBy("cluster_id").collect()
+        rows = self.seed_centroids.select("cluster_id", "centroid").collect()
+        rows.sort(key=lambda r: r["cluster_id"])
         return [r["cluster_id"] for r in rows], [list(r["centroid"]) for r in rows]
 
     @cached_property
@@ -351,7 +358,7 @@ def outlier_track_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     p = TrackPipeline(spark, data_dir)
-    seeds = p.sweep.where(F.col("k") == SEED_K).select("cluster_id", F.col("n").alias("n_seed"), F.col("centroid").alias("seed"))
+    seeds = p.seed_centroids.select("cluster_id", F.col("n").alias("n_seed"), F.col("centroid").alias("seed"))
     refreshed = A.refresh_centroids(p.assignment, p.seeds[0])
     return seeds.join(refreshed, "cluster_id", "left").select(
         "cluster_id", "n_seed", F.col("n").alias("n_assigned"),
