@@ -99,6 +99,8 @@ def fit_scaler(vectors: DataFrame, dim: int) -> pd.DataFrame:
     One Summarizer pass. The result has one row per dimension, so it is small whatever
     the row count and is returned to the driver to be inlined into later plans.
     """
+    if vectors.limit(1).count() == 0:
+        raise ValueError("cannot fit a scaler: there are no valid vectors")
     summ = Summarizer.metrics("mean", "variance", "min", "max", "count")
     row = (
         vectors.select(array_to_vector("features").alias("v"))
