@@ -271,57 +271,8 @@ def holdout_threshold_sweep(
 def top_k_cluster_recommendations(
     spark: SparkSession, data_dir: str, k: int = 10, threshold: float = P.DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The k best-predicted unrated movies per user from the clusters of movies they rated.
-
-    Candidates with a weighted prediction come from joining each user's ratings with
-    the movies co-rated with them in the same cluster. The other candidates predict the
-    movie's zero-filled mean, which does not depend on the user, so only the top few by
-    mean of each cluster are needed per user: the top (k + number of the user's
-    excluded movies in that cluster), fetched by rank. No user-by-cluster product is
-    formed.
-    """
-    model = _model(spark, data_dir, threshold)
-    ratings = model.ratings
-    clusters = model.clusters
-    sim = P.movie_pair_similarity(model)
-    rated = ratings.join(clusters, "movie_id").select("user_id", "cluster_id", F.col("movie_id").alias("j"), "rating")
-    # weighted candidates: movies c co-rated with some j the user rated, same cluster, c not rated by the user
-    links = sim.where(F.col("item_a") != F.col("item_b")).select(F.col("item_a").alias("c"), F.col("item_b").alias("j"), "dot")
-    scored = (
-        rated.join(links, "j")
-        .groupBy("user_id", "c")
-        .agg(F.sum(F.col("dot") * F.col("rating")).alias("num"), F.sum("dot").alias("den"))
-        .join(ratings.select("user_id", F.col("movie_id").alias("c")), ["user_id", "c"], "left_anti")
-        .select("user_id", F.col("c").alias("movie_id"), (F.col("num") / F.col("den")).alias("prediction"))
-    )
-    # fallback candidates: ranked by zero-filled mean within the cluster
-    means = R.movie_zero_filled_means(ratings, model.n_users)
-    ranked = clusters.join(means, "movie_id").withColumn(
-        "crank", F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("mean"), F.asc("movie_id")))
-    )
-    excluded = (
-        ratings.select("user_id", "movie_id")
-        .unionByName(scored.select("user_id", "movie_id"))
-        .join(clusters, "movie_id")
-    )
-    per_cluster = excluded.groupBy("user_id", "cluster_id").agg(F.count(F.lit(1)).alias("n_excl"))
-    user_clusters = rated.select("user_id", "cluster_id").distinct().join(per_cluster, ["user_id", "cluster_id"], "left")
-    wanted = user_clusters.select(
-        "user_id", "cluster_id",
-        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("n_excl", F.lit(0)))).alias("crank"),
-    )
-    fallback = (
-        wanted.join(ranked, ["cluster_id", "crank"])
-        .join(excluded.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-        .select("user_id", "movie_id", F.col("mean").alias("prediction"))
-    )
-    candidates = scored.unionByName(fallback)
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id")))
-    return (
-        candidates.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "prediction")
-    )
+    """The k best-predicted unrated movies per user from the clusters of movies they rated."""
+    return P.recommend_top_k(_model(spark, data_dir, threshold), k)
 
 
 def threshold_count(tree: DataFrame, n_leaves: int, thresholds: Sequence[float], name: str) -> DataFrame:

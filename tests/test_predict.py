@@ -53,3 +53,32 @@ def test_pair_similarity_laws(spark):
     assert all(0 < c <= 1 for _, c in pairs.values())
     assert all(pairs[(m, m)][1] == 1.0 for m in (10, 20, 30, 40))
     assert (10, 40) not in pairs
+
+
+def test_top_k_equals_predicting_every_candidate(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    # made-up ratings: 8 users, 9 movies in 2 clusters, one movie that shares no rater
+    rows = set()
+    for u in range(1, 9):
+        for m in rng.choice(8, size=int(rng.integers(1, 5)), replace=False):
+            rows.add((u, int(m) + 100, float(rng.integers(1, 11)) / 2))
+    rows.add((9, 108, 4.0))
+    ratings = spark.createDataFrame(sorted(rows), "user_id long, movie_id long, rating double")
+    clusters = spark.createDataFrame([(m, 100 if m < 104 else 104) for m in range(100, 109)], "movie_id long, cluster_id long")
+    clusters = clusters.join(ratings.select("movie_id").distinct(), "movie_id")
+    model = P.RatingModel(ratings, clusters, 9)
+    got = {(r.user_id, r.rank): (r.movie_id, round(r.prediction, 9)) for r in P.recommend_top_k(model, 3).collect()}
+
+    rated = {(u, m) for u, m, _ in rows}
+    cl = {r.movie_id: r.cluster_id for r in clusters.collect()}
+    cands = sorted({(u, c) for (u, m) in rated for c in cl if cl[c] == cl[m] and (u, c) not in rated})
+    req = spark.createDataFrame([(i, u, c) for i, (u, c) in enumerate(cands)], "request_id long, user_id long, movie_id long")
+    pred = {(r.user_id, r.movie_id): r.prediction for r in P.predict(req, model).collect()}
+    expected = {}
+    for u in sorted({u for u, _ in cands}):
+        mine = sorted(((-pred[(u, c)], c) for uu, c in cands if uu == u))[:3]
+        for rank, (neg, c) in enumerate(mine, start=1):
+            expected[(u, rank)] = (c, round(-neg, 9))
+    assert got == expected
