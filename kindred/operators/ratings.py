@@ -44,13 +44,19 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def latest_per_pair(valid: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): the latest rated_at wins, ties by the higher rating.
 
-    A hash aggregate with map-side partial aggregation; the order rows arrive in does
-    not matter, so late rows never replace newer ones and exact copies collapse.
+    A valid rating doubled is an integer from 1 to 10, so (rated_at, rating) packs into
+    one bigint, microseconds * 16 + 2 * rating, that orders exactly like the pair. Its
+    max is a hash aggregate with map-side partial aggregation (a struct max would sort
+    the whole table). Arrival order does not matter, so late rows never replace newer
+    ones and exact copies collapse.
     """
-    return (
-        valid.groupBy(*KEY)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("w"))
-        .select(*KEY, F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at"))
+    packed = F.unix_micros("rated_at") * F.lit(16) + (F.col("rating") * 2).cast("long")
+    best = valid.groupBy(*KEY).agg(F.max(packed).alias("_k"))
+    low = F.pmod(F.col("_k"), F.lit(16))
+    return best.select(
+        *KEY,
+        (low.cast("double") / 2).alias("rating"),
+        F.timestamp_micros(F.expr("(_k - pmod(_k, 16)) div 16")).alias("rated_at"),
     )
 
 

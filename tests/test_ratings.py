@@ -95,3 +95,10 @@ def test_zero_filled_means_scaler_and_pivot(spark):
     assert pivot == {10: [0.0, 4.0, 0.0], 20: [3.0, 5.0, 0.0]}
     vectors = {r.movie_id: [tuple(x) for x in r.ratings] for r in R.movie_rating_vectors(clean).collect()}
     assert vectors[10] == [(1, 4.0), (2, 2.0)]
+
+
+def test_latest_wins_keeps_exact_microseconds(spark):
+    late = dt.datetime(2026, 12, 31, 23, 59, 59, 999_999)
+    rows = [(5, 50, 4.5, late), (5, 50, 5.0, late - dt.timedelta(microseconds=1)), (5, 51, 0.5, dt.datetime(1969, 12, 31, 23, 0, 0, 7))]
+    got = {(r.user_id, r.movie_id): (r.rating, r.rated_at) for r in R.clean_ratings(_ratings(spark, rows)).collect()}
+    assert got == {(5, 50): (4.5, late), (5, 51): (0.5, dt.datetime(1969, 12, 31, 23, 0, 0, 7))}
