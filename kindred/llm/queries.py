@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, labelled, language, quality, toxicity
+from kindred.llm import bpe, labelled, language, passages, quality, toxicity
 
 #: Labelled documents per class that a classifier is fitted on at most.
 TOXIC_SAMPLE = 1_500
@@ -61,3 +61,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = labelled.fold("doc_id", 5) == 0
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document as passages of earlier ones, and a digest of the rest."""
+    left = passages.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
