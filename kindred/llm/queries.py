@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, labelled, language, passages, quality, toxicity
+from kindred.llm import bpe, labelled, language, near_copies, passages, quality, toxicity
 
 #: Labelled documents per class that a classifier is fitted on at most.
 TOXIC_SAMPLE = 1_500
@@ -68,3 +68,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = passages.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-copy group of every document, named by its smallest id, and the size of its shingle set."""
+    return near_copies.near_copy_groups(table(spark, folder, "documents"))

@@ -24,6 +24,8 @@ from kindred.llm.text import Block, blocks
 #: Cells of a row, as a power of two: as many as the items, within these limits. The merged bits take up to 2 x 32 MB.
 LEAST_BITS, MOST_BITS = 20, 28
 SEGMENT_BITS = 19
+#: An item that so many counting tasks have seen is common. It only matters for the order in which items are compared.
+COMMON_TASKS = 12
 #: Items that a task counts before it passes its sketch on.
 HELD_ITEMS = 8_000_000
 _ROW = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -37,19 +39,28 @@ def _cells(items: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Repeated:
-    """One bit for each cell that was counted twice or more."""
+    """One bit for each cell that was counted twice or more, and one for eight cells where any is common."""
 
     bits: int
     flags: np.ndarray
+    commons: np.ndarray
 
     def __contains__(self, item: int) -> bool:
         return bool(self.of(np.array([item], np.uint64))[0])
 
     def of(self, items: np.ndarray) -> np.ndarray:
         """Whether each item may occur twice; never false for one that does."""
+        return self._read(self.flags, items, 0)
+
+    def common(self, items: np.ndarray) -> np.ndarray:
+        """Whether each item was seen by at least COMMON_TASKS counting tasks, or shares its cells with such items."""
+        return self._read(self.commons, items, 3)
+
+    def _read(self, flags: np.ndarray, items: np.ndarray, shift: int) -> np.ndarray:
         out = np.ones(len(items), bool)
         for cells in _cells(items, self.bits):
-            out &= (self.flags[cells >> np.uint32(3)] >> (np.uint32(7) - (cells & np.uint32(7))).astype(np.uint8)) & 1 == 1
+            cells >>= np.uint32(shift)
+            out &= (flags[cells >> np.uint32(3)] >> (np.uint32(7) - (cells & np.uint32(7))).astype(np.uint8)) & 1 == 1
         return out
 
 
@@ -106,14 +117,18 @@ def find_repeated(docs: DataFrame, items: Callable[[Block], np.ndarray], bytes_p
             for segment, once, again in zip(*(c.to_pylist() for c in batch.columns)):
                 seen = counts.setdefault(segment, np.zeros(1 << SEGMENT_BITS, np.uint8))
                 cells = _unpack(once)
-                seen[cells] = np.minimum(seen[cells] + 1, 2)
-                seen[_unpack(again)] = 2
+                seen[cells] = np.minimum(seen[cells] + 1, 200)
+                cells = _unpack(again)
+                seen[cells] = np.maximum(seen[cells], 2)
         for segment, seen in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(seen == 2).tobytes()], pa.binary())], names=["segment", "flags"])
+            bits_ = [np.packbits(x).tobytes() for x in (seen > 1, (seen >= COMMON_TASKS).reshape(-1, 8).any(1))]
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), *(pa.array([b], pa.binary()) for b in bits_)], names=["segment", "flags", "commons"])
 
     sketches = docs.select(column).mapInArrow(sketch, "segment int, once binary, again binary")
-    flags = np.zeros((2 << bits) >> 3, np.uint8)
-    for row in sketches.repartition("segment").mapInArrow(merge, "segment int, flags binary").toLocalIterator():
-        at = row.segment << (SEGMENT_BITS - 3)
-        flags[at : at + len(row.flags)] = np.frombuffer(row.flags, np.uint8)
-    return Repeated(bits, flags)
+    out = Repeated(bits, np.zeros((2 << bits) >> 3, np.uint8), np.zeros((2 << bits) >> 6, np.uint8))
+    merged = sketches.repartition("segment").mapInArrow(merge, "segment int, flags binary, commons binary")
+    for row in merged.toLocalIterator():
+        for to, found in ((out.flags, row.flags), (out.commons, row.commons)):
+            at = row.segment * len(found)
+            to[at : at + len(found)] = np.frombuffer(found, np.uint8)
+    return out
