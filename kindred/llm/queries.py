@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, labelled, language, near_copies, passages, quality, toxicity
+from kindred.llm import bpe, contamination, labelled, language, near_copies, passages, quality, toxicity
 
 #: Labelled documents per class that a classifier is fitted on at most.
 TOXIC_SAMPLE = 1_500
@@ -73,3 +73,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document, named by its smallest id, and the size of its shingle set."""
     return near_copies.near_copy_groups(table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document inside benchmark phrases, the items they come from, and the verdict."""
+    found = contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort("items"), ",")
+    return found.withColumn("n_hit", contamination.covered_words()).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
