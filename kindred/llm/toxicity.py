@@ -164,12 +164,14 @@ def score_toxicity(docs: DataFrame, model: CompressionModel, text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in keep or docs.columns if c.lower() != into.lower()]
 
+    sent = kept if text in kept else [*kept, text]
+
     def task(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                scores = shared.value.score(part.column("__text").to_pylist())
+                scores = shared.value.score(part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, into])
 
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(into, T.DoubleType())])
-    return docs.select(*kept, docs[text].alias("__text")).mapInArrow(task, schema)
+    return docs.select(*sent).mapInArrow(task, schema)
