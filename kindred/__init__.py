@@ -9,4 +9,11 @@ Two workloads, both DataFrame in and DataFrame out:
   ratings from similar movies of the same cluster, and evaluate on a seeded holdout.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# functions that run in tasks are sent with their code, so executors need no copy of the package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "session"]
