@@ -23,7 +23,7 @@ from kindred.llm.text import blocks
 
 ORDER = 3
 #: Table entries (contexts x bytes x languages) that a model may have; the rarest longest contexts go first.
-MAX_CELLS = 12_000_000
+MAX_CELLS = 4_000_000
 #: Distinct counts that a counting task gathers before it passes them on.
 HELD_COUNTS = 1_000_000
 
@@ -95,8 +95,8 @@ class ContextTrees:
 
 
 def build_trees(counts: DataFrame, max_cells: int = MAX_CELLS) -> ContextTrees:
-    """Freeze counts into trees. The driver gets the most frequent runs only, at most max_cells / 16 of them."""
-    rows = counts.orderBy(F.desc("n"), "gram", "label").limit(max_cells // 16).toPandas()
+    """Freeze counts into trees. The driver gets the most frequent runs only, at most max_cells / 10 of them."""
+    rows = counts.orderBy(F.desc("n"), "gram", "label").limit(max_cells // 10).toPandas()
     languages = sorted(rows["label"].unique())
     if not languages:
         return ContextTrees([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
@@ -110,7 +110,7 @@ def build_trees(counts: DataFrame, max_cells: int = MAX_CELLS) -> ContextTrees:
     symbols[used] = np.arange(1, len(used) + 1)
     n_s = len(used) + 2
     s = [np.where(p > 0, symbols[p], 0).astype(np.int64) for p in parts]
-    weight = rows["n"].to_numpy(np.float64)
+    weight = rows["n"].to_numpy(np.float32)
 
     codes, tables = [], []
     for depth in range(ORDER + 1):
@@ -125,15 +125,15 @@ def build_trees(counts: DataFrame, max_cells: int = MAX_CELLS) -> ContextTrees:
             new[kept] = np.arange(room)
             known, which = known[kept], new[which]
         held = which >= 0
-        n = np.zeros((len(known), n_s, n_l))
+        n = np.zeros((len(known), n_s, n_l), np.float32)
         np.add.at(n, (which[held], s[ORDER][held], lang[held]), weight[held])
-        total, distinct = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
+        total, distinct = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True, dtype=np.float32)
         if depth:
             shorter = known % n_s ** (depth - 1)
             at = np.minimum(np.searchsorted(codes[-1], shorter), len(codes[-1]) - 1)
             below = np.where((codes[-1][at] == shorter)[:, None, None], tables[-1][at], tables[0][0])
         else:
-            below = np.full((1, n_s, n_l), 1 / 256)
+            below = np.full((1, n_s, n_l), 1 / 256, np.float32)
         size = np.maximum(total + distinct, 1)
         tables.append(np.where(total == 0, below, np.where(n > 0, n / size, distinct / size * below)))
         codes.append(known)
