@@ -37,9 +37,9 @@ def settle(window: np.ndarray, rest: np.ndarray, doc: np.ndarray, word: np.ndarr
 
 
 def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 13) -> DataFrame:
-    """Rows of (key, starts): first words, as 32-bit integers, of windows that a smaller document has.
+    """One row of (key, starts) for each document with windows that a smaller document has: their first words.
 
-    A document may have several rows. Null texts and texts of fewer words have no window.
+    Null texts and texts of fewer words have no window.
     """
     spark = docs.sparkSession
 
@@ -102,18 +102,26 @@ def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             found, parts = settle(*(np.concatenate(x) for x in zip(*open_)))
             doc.append(parts[2][found])
             word.append(parts[3][found])
-        if sum(map(len, doc)):
+        if doc:
             doc, word = np.concatenate(doc), np.concatenate(word)
-            order = np.argsort(doc, kind="stable")
-            doc, word = doc[order], word[order]
-            cuts = np.append(np.flatnonzero(np.diff(doc)) + 1, len(doc))
-            starts = np.append(0, cuts[:-1])
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(doc)).astype(np.int32) * np.int32(4)), pa.py_buffer(word)])
-            yield pa.RecordBatch.from_arrays([pa.array(doc[starts]), packed], names=[key, "starts"])
+            order = np.argsort(doc % buckets, kind="stable")
+            yield from rows([doc[order], word[order]], (doc % buckets)[order], True)
+
+    def gather(batches):
+        found = [[np.frombuffer(x, kind) for x in column.to_pylist()] for batch in batches for column, kind in zip(batch.columns[3:], _KINDS[2:])]
+        if not found:
+            return
+        doc, word = (np.concatenate([x for part in found[i::2] for x in part]) for i in (0, 1))
+        order = np.argsort(doc, kind="stable")
+        doc, word = doc[order], word[order]
+        starts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1)) if len(doc) else np.zeros(0, np.int64)
+        lists = pa.LargeListArray.from_arrays(pa.array(np.append(starts, len(doc))), pa.array(word)).cast(pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[starts]), lists], names=[key, "starts"])
 
     known = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias(key), text)
-    open_ = known.mapInArrow(candidates, "bucket int, window binary, rest binary, doc binary, word binary")
-    return open_.repartition("bucket").mapInArrow(compare, f"`{key}` long, starts binary")
+    packed = "bucket int, window binary, rest binary, doc binary, word binary"
+    settled = known.mapInArrow(candidates, packed).repartition("bucket").mapInArrow(compare, packed)
+    return settled.repartition("bucket").mapInArrow(gather, f"`{key}` long, starts array<int>")
 
 
 def kept_text(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
@@ -138,17 +146,17 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     rows with a null key are left whole. Columns named like the two counts are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    starts = repeated_starts(docs, key, text, width).groupBy(F.col(key).alias("__key")).agg(F.collect_list("starts").alias("__starts"))
+    starts = repeated_starts(docs, key, text, width).toDF("__key", "__starts")
 
     def cut(batches):
         for block in blocks(batches, text):
             words = split_words(block.data, block.offsets)
             change = np.zeros(len(words.starts) + 1, np.int64)
-            for i, parts in enumerate(block.column("__starts").to_pylist()):
-                for part in parts or ():
-                    at = words.bounds[i] + np.frombuffer(part, np.int32)
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + width, -1)
+            found = block.column("__starts")
+            counts = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
+            at = np.repeat(words.bounds[:-1], counts) + found.flatten().to_numpy(zero_copy_only=False)
+            np.add.at(change, at, 1)
+            np.add.at(change, at + width, -1)
             keep = np.cumsum(change[:-1]) == 0
             total = np.diff(words.bounds)
             left = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.bounds])
