@@ -23,7 +23,23 @@ from kindred.llm.text import Words, blocks, hash_windows, hash_words, split_word
 
 #: Candidate windows that a task gathers before it settles and passes them on.
 HELD_WINDOWS = 2_000_000
-_KINDS = (np.uint64, np.uint32, np.int64, np.int32)  # window hash (two parts), document, first word
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Integers as distances from their least, in as few bytes each as these need."""
+    low = int(values.min())
+    span = int(values.max()) - low
+    kind = np.dtype(next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if span <= np.iinfo(k).max))
+    return np.array([low, kind.itemsize], np.int64).tobytes() + (values - values.dtype.type(low)).astype(kind).tobytes()
+
+
+def _wide(raw: bytes) -> np.ndarray:
+    low, size = np.frombuffer(raw, np.int64, 2).tolist()
+    return np.frombuffer(raw, f"u{size}", offset=16).astype(np.int64) + low
+
+
+#: How to read the columns of a packed row: two parts of the window's hash, document, first word.
+_READ = (lambda raw: np.frombuffer(raw, np.uint64), lambda raw: np.frombuffer(raw, np.uint32), _wide, _wide)
 
 
 def settle(window: np.ndarray, rest: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -56,7 +72,8 @@ def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             return
         cuts = np.flatnonzero(np.diff(bucket)) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(bucket))
-        columns = [pa.array([p[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for p in parts]
+        pack = [np.ndarray.tobytes] * (len(parts) - 2) + [_narrow] * 2
+        columns = [pa.array([f(p[i:j]) for i, j in zip(starts, ends)], pa.binary()) for f, p in zip(pack, parts)]
         if settled:
             columns = [pa.nulls(len(starts), pa.binary())] * 2 + columns
         yield pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), *columns], names=["bucket", "window", "rest", "doc", "word"])
@@ -94,10 +111,10 @@ def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if row[0] is None:
-                    doc.append(np.frombuffer(row[2], np.int64))
-                    word.append(np.frombuffer(row[3], np.int32))
+                    doc.append(_wide(row[2]))
+                    word.append(_wide(row[3]))
                 else:
-                    open_.append([np.frombuffer(x, kind) for x, kind in zip(row, _KINDS)])
+                    open_.append([read(x) for x, read in zip(row, _READ)])
         if open_:
             found, parts = settle(*(np.concatenate(x) for x in zip(*open_)))
             doc.append(parts[2][found])
@@ -108,7 +125,7 @@ def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             yield from rows([doc[order], word[order]], (doc % buckets)[order], True)
 
     def gather(batches):
-        found = [[np.frombuffer(x, kind) for x in column.to_pylist()] for batch in batches for column, kind in zip(batch.columns[3:], _KINDS[2:])]
+        found = [[_wide(x) for x in column.to_pylist()] for batch in batches for column in batch.columns[3:]]
         if not found:
             return
         doc, word = (np.concatenate([x for part in found[i::2] for x in part]) for i in (0, 1))
