@@ -52,7 +52,8 @@ def row_std(vec: Column | str) -> Column:
     v = _col(vec)
     n = F.size(v).cast("double")
     mean = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x) / n
-    sq = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    # as the variable of an outer lambda the mean is computed once, not for every coordinate
+    sq = F.transform(F.array(mean), lambda m: F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m)))[0]
     return F.when(F.array_min(v) == F.array_max(v), F.lit(0.0)).otherwise(F.sqrt(sq / n))
 
 

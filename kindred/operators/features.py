@@ -200,10 +200,14 @@ def precision_diagonal(cov: np.ndarray, names: Sequence[str] | None = None) -> n
     if constant.size:
         which = [names[i] if names else str(i) for i in constant[:10]]
         raise ValueError(f"covariance is singular: constant dimension(s) {', '.join(which)}")
+    # a factorization can succeed on rounding noise, so dependent dimensions are told by the rank
+    rank = np.linalg.matrix_rank(cov, hermitian=True)
+    if rank < len(cov):
+        raise ValueError(f"covariance is singular: rank {rank} of {len(cov)} dimensions")
     try:
         chol = np.linalg.cholesky(cov)
     except np.linalg.LinAlgError as err:
-        raise ValueError("covariance is singular or not positive definite") from err
+        raise ValueError("covariance is not positive definite") from err
     inv_chol = np.linalg.solve(chol, np.eye(len(cov)))
     diag_p = np.sum(inv_chol * inv_chol, axis=0)
     if not np.all(np.isfinite(diag_p)):

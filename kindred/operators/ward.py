@@ -316,6 +316,7 @@ def ward_tree(
             merged = _materialize(merged, f"{root}/r{step}/merged")
             n_merged = merged.count()
             if n_merged == 0:
+                n_active = 0  # no pair is left below the height, so the tree is complete
                 break
             rounds.append(
                 merged.select(

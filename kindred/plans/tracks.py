@@ -100,17 +100,17 @@ class TrackPipeline:
     @cached_property
     def sweep(self) -> DataFrame:
         """Metrics per (k, cluster). Cuts of one tree are nested, so a cluster shared by
-        several k (same smallest id, same size) is measured once and reused."""
+        several k (same smallest id, same size) is measured once, at the smallest k, and
+        reused. A cluster that splits keeps its id, so members are grouped by that k too."""
         labels = self.cuts(SWEEP_KS).cache()
         sizes = labels.groupBy("k", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
         first_k = sizes.groupBy("cluster_id", "n").agg(F.min("k").alias("k"))
         members = (
             labels.join(first_k.select("k", "cluster_id"), ["k", "cluster_id"])
             .join(self.std_small, "track_id")
-            .select("cluster_id", F.col("track_id").alias("id"), "features")
+            .select("k", "cluster_id", F.col("track_id").alias("id"), "features")
         )
-        metrics = Q.cluster_metrics(members, ["cluster_id"], "cluster_id long")
-        distinct = first_k.join(metrics.drop("n"), "cluster_id")
+        distinct = Q.cluster_metrics(members, ["k", "cluster_id"], "k int, cluster_id long")
         return (
             sizes.join(distinct.select("cluster_id", "n", "centroid", "radius", "diameter", "density_r", "density_d"),
                        ["cluster_id", "n"])

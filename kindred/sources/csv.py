@@ -10,6 +10,9 @@ exports should be written as several files for parallel reads.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,24 +55,20 @@ def read_multi_header_csv(
     columns = [c for c in raw.columns if c.startswith("_c")]
     key = F.col(columns[0])
     is_data = key.try_cast("long").isNotNull()
-    head = raw.where(~is_data).orderBy("_file", "_seq").limit(64).collect()
-    files = sorted({r["_file"] for r in head})
-    first = [r for r in head if r["_file"] == files[0]] if files else []
+    others = raw.where(~is_data)
+    first = others.orderBy("_file", "_seq").limit(header_rows).collect()
     if len(first) < header_rows:
         raise ValueError(f"expected {header_rows} header rows, found {len(first)}")
-    names = []
-    for c in columns:
-        parts = [(first[i][c] or "").strip() for i in range(header_rows)]
-        names.append("_".join(p for p in parts if p))
-    if not names[0]:
-        names[0] = (first[header_rows][columns[0]] if len(first) > header_rows else None) or id_col
-    allowed = header_rows + 1
-    per_file = {}
-    for r in head:
-        per_file[r["_file"]] = per_file.get(r["_file"], 0) + 1
-    bad = {f: n for f, n in per_file.items() if n > allowed}
-    if bad or len(head) >= 64:
-        raise ValueError(f"rows without a bigint {id_col} beyond the header: {bad or 'many'}")
+    names = ["_".join(p for p in ((row[c] or "").strip() for row in first) if p) for c in columns]
+    names[0] = names[0] or id_col
+
+    # every file has each header row once, and may name the key in a row that is otherwise empty
+    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in columns)) for row in first]
+    key_row = (F.trim(key) == names[0]) & reduce(and_, (F.coalesce(F.col(c), F.lit("")) == "" for c in columns[1:]), F.lit(True))
+    kind = F.coalesce(*(F.when(match, i) for i, match in enumerate([*same, key_row])), F.lit(-1))
+    bad = others.groupBy("_file", kind.alias("kind")).count().where("kind = -1 or count > 1").orderBy("_file", "kind").limit(5).collect()
+    if bad:
+        raise ValueError(f"rows without a bigint {names[0]} that are no header, in {sorted({r['_file'] for r in bad})}")
     renamed = raw.where(is_data).select(*[F.col(c).alias(n) for c, n in zip(columns, names)])
     wanted = {f.name: f.dataType for f in schema.fields}
     missing = [n for n in wanted if n not in renamed.columns]

@@ -1,7 +1,9 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kindred.operators import ratings as R
 from kindred.sources import csv as kcsv
@@ -22,8 +24,6 @@ def test_multi_header_csv(spark, tmp_dir):
     path = os.path.join(tmp_dir, "tracks.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(TWO_ROW_HEADER_CSV)
-    from pyspark.sql import types as T
-
     schema = T.StructType([
         T.StructField("track_id", T.LongType()), T.StructField("album_title", T.StringType()),
         T.StructField("set_subset", T.StringType()), T.StructField("track_genre_top", T.StringType()),
@@ -35,6 +35,28 @@ def test_multi_header_csv(spark, tmp_dir):
     assert rows[3].track_genre_top is None and rows[3].set_subset == "medium"
 
 
+CSV_SCHEMA = "track_id long, album_title string, set_subset string, track_genre_top string, track_title string"
+
+
+def test_multi_header_csv_of_many_files(spark, tmp_dir):
+    for i in range(100):
+        with open(os.path.join(tmp_dir, f"part-{i:03}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("".join(TWO_ROW_HEADER_CSV.splitlines(True)[:3]) + f"{i + 10},t,small,,w\n")
+    got = kcsv.read_multi_header_csv(spark, tmp_dir, T.StructType.fromDDL(CSV_SCHEMA))
+    assert sorted(r.track_id for r in got.collect()) == list(range(10, 110))
+
+
+@pytest.mark.parametrize("row", ["BROKEN,t,small,,w", ",t,small,,w", "track_id,t,,,", "track_id,,,,", ",album,set,track,track"])
+@pytest.mark.parametrize("file", [0, 1])
+def test_multi_header_csv_with_a_bad_key_fails(spark, tmp_dir, row, file):
+    # deliberately corrupted exports
+    for i in range(2):
+        with open(os.path.join(tmp_dir, f"part-{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(TWO_ROW_HEADER_CSV + (row + "\n") * (i == file))
+    with pytest.raises(ValueError, match="no header"):
+        kcsv.read_multi_header_csv(spark, tmp_dir, T.StructType.fromDDL(CSV_SCHEMA)).collect()
+
+
 def test_ratings_csv_declared_schema(spark, tmp_dir):
     path = os.path.join(tmp_dir, "ratings.csv")
     with open(path, "w") as fh:
