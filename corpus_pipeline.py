@@ -16,6 +16,17 @@ from kindred.llm import bpe, contamination, labelled, lines, near_copies, querie
 from kindred.session import scratch_dir
 
 
+#: Ids to drop that are sent to all executors at most, about 40 MB; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``ids``."""
+    ids = ids.select("doc_id").checkpoint()
+    few = ids.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity of 0.7 or more go."""
     labels = queries.table(spark, sf_dir, "labels").where(labelled.fold("doc_id", 3) != 1)
@@ -33,14 +44,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near copies the document with the smallest id stays."""
     copies = near_copies.near_copy_groups(docs).where(F.col("component_id") < F.col("doc_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents go if a twentieth of their words come from benchmark items."""
     found = contamination.find_contamination(docs, queries.table(spark, sf_dir, "benchmark"))
     bad = found.where(contamination.is_contaminated(contamination.covered_words(), F.col("n_words")))
-    return docs.join(bad.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, bad)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from kindred.llm.text import Numbers
 
 #: Words whose encoding a task remembers before it starts afresh.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 #: Characters of text that are encoded together, one longer text aside.
 PART_CHARS = 8_000_000
 

@@ -27,7 +27,7 @@ SEGMENT_BITS = 19
 #: An item that so many counting tasks have seen is common. It only matters for the order in which items are compared.
 COMMON_TASKS = 12
 #: Items that a task counts before it passes its sketch on.
-HELD_ITEMS = 8_000_000
+HELD_ITEMS = 4_000_000
 _ROW = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -67,7 +67,7 @@ class Repeated:
 def _pack(cells: np.ndarray) -> bytes:
     """Ascending cells as distances, in the width (1, 2 or 4 bytes, told by the first byte) that suits them."""
     gaps = np.diff(cells.astype(np.int64), prepend=0)
-    wide = np.uint8 if len(gaps) and gaps.mean() < 100 else np.uint16 if len(gaps) and gaps.mean() < 30_000 else np.uint32
+    wide = np.uint8 if len(gaps) and gaps.mean() < 200 else np.uint16 if len(gaps) and gaps.mean() < 50_000 else np.uint32
     most = np.iinfo(wide).max
     ends = np.cumsum(gaps // most + 1) - 1
     out = np.full(int(ends[-1]) + 1 if len(ends) else 0, most, wide)

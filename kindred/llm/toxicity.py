@@ -28,7 +28,7 @@ from kindred.llm.text import Numbers
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Windows that a task remembers before it starts afresh.
-MEMO_WINDOWS = 500_000
+MEMO_WINDOWS = 200_000
 #: Bytes of a word that count for its window; longer words are longer than any dictionary segment.
 WINDOW_BYTES = 60
 #: Share of toxic documents that a dictionary segment must occur in, and how much rarer it must be in ordinary ones.
