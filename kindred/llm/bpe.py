@@ -190,15 +190,16 @@ def _texts(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list]]:
         at = to
 
 
-def _apply(docs: DataFrame, spec: str, name: str, kind: T.DataType, make) -> DataFrame:
-    """Replace or add column ``name``, made from each batch by ``make(tokenizer, batch)``."""
+def _apply(docs: DataFrame, spec: str, column: str, name: str, kind: T.DataType, make) -> DataFrame:
+    """Replace or add column ``name``, made by ``make(tokenizer, values)`` from parts of bounded size."""
     shared = docs.sparkSession.sparkContext.broadcast(PairMergeTokenizer(spec))
     kept = [c for c in docs.columns if c.lower() != name.lower()]
 
     def task(batches):
         for batch in batches:
-            columns = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, make(shared.value, batch)], names=[*kept, name])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), make(shared.value, part.column(column))], names=[*kept, name])
 
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(name, kind)])
     return docs.mapInArrow(task, schema)
@@ -207,20 +208,19 @@ def _apply(docs: DataFrame, spec: str, name: str, kind: T.DataType, make) -> Dat
 def encode(docs: DataFrame, spec: str, column: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the token ids of each text as array<int>. Null and empty texts give an empty array."""
 
-    def make(tokenizer, batch):
-        out = [np.array(x.split(), np.int32) for _, texts in _texts(batch, column) for x in tokenizer.encode(texts)]
-        return pa.array(out, pa.list_(pa.int32()))
+    def make(tokenizer, texts):
+        return pa.array([np.array(x.split(), np.int32) for x in tokenizer.encode(texts.to_pylist())], pa.list_(pa.int32()))
 
-    return _apply(docs, spec, into, T.ArrayType(T.IntegerType()), make)
+    return _apply(docs, spec, column, into, T.ArrayType(T.IntegerType()), make)
 
 
 def decode(docs: DataFrame, spec: str, column: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the text of each id array. Null arrays give an empty text; an id outside the vocabulary is an error."""
 
-    def make(tokenizer, batch):
-        return pa.array((tokenizer.decode(" ".join(map(str, ids.as_py() or ()))) for ids in batch.column(column)), pa.string())
+    def make(tokenizer, rows):
+        return pa.array((tokenizer.decode(" ".join(map(str, ids.as_py() or ()))) for ids in rows), pa.string())
 
-    return _apply(docs, spec, into, T.StringType(), make)
+    return _apply(docs, spec, column, into, T.StringType(), make)
 
 
 def round_trip_digest(docs: DataFrame, spec: str, column: str = "text", key: str = "doc_id") -> DataFrame:
