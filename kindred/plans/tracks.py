@@ -10,7 +10,7 @@ profiled by genre. The two scalings differ on purpose: seeds stay in the subset'
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -347,6 +347,34 @@ def track_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("cluster_id", "genre", "n", rank.alias("rank"))
 
 
+def cluster_genre_purity(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:
+    """Share of each cluster's labelled tracks that carry its top genre, to compare choices of k.
+
+    For every k all tracks are assigned to the centroids of that cut, outliers left out. Ties
+    for the top genre go to the first in code point order; clusters without labelled tracks have none.
+    """
+    p = TrackPipeline(spark, data_dir)
+    members = p.cuts(ks).join(p.std_small, "track_id").select("k", "cluster_id", "features")
+    seeds = Q.cluster_centroids(members, ["k", "cluster_id"]).orderBy("k", "cluster_id").collect()  # at most sum(ks) rows
+    assigned = []
+    for k in ks:
+        own = [r for r in seeds if r["k"] == k]
+        nearest = A.nearest_centroid(p.std_all, [r["cluster_id"] for r in own], [list(r["centroid"]) for r in own], p.precision.tolist())
+        assigned.append(A.outlier_gate(nearest, GATE).select(F.lit(k).alias("k"), "track_id", "cluster_id").where("cluster_id is not null"))
+    genres = reduce(DataFrame.unionByName, assigned).join(p.tracks.select("track_id", F.col("track_genre_top").alias("genre")), "track_id", "left")
+    counts = genres.groupBy("k", "cluster_id", "genre").agg(F.count(F.lit(1)).alias("n"))
+    labelled = F.when(F.col("genre").isNotNull(), F.col("n"))
+    found = counts.groupBy("k", "cluster_id").agg(
+        F.sum("n").alias("n_tracks"), F.sum(labelled).alias("n_labelled"), F.max(labelled).alias("top"),
+        F.min(F.when(labelled.isNotNull(), F.struct(-labelled, "genre")))["genre"].alias("top_genre"),
+    )
+    every = spark.createDataFrame([(r["k"], r["cluster_id"]) for r in seeds], "k int, cluster_id long")
+    return every.join(found, ["k", "cluster_id"], "left").select(
+        "k", "cluster_id", F.coalesce("n_tracks", F.lit(0)).alias("n_tracks"), F.coalesce("n_labelled", F.lit(0)).alias("n_labelled"),
+        "top_genre", (F.col("top") / F.col("n_labelled")).alias("purity"),
+    )
+
+
 def outlier_track_report(spark: SparkSession, data_dir: str) -> DataFrame:
     p = TrackPipeline(spark, data_dir)
     return (

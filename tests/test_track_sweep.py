@@ -51,3 +51,18 @@ def test_row_std_takes_linear_time(spark):
 
     seconds(10)
     assert seconds(4000) < 40 * max(seconds(400), 0.05)
+
+
+def test_genre_purity_agrees_with_the_profile(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = tracks.cluster_genre_purity(spark, folder, ks=(8, 9)).collect()
+    assert sorted(r.k for r in rows) == [8] * 8 + [9] * 9
+    profile: dict[int, list] = {}
+    for r in tracks.track_genre_profile(spark, folder).orderBy("cluster_id", "rank").collect():
+        profile.setdefault(r.cluster_id, []).append(r)
+    for r in rows:
+        if r.k == 8:
+            genres = profile.get(r.cluster_id)
+            assert r.top_genre == (genres[0].genre if genres else None)
+            assert r.n_labelled == sum(g.n for g in genres or ()) <= r.n_tracks
+            assert r.purity == (pytest.approx(genres[0].n / r.n_labelled) if genres else None)
