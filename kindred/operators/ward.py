@@ -22,14 +22,22 @@ movies: no rater in common). A *dense* pair table lists every pair.
 
 Algorithm
 ---------
-Ward linkage is reducible, so every pair of reciprocal nearest neighbours can merge
-in the same round without changing the tree (Murtagh 1983). While many clusters are
-active, each round is a Spark job: nearest neighbour per cluster from the pair table,
-reciprocal pairs by a self-join, then re-keying and summing the touched pairs. The
-state is written as Parquet under the shared checkpoint folder every round and read
-back, which cuts the lineage. Once the active set
-is at most ``local_cap`` clusters, the rest of the tree is built by an exact greedy
-Lance-Williams pass in a single executor task over a ``local_cap``-bounded matrix.
+Ward linkage is reducible: a merge never comes closer to a third cluster than its parts
+were. So merges below a height t stay within the connected parts of the graph of pairs
+below t, and each part can be merged on its own. A pass therefore
+
+1. thins the pairs to a minimum spanning forest per block, which has the same connected
+   parts below every height;
+2. finds these parts for several heights at once and takes, for every cluster, the highest
+   one at which its part has at most ``local_cap`` clusters;
+3. runs the exact greedy Lance-Williams merging in all parts in parallel, one task each;
+4. re-keys and sums the pair table.
+
+Passes go on until one part holds all that is left. ``local_cap`` bounds the matrix of a
+task and decides how far one pass gets, never the result. If more than ``local_cap``
+clusters are tied at the least distance, the pass merges reciprocal nearest neighbours
+instead (Murtagh 1983). Each pass is written as Parquet under the shared checkpoint folder
+and read back, which cuts the lineage.
 
 Ties: the pair with the least height wins, then the smaller ``(left_id, right_id)``.
 The merged cluster keeps the smaller id. The tree has one row per merge:
@@ -39,6 +47,7 @@ The merged cluster keeps the smaller id. The tree has one row per merge:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -59,8 +68,6 @@ DENDROGRAM_SCHEMA = T.StructType(
     ]
 )
 
-_STATE_SCHEMA = "kind string, a long, b long, n long, q double, sself double, s double"
-
 
 # --------------------------------------------------------------------------------------
 # Exact greedy Ward over a bounded matrix (runs inside one executor task)
@@ -179,103 +186,162 @@ def ward_greedy(
     )
 
 
-def _local_finish(max_height: float | None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        c = pdf[pdf["kind"] == "c"]
-        p = pdf[pdf["kind"] == "p"]
-        return ward_greedy(
-            c["a"].to_numpy(),
-            c["n"].to_numpy(),
-            c["q"].to_numpy(),
-            c["sself"].to_numpy(),
-            p["a"].to_numpy(),
-            p["b"].to_numpy(),
-            p["s"].to_numpy(),
-            max_height,
-        )
+_MERGED = "kind string, left_id long, right_id long, height double, size long"
 
-    return run
 
+def _merge_part(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merge one part below its height ``t`` (null: completely).
 
-def _finish_in_one_task(clusters: DataFrame, pairs: DataFrame, max_height: float | None) -> DataFrame:
-    state = clusters.select(
-        F.lit("c").alias("kind"), F.col("id").alias("a"), F.lit(None).cast("long").alias("b"),
-        "n", "q", "sself", F.lit(None).cast("double").alias("s"),
-    ).unionByName(
-        pairs.select(
-            F.lit("p").alias("kind"), "a", "b", F.lit(None).cast("long").alias("n"),
-            F.lit(None).cast("double").alias("q"), F.lit(None).cast("double").alias("sself"), "s",
-        )
+    Returns a row of kind ``merge`` for each merge and one of kind ``root`` for each cluster
+    that was merged into another: its id and the id that it has now.
+    """
+    c, p = pdf[pdf["kind"] == "c"], pdf[pdf["kind"] == "p"]
+    height = pdf["t"].iloc[0]
+    tree = ward_greedy(
+        *(c[name].to_numpy() for name in ("a", "n", "q", "sself")),
+        *(p[name].to_numpy() for name in ("a", "b", "s")),
+        None if pd.isna(height) else float(height),
     )
-    return state.groupBy(F.lit(0).alias("_one")).applyInPandas(_local_finish(max_height), DENDROGRAM_SCHEMA)
+    root: dict[int, int] = {}
+    for left, right in zip(tree["left_id"][::-1], tree["right_id"][::-1]):  # later merges first
+        root[int(right)] = root.get(int(left), int(left))
+    roots = pd.DataFrame({"kind": "root", "left_id": list(root), "right_id": list(root.values()), "height": 0.0, "size": 0})
+    return pd.concat([tree.assign(kind="merge"), roots])[["kind", "left_id", "right_id", "height", "size"]]
+
+
+def _merge_parts(clusters: DataFrame, pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Merge every part of ``parts`` (id, t, part) in a task of its own."""
+    one, other = parts.withColumnRenamed("id", "a"), parts.select(F.col("id").alias("b"), F.col("part").alias("part_b"))
+    inside = pairs.join(one, "a").join(other, "b").where("part = part_b").selectExpr("t", "part", "'p' kind", "a", "b", "s")
+    members = clusters.join(parts, "id").selectExpr("t", "part", "'c' kind", "id a", "n", "q", "sself")
+    state = members.unionByName(inside, allowMissingColumns=True)
+    return state.groupBy("part").applyInPandas(_merge_part, _MERGED)
 
 
 # --------------------------------------------------------------------------------------
-# Distributed reciprocal-nearest-neighbour rounds
+# Parts that can be merged on their own
 # --------------------------------------------------------------------------------------
 
+#: Shares of the clusters that have a neighbour below the heights that a pass tries.
+_NEAR_SHARES = (0.0, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
+
 
 def _ward_weights(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(a, b, h, size): the height and size that each pair would merge to."""
     ca = clusters.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("sself").alias("ssa"))
     cb = clusters.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("sself").alias("ssb"))
     na, nb = F.col("na").cast("double"), F.col("nb").cast("double")
     base = F.col("s") / (na * nb) - F.col("ssa") / (2 * na * na) - F.col("ssb") / (2 * nb * nb)
     w = F.lit(2.0) * na * nb / (na + nb) * F.greatest(base, F.lit(0.0))
-    return pairs.join(ca, "a").join(cb, "b").select("a", "b", w.alias("w"), "na", "nb")
+    return pairs.join(ca, "a").join(cb, "b").select("a", "b", F.sqrt(w).alias("h"), (F.col("na") + F.col("nb")).alias("size"))
 
 
-def _ward_round(clusters: DataFrame, pairs: DataFrame, max_height: float | None):
-    weights = _ward_weights(clusters, pairs)
-    both = weights.select(F.col("a").alias("x"), F.col("b").alias("y"), "w").unionByName(
-        weights.select(F.col("b").alias("x"), F.col("a").alias("y"), "w")
-    )
-    nearest = both.groupBy("x").agg(F.min(F.struct("w", "y")).alias("m")).select(
-        "x", F.col("m.y").alias("y"), F.col("m.w").alias("w")
-    )
-    l, r = nearest.alias("l"), nearest.alias("r")
-    mutual = l.join(r, (F.col("l.x") == F.col("r.y")) & (F.col("l.y") == F.col("r.x")) & (F.col("l.x") < F.col("r.x")))
-    mutual = mutual.select(F.col("l.x").alias("left_id"), F.col("l.y").alias("right_id"), F.col("l.w").alias("w"))
+def spanning_forest(a: np.ndarray, b: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Positions of the edges of a minimum spanning forest.
+
+    Every tree takes its least edge to another tree until none is left (Boruvka). Equal edges
+    are told apart by their ends, so that no circle forms.
+    """
+    order = np.lexsort((b, a, h))
+    nodes, ends = np.unique(np.concatenate([a[order], b[order]]), return_inverse=True)
+    u, v = ends[: len(a)], ends[len(a) :]
+    every, tree = np.arange(len(nodes)), np.arange(len(nodes))
+    edges, chosen = np.arange(len(a)), [np.zeros(0, np.int64)]
+    while True:
+        edges = edges[tree[u[edges]] != tree[v[edges]]]
+        if not len(edges):
+            return order[np.concatenate(chosen)]
+        least = np.full(len(nodes), len(a))
+        np.minimum.at(least, tree[u[edges]], edges)
+        np.minimum.at(least, tree[v[edges]], edges)
+        own = np.flatnonzero(least < len(a))
+        taken = least[own]
+        chosen.append(np.unique(taken))
+        parent = every.copy()
+        parent[own] = tree[u[taken]] + tree[v[taken]] - own  # the tree at the edge's other end
+        top = (parent[parent] == every) & (every < parent)
+        parent[top] = every[top]
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        tree = parent[tree]
+
+
+def _forest_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+    kept = spanning_forest(pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["h"].to_numpy())
+    return pdf[["a", "b", "h"]].iloc[kept]
+
+
+def _connected(edges: DataFrame, path: str) -> DataFrame:
+    """(t, id, part): the least id reachable over the edges (t, a, b) of each t.
+
+    A round takes the least label around each id and then that label's own label, so the
+    rounds grow with the logarithm of the longest chain.
+    """
+    both = _materialize(edges.select("t", "a", "b").union(edges.select("t", "b", "a")).distinct(), f"{path}/edges")
+    labels = both.groupBy("t", F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("part"))
+    step = 0
+    while True:
+        labels = _materialize(labels.select("t", "id", "part"), f"{path}/labels{step}")
+        around = both.join(labels.withColumnRenamed("id", "b"), ["t", "b"]).groupBy("t", F.col("a").alias("id")).agg(F.min("part").alias("near"))
+        lower = labels.join(around, ["t", "id"]).withColumn("low", F.least("part", "near"))
+        jump = labels.select("t", F.col("id").alias("low"), F.col("part").alias("next"))
+        moved = lower.join(jump, ["t", "low"]).select("t", "id", "next", F.col("part").alias("old"))
+        moved = _materialize(moved.withColumnRenamed("next", "part"), f"{path}/moved{step}")
+        if moved.where("part <> old").isEmpty():
+            return labels
+        labels, step = moved, step + 1
+
+
+def _find_parts(weights: DataFrame, n_active: int, local_cap: int, max_height: float | None, path: str) -> DataFrame | None:
+    """(id, t, part) for clusters that can be merged below t within a part of at most ``local_cap``.
+
+    None if no pair is left below ``max_height``. Clusters without such a part are left out.
+    """
+    blocks = F.lit(_block_count(n_active, 1024))
+    block = lambda end: F.pmod(F.xxhash64(end), blocks)
+    forest = weights.groupBy(block("a"), block("b")).applyInPandas(_forest_kernel, "a long, b long, h double")
     if max_height is not None:
-        mutual = mutual.where(F.sqrt("w") < F.lit(float(max_height)))
-    sizes = clusters.select("id", "n", "q", "sself")
-    merged = (
-        mutual.join(sizes.withColumnRenamed("id", "left_id").withColumnRenamed("n", "nl")
-                    .withColumnRenamed("q", "ql").withColumnRenamed("sself", "ssl"), "left_id")
-        .join(sizes.withColumnRenamed("id", "right_id").withColumnRenamed("n", "nr")
-              .withColumnRenamed("q", "qr").withColumnRenamed("sself", "ssr"), "right_id")
-        .join(pairs.select(F.col("a").alias("left_id"), F.col("b").alias("right_id"), F.col("s").alias("slr")),
-              ["left_id", "right_id"], "left")
+        forest = forest.where(F.col("h") < F.lit(float(max_height)))
+    forest = _materialize(forest, f"{path}/forest")
+    if forest.isEmpty():
+        return None
+    nearest = forest.select(F.explode(F.array("a", "b")).alias("id"), "h").groupBy("id").agg(F.min("h").alias("h"))
+    found = nearest.approxQuantile("h", list(_NEAR_SHARES), 0.001)
+    heights = {h * (1 + 1e-9) + 1e-150 for h in (*found, 2 * found[-1], 4 * found[-1])}
+    if max_height is not None:
+        heights = {min(h, float(max_height)) for h in heights}
+    edges = forest.select("a", "b", "h", F.explode(F.array(*map(F.lit, sorted(heights)))).alias("t")).where("h < t")
+    labels = _connected(edges, path)
+    small = labels.groupBy("t", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= local_cap)
+    best = labels.join(small, ["t", "part"]).groupBy("id").agg(F.max(F.struct("t", "part")).alias("m"))
+    return _materialize(best.select("id", "m.t", "m.part"), f"{path}/parts")
+
+
+def _reciprocal_merges(weights: DataFrame, max_height: float | None) -> DataFrame:
+    """Merge every two clusters that are each other's nearest, as rows of ``_merge_part``."""
+    both = weights.selectExpr("a x", "b y", "h", "size").union(weights.selectExpr("b", "a", "h", "size"))
+    nearest = both.groupBy("x").agg(F.min(F.struct("h", "y", "size")).alias("m")).select("x", "m.*")
+    back = nearest.select(F.col("x").alias("y"), F.col("y").alias("x"))
+    merged = nearest.join(back, ["x", "y"]).where("x < y")
+    if max_height is not None:
+        merged = merged.where(F.col("h") < F.lit(float(max_height)))
+    return merged.selectExpr("'merge' kind", "x left_id", "y right_id", "h height", "size").union(
+        merged.selectExpr("'root'", "y", "x", "0D", "0L")
     )
-    return mutual, merged
 
 
-def _merge_state(clusters: DataFrame, pairs: DataFrame, merged: DataFrame):
-    new_parent = merged.select(F.col("right_id").alias("old"), F.col("left_id").alias("new"))
-    touched_ids = merged.select(F.col("left_id").alias("id")).unionByName(merged.select(F.col("right_id").alias("id")))
-    grown = merged.select(
-        F.col("left_id").alias("id"),
-        (F.col("nl") + F.col("nr")).alias("n"),
-        (F.col("ql") + F.col("qr")).alias("q"),
-        (F.col("ssl") + F.col("ssr") + 2 * F.col("slr")).alias("sself"),
+def _merge_state(clusters: DataFrame, pairs: DataFrame, roots: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Clusters and pairs after the merges ``roots`` (id, root); sums within a cluster go to ``sself``."""
+    ends = [roots.select(F.col("id").alias(end), F.col("root").alias("root_" + end)) for end in ("a", "b")]
+    x, y = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+    moved = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    moved = _materialize(moved.agg(F.sum("s").alias("s")), f"{path}/pairs")
+    grown = clusters.join(roots, "id", "left").groupBy(F.coalesce("root", "id").alias("id")).agg(
+        F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("sself").alias("sself")
     )
-    new_clusters = clusters.join(touched_ids, "id", "left_anti").unionByName(grown)
-
-    touched = F.broadcast(touched_ids.withColumn("t", F.lit(True)))
-    flagged = (
-        pairs.join(touched.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a", "left")
-        .join(touched.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b", "left")
-    )
-    keep = flagged.where(F.col("ta").isNull() & F.col("tb").isNull()).select("a", "b", "s")
-    moved = (
-        flagged.where(F.col("ta").isNotNull() | F.col("tb").isNotNull())
-        .join(F.broadcast(new_parent.select(F.col("old").alias("a"), F.col("new").alias("na2"))), "a", "left")
-        .join(F.broadcast(new_parent.select(F.col("old").alias("b"), F.col("new").alias("nb2"))), "b", "left")
-        .select(F.coalesce("na2", "a").alias("x"), F.coalesce("nb2", "b").alias("y"), "s")
-        .where(F.col("x") != F.col("y"))
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .agg(F.sum("s").alias("s"))
-    )
-    return new_clusters, keep.unionByName(moved)
+    within = moved.where("a = b").select(F.col("a").alias("id"), "s")
+    grown = grown.join(within, "id", "left").select("id", "n", "q", (F.col("sself") + 2 * F.coalesce("s", F.lit(0.0))).alias("sself"))
+    return _materialize(grown, f"{path}/clusters"), moved.where("a < b")
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -296,48 +362,38 @@ def ward_tree(
     """Ward merge tree from cluster sums and pair sums (see module docstring).
 
     ``dense_pairs`` turns a sparse pair table into a dense one; it is needed only when
-    more than ``local_cap`` clusters must go through distributed rounds.
+    there are more than ``local_cap`` clusters.
     """
     spark = clusters.sparkSession
     n_active = clusters.count()
-    rounds: list[DataFrame] = []
+    passes: list[DataFrame] = []
     if n_active > local_cap:
         root = scratch_dir(spark, "ward")
         if not dense:
             if dense_pairs is None:
-                raise ValueError("a sparse pair table needs dense_pairs for distributed rounds")
+                raise ValueError("a sparse pair table needs dense_pairs above local_cap clusters")
             pairs = dense_pairs(clusters, pairs)
-        clusters = _materialize(clusters, f"{root}/r0/clusters")
-        pairs = _materialize(pairs, f"{root}/r0/pairs")
-        step = 0
-        while n_active > local_cap:
-            step += 1
-            _, merged = _ward_round(clusters, pairs, max_height)
-            merged = _materialize(merged, f"{root}/r{step}/merged")
-            n_merged = merged.count()
-            if n_merged == 0:
-                n_active = 0  # no pair is left below the height, so the tree is complete
-                break
-            rounds.append(
-                merged.select(
-                    "left_id", "right_id", F.sqrt("w").alias("height"), (F.col("nl") + F.col("nr")).alias("size")
-                )
-            )
-            clusters, pairs = _merge_state(clusters, pairs, merged)
-            clusters = _materialize(clusters, f"{root}/r{step}/clusters")
-            pairs = _materialize(pairs, f"{root}/r{step}/pairs")
-            n_active = clusters.count()
-    tree = _finish_in_one_task(clusters, pairs, max_height) if n_active > 1 else None
-    parts = rounds + ([tree] if tree is not None else [])
-    if not parts:
+        clusters = _materialize(clusters, f"{root}/clusters")
+        pairs = _materialize(pairs, f"{root}/pairs")
+    while n_active > local_cap:
+        path = f"{root}/pass{len(passes)}"
+        weights = _ward_weights(clusters, pairs)
+        parts = _find_parts(weights, n_active, local_cap, max_height, path)
+        if parts is None:
+            n_active = 0  # no pair is left below the height, so the tree is complete
+            break
+        merged = _reciprocal_merges(weights, max_height) if parts.isEmpty() else _merge_parts(clusters, pairs, parts)
+        merged = _materialize(merged, f"{path}/merged")
+        passes.append(merged)
+        roots = merged.where("kind = 'root'").select(F.col("left_id").alias("id"), F.col("right_id").alias("root"))
+        clusters, pairs = _merge_state(clusters, pairs, roots, path)
+        n_active = clusters.count()
+    if n_active > 1:
+        whole = clusters.select("id", F.lit(max_height).cast("double").alias("t"), F.lit(0).cast("long").alias("part"))
+        passes.append(_merge_parts(clusters, pairs, whole))
+    if not passes:
         return spark.createDataFrame([], DENDROGRAM_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("left_id").cast("long"), F.col("right_id").cast("long"),
-        F.col("height").cast("double"), F.col("size").cast("long"),
-    )
+    return reduce(DataFrame.unionByName, passes).where("kind = 'merge'").select("left_id", "right_id", "height", "size")
 
 
 # --------------------------------------------------------------------------------------
