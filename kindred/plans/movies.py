@@ -14,16 +14,36 @@ from pyspark.sql import functions as F
 from kindred.operators import predict as P
 from kindred.operators import ratings as R
 from kindred.operators import ward
+from kindred.sources.store import load_table, save_table
 from kindred.sources.tables import read_movies, read_ratings, read_requests
 
 HOT_MOVIE = 11000000001
 
 
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated ratings, latest rated_at per (user, movie) wins, ties by higher rating."""
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.clean_ratings(read_ratings(spark, data_dir))
 
 
+def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated ratings, latest rated_at per (user, movie) wins, ties by higher rating.
+
+    Stored as table ``ratings``, and the rejected rows as ``ratings_quarantine``.
+    """
+    save_table(ratings_rejects(spark, data_dir), "ratings_quarantine")
+    return save_table(_clean(spark, data_dir), "ratings")
+
+
+def merge_ratings(batch: DataFrame, table: str = "ratings") -> DataFrame:
+    """Merge new rating events into the stored ``table`` of cleaned ratings.
+
+    The batch's rejects are stored as ``<table>_quarantine``. Merging a batch again, also after
+    a stop between the two writes, leaves the same tables.
+    """
+    merged, rejects = R.upsert_ratings(load_table(batch.sparkSession, table), batch)
+    save_table(rejects, f"{table}_quarantine")
+    return save_table(merged, table)
+
+
 def ratings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that are not ratings, with their reason and number of identical copies."""
     return R.ratings_rejects(read_ratings(spark, data_dir))
@@ -31,59 +51,59 @@ def ratings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rated_movies(spark: SparkSession, data_dir: str, users: Sequence[int] | None = None) -> DataFrame:
     """Ratings of a user list; by default the 10 most active users."""
-    clean = clean_ratings(spark, data_dir)
+    clean = _clean(spark, data_dir)
     users = R.users_by_activity(clean, 10) if users is None else users
     return R.user_rated_movies(clean, users)
 
 
 def movie_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.movie_rating_vectors(clean_ratings(spark, data_dir))
+    return R.movie_rating_vectors(_clean(spark, data_dir))
 
 
 def movie_user_pivot(spark: SparkSession, data_dir: str, users: Sequence[int] | None = None) -> DataFrame:
     """Dense ratings of a short user list per movie; by default the 5 most active users."""
-    clean = clean_ratings(spark, data_dir)
+    clean = _clean(spark, data_dir)
     users = R.users_by_activity(clean, 5) if users is None else users
     return R.movie_user_pivot(clean, users)
 
 
 def movie_zero_filled_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.movie_zero_filled_means(clean_ratings(spark, data_dir))
+    return R.movie_zero_filled_means(_clean(spark, data_dir))
 
 
 def user_rating_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.user_rating_scaler(clean_ratings(spark, data_dir))
+    return R.user_rating_scaler(_clean(spark, data_dir))
 
 
 def ratings_shuffle_order(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    return R.ratings_shuffle_order(clean_ratings(spark, data_dir), seed)
+    return R.ratings_shuffle_order(_clean(spark, data_dir), seed)
 
 
 def ratings_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return R.ratings_holdout_split(clean_ratings(spark, data_dir), fraction, seed)
+    return R.ratings_holdout_split(_clean(spark, data_dir), fraction, seed)
 
 
 def movie_ward_dendrogram(spark: SparkSession, data_dir: str, local_cap: int = ward.DEFAULT_LOCAL_CAP) -> DataFrame:
     """Full exact Ward tree of all rated movies."""
-    clean = clean_ratings(spark, data_dir).cache()
+    clean = _clean(spark, data_dir).cache()
     return P.movie_ward_dendrogram(clean, local_cap=local_cap)
 
 
 def movie_item_clusters(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
-    """Movie clusters: the Ward tree cut at ``threshold``."""
-    clean = clean_ratings(spark, data_dir).cache()
-    return P.movie_item_clusters(clean, threshold)
+    """Movie clusters: the Ward tree cut at ``threshold``. Stored as table ``movie_clusters``."""
+    clean = _clean(spark, data_dir).cache()
+    return save_table(P.movie_item_clusters(clean, threshold), "movie_clusters")
 
 
 def _model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> P.RatingModel:
-    clean = clean_ratings(spark, data_dir).select("user_id", "movie_id", "rating").cache()
+    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
     model = P.RatingModel.build(clean, threshold)
     model.clusters = model.clusters.cache()
     return model
 
 
 def request_cold_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_ratings(spark, data_dir)
+    clean = _clean(spark, data_dir)
     requests = read_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
     return P.cold_start_flags(requests, clean).select("request_id", "user_id", "movie_id", "known_item", "known_user")
 
@@ -119,10 +139,13 @@ def weighted_ratings(spark: SparkSession, data_dir: str, threshold: float = P.DE
 def predict_requests(
     spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD, weight: str = "dot"
 ) -> DataFrame:
-    """Prediction and rule for every request, from the model built on all cleaned ratings."""
+    """Prediction and rule for every request, from the model built on all cleaned ratings.
+
+    Stored as table ``predictions_dot`` or ``predictions_cosine``, by ``weight``.
+    """
     model = _model(spark, data_dir, threshold)
     requests = read_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
-    return P.predict(requests, model, ["request_id"], weight)
+    return save_table(P.predict(requests, model, ["request_id"], weight), f"predictions_{weight}")
 
 
 def predict_requests_cosine(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
@@ -182,7 +205,7 @@ def movie_cluster_genre_profile(spark: SparkSession, data_dir: str, threshold: f
 
 
 def _holdout(spark: SparkSession, data_dir: str, fraction: float, seed: int):
-    clean = clean_ratings(spark, data_dir).select("user_id", "movie_id", "rating").cache()
+    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
     train, test = R.split_ratings(clean, fraction, seed)
     return train.cache(), test.cache()
 
@@ -223,8 +246,12 @@ def summarize_holdout(predictions: DataFrame) -> DataFrame:
 def holdout_evaluation(
     spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.1, threshold: float = P.DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Mean absolute error of cluster-based predictions on the seeded holdout, with rule counts."""
-    return summarize_holdout(holdout_predictions(spark, data_dir, seed, fraction, threshold))
+    """Mean absolute error of cluster-based predictions on the seeded holdout, with rule counts.
+
+    The predictions are stored as table ``holdout_predictions``.
+    """
+    predictions = holdout_predictions(spark, data_dir, seed, fraction, threshold)
+    return summarize_holdout(save_table(predictions, "holdout_predictions"))
 
 
 def holdout_error_by_source(
@@ -289,7 +316,7 @@ def threshold_count(tree: DataFrame, n_leaves: int, thresholds: Sequence[float],
 
 
 def movie_threshold_counts(spark: SparkSession, data_dir: str, thresholds: Sequence[float]) -> DataFrame:
-    clean = clean_ratings(spark, data_dir).cache()
+    clean = _clean(spark, data_dir).cache()
     tree = P.movie_ward_dendrogram(clean, max_height=max(thresholds)).cache()
     n = clean.select(F.countDistinct("movie_id")).first()[0]
     return threshold_count(tree, n, thresholds, "movies")

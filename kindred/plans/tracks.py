@@ -22,6 +22,7 @@ from kindred.operators import assign as A
 from kindred.operators import features as FT
 from kindred.operators import quality as Q
 from kindred.operators import ward
+from kindred.sources.store import save_table
 from kindred.sources.tables import feature_columns, read_track_features, read_tracks
 
 SUBSET = "small"
@@ -158,8 +159,10 @@ def track_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows that give no vector, by reason. Stored as ``track_vectors_quarantine``, the vectors as ``track_vectors``."""
     p = TrackPipeline(spark, data_dir)
-    return FT.validate_track_features(p.raw_features, p.columns)
+    save_table(p.vectors, "track_vectors")
+    return save_table(FT.validate_track_features(p.raw_features, p.columns), "track_vectors_quarantine")
 
 
 def small_subset_tracks(spark: SparkSession, data_dir: str, subset: str = SUBSET) -> DataFrame:
@@ -266,7 +269,8 @@ def track_ward_cut_threshold(spark: SparkSession, data_dir: str, threshold: floa
 
 
 def track_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TrackPipeline(spark, data_dir).sweep
+    """Size, centroid, extent and densities of every cluster for k = 8..16. Stored as table ``track_clusters``."""
+    return save_table(TrackPipeline(spark, data_dir).sweep, "track_clusters")
 
 
 def finite_cluster_densities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +323,13 @@ def refreshed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_full_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TrackPipeline(spark, data_dir).assignment.select("track_id", "cluster_id", "distance")
+    """Every track's cluster, null for outliers, and distance to the nearest seed.
+
+    Stored as table ``track_assignments``, and the clusters' new centroids as ``refreshed_centroids``.
+    """
+    p = TrackPipeline(spark, data_dir)
+    save_table(A.refresh_centroids(p.assignment, p.seeds[0]), "refreshed_centroids")
+    return save_table(p.assignment.select("track_id", "cluster_id", "distance"), "track_assignments")
 
 
 def _assigned_genres(p: TrackPipeline) -> DataFrame:
@@ -342,9 +352,10 @@ def cluster_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres of every cluster's tracks, most frequent first. Stored as table ``genre_profile``."""
     counts = cluster_genre_counts(spark, data_dir)
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n"), F.asc("genre")))
-    return counts.select("cluster_id", "genre", "n", rank.alias("rank"))
+    return save_table(counts.select("cluster_id", "genre", "n", rank.alias("rank")), "genre_profile")
 
 
 def cluster_genre_purity(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:

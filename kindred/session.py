@@ -57,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def tables_root(spark: SparkSession) -> str:
+    """The folder of the tables that jobs store: ``spark.kindred.tables``, else one beside the checkpoints."""
+    return spark.conf.get("spark.kindred.tables", None) or f"{checkpoint_root(spark)}/tables"
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder, for one run's outputs."""
     root = checkpoint_root(spark)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.sources.store import save_table
 from kindred.sources.tables import TRACKS_SCHEMA
 
 
@@ -97,3 +98,13 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("rating"),
         F.timestamp_micros("timestamp").alias("rated_at"),
     )
+
+
+def ingest_tracks_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a track export and store it as table ``tracks``."""
+    return save_table(read_multi_header_csv(spark, path), "tracks")
+
+
+def ingest_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ratings export and store it, as it is, as table ``raw_ratings``."""
+    return save_table(read_ratings_csv(spark, path), "raw_ratings")
