@@ -382,8 +382,9 @@ def ward_tree(
         if parts is None:
             n_active = 0  # no pair is left below the height, so the tree is complete
             break
-        merged = _reciprocal_merges(weights, max_height) if parts.isEmpty() else _merge_parts(clusters, pairs, parts)
-        merged = _materialize(merged, f"{path}/merged")
+        merged = _materialize(_merge_parts(clusters, pairs, parts), f"{path}/merged")
+        if merged.isEmpty():  # too many clusters are tied at the least distance
+            merged = _materialize(_reciprocal_merges(weights, max_height), f"{path}/nearest")
         passes.append(merged)
         roots = merged.where("kind = 'root'").select(F.col("left_id").alias("id"), F.col("right_id").alias("root"))
         clusters, pairs = _merge_state(clusters, pairs, roots, path)

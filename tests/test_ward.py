@@ -49,6 +49,12 @@ def test_distributed_rounds_equal_brute_force(spark):
     assert canonical([tuple(r) for r in tree]) == canonical(greedy_ward(pts))
 
 
+def test_more_ties_than_a_task_may_hold(spark):
+    pts = {i: np.array([1.0, 2.0]) for i in (3, 5, 8, 9, 11)}
+    tree = ward.ward_dendrogram(_points_df(spark, pts), local_cap=3).collect()
+    assert canonical([tuple(r) for r in tree]) == canonical(greedy_ward(pts))
+
+
 def test_cut_by_pointer_jumping_equals_local_cut(spark):
     rng = np.random.default_rng(5)
     pts = {int(i): rng.normal(size=3) for i in range(1, 30)}
