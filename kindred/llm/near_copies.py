@@ -30,6 +30,8 @@ from kindred.session import scratch_dir
 WORDS = 5
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Bytes of text whose shingles are sorted at once.
+SORTED_BYTES = 1 << 20
 _ORDERS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xABCC5167CCAD925F), np.uint64(0x5851F42D4C957F2D))
 
 
@@ -66,7 +68,7 @@ def token_sets(docs: DataFrame, repeated: Repeated, key: str, text: str) -> Data
     names = [key, "size", "node", "tokens", "first", "places", "other1", "other2"]
 
     def task(batches):
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, SORTED_BYTES):
             token, owner = shingles(block)
             order = np.lexsort((token, owner))
             token, owner = token[order], owner[order]
@@ -108,13 +110,17 @@ def similar(shared: Column, a: Column, b: Column) -> Column:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that pass the other orders' filters and whose whole sets are similar."""
-    pairs = pairs.distinct()
+    """The pairs (a, b) that pass the other orders' filters and whose whole sets are similar.
+
+    Pairs are checkpointed before each look at the sets, as both sides and the choice of sets read them.
+    """
+    pairs = pairs.distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     filters = sets.select("node", "other1", "other2").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     for side in ("a", "b"):
         pairs = pairs.join(filters.select(F.col("node").alias(side), *(F.col(c).alias(c + side) for c in ("other1", "other2"))), side)
-    pairs = pairs.where(F.arrays_overlap("other1a", "other1b") & F.arrays_overlap("other2a", "other2b")).select("a", "b")
+    pairs = pairs.where(F.arrays_overlap("other1a", "other1b") & F.arrays_overlap("other2a", "other2b")).select("a", "b").checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     whole = sets.select("node", "size", "tokens").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     for side in ("a", "b"):
         pairs = pairs.join(whole.select(F.col("node").alias(side), F.col("size").alias("size" + side), F.col("tokens").alias("tokens" + side)), side)
