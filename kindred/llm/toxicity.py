@@ -130,19 +130,23 @@ def fit(sample: list[tuple[str, int]]) -> CompressionModel:
     common = "".join(w for w, _ in sorted(usual.items(), key=lambda x: (-x[1], x[0]))[:600][::-1])
     model = CompressionModel("\n".join(segments).encode() + b"\n", common.encode())
 
-    counts = [Counter(WORD.findall(t)) for t in toxic + ordinary]
-    words = list({w for c in counts for w in c})
-    saved = dict(zip(words, model.savings(words)))
+    number = Numbers()
+    counts = [np.unique(np.fromiter(map(number.__getitem__, WORD.findall(t)), np.int64), return_counts=True) for t in toxic + ordinary]
+    saved = model.savings(number)
     seen = [Counter(), Counter()]
-    for i, c in enumerate(counts):
-        for w, n in c.items():
-            seen[i < len(toxic)][saved[w]] += n
+    for y in (0, 1):
+        total = np.zeros(len(saved), np.int64)
+        for w, n in counts[: len(toxic)] if y else counts[len(toxic) :]:
+            total[w] += n
+        for cell, n in zip(saved, total.tolist()):
+            seen[y][cell] += n
     sizes = [max(sum(s.values()), 1) for s in seen]
     for cell, n in seen[1].items():
         weight = log((n + 0.5) / sizes[1]) - log((seen[0][cell] + 0.5) / sizes[0])
-        if cell[1] > 0 and weight > 1:
+        if n and cell[1] > 0 and weight > 1:
             model.weights[cell] = weight
-    found = np.array([sum(n * model.weights.get(saved[w], 0.0) for w, n in c.items()) for c in counts])
+    weights = np.array([model.weights.get(cell, 0.0) for cell in saved])
+    found = np.array([(n * weights[w]).sum() for w, n in counts])
     label = np.arange(len(counts)) < len(toxic)
     order = np.argsort(found, kind="stable")
     found, label = found[order], label[order]
