@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kindred.operators import predict as P
 from kindred.operators import ratings as R
 from kindred.operators import ward
+from kindred.operators.similarity import movie_norms
 from kindred.sources.store import load_table, save_table
 from kindred.sources.tables import read_movies, read_ratings, read_requests
 
@@ -102,6 +103,25 @@ def _model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRE
     return model
 
 
+def build_rating_model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
+    """Build the prediction model and store it; returns its movies with cluster, rating count, mean and norm.
+
+    Stored as table ``rating_model``: the cleaned ratings, each with the columns of its movie. As
+    this is one table, readers see either the old model or the new one, never parts of both.
+    """
+    model = _model(spark, data_dir, threshold)
+    norms = movie_norms(model.ratings).select("movie_id", F.col("n").alias("n_ratings"), "norm")
+    movies = model.clusters.join(R.movie_zero_filled_means(model.ratings, model.n_users), "movie_id").join(norms, "movie_id")
+    columns = ["movie_id", "cluster_id", "n_ratings", "mean", "norm"]
+    return save_table(model.ratings.join(movies, "movie_id"), "rating_model").select(*columns).distinct()
+
+
+def stored_rating_model(spark: SparkSession) -> P.RatingModel:
+    """The model that ``build_rating_model`` stored last, for ``predict.predict``; nothing is clustered again."""
+    rows = load_table(spark, "rating_model")
+    return P.RatingModel(rows.select("user_id", "movie_id", "rating"), rows.select("movie_id", "cluster_id").distinct(), R.count_users(rows))
+
+
 def request_cold_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
     requests = read_requests(spark, data_dir).select("request_id", "user_id", "movie_id")
@@ -261,6 +281,43 @@ def holdout_error_by_source(
     return pred.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae"))
 
 
+def holdout_error_by_user_activity(
+    spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.1, threshold: float = P.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Holdout error by the user's number of training ratings: 0, 1, 2 to 3, 4 to 7 and so on, named by the least."""
+    train, test = _holdout(spark, data_dir, fraction, seed)
+    pred = _predict_holdout(train, test, P.movie_item_clusters(train, threshold).cache())
+    known = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    power = F.expr("shiftleft(1L, length(bin(n_rows)) - 1)")
+    return pred.join(known, "user_id", "left").groupBy(F.coalesce(power, F.lit(0)).alias("min_rows")).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg("abs_error").alias("mae"),
+        F.count_if(F.col("source") != P.WEIGHTED).alias("n_fallback"),
+    )
+
+
+def holdout_baselines(
+    spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.1, threshold: float = P.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Holdout error of the cluster-based predictions beside that of plain averages of the training ratings.
+
+    A movie or user without training ratings gets the overall mean.
+    """
+    train, test = _holdout(spark, data_dir, fraction, seed)
+    pred = _predict_holdout(train, test, P.movie_item_clusters(train, threshold).cache())
+    overall = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+    by_movie = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    by_user = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    predicted = pred.join(by_movie, "movie_id", "left").join(by_user, "user_id", "left").select(
+        "rating", F.col("prediction").alias("clusters"), overall.alias("overall_mean"),
+        *(F.coalesce(c, overall).alias(c) for c in ("movie_mean", "user_mean")),
+    )
+    methods = ["clusters", "overall_mean", "movie_mean", "user_mean"]
+    errors = predicted.agg(F.count(F.lit(1)).alias("n_test"), *(F.avg(F.abs(F.col(m) - F.col("rating"))).alias(m) for m in methods))
+    rows = F.array(*(F.struct(F.lit(m).alias("method"), "n_test", F.col(m).alias("mae")) for m in methods))
+    return errors.select(F.inline(rows))
+
+
 def holdout_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -358,6 +358,15 @@ def track_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(counts.select("cluster_id", "genre", "n", rank.alias("rank")), "genre_profile")
 
 
+def suggested_track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top genre of its cluster for every assigned track without one, with that genre's share of the cluster's labelled tracks."""
+    p = TrackPipeline(spark, data_dir)
+    counts = _assigned_genres(p).groupBy("cluster_id", "genre").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("cluster_id").agg(F.min(F.struct(-F.col("n"), "genre"))["genre"].alias("genre"), (F.max("n") / F.sum("n")).alias("share"))
+    unlabelled = p.tracks.where(F.col("track_genre_top").isNull()).select("track_id")
+    return p.assignment.select("track_id", "cluster_id").join(unlabelled, "track_id").join(F.broadcast(top), "cluster_id").select("track_id", "cluster_id", "genre", "share")
+
+
 def cluster_genre_purity(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:
     """Share of each cluster's labelled tracks that carry its top genre, to compare choices of k.
 
