@@ -11,7 +11,7 @@ Cells are merged in segments, in parallel, and only one bit a cell is kept: two
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +31,14 @@ HELD_ITEMS = 4_000_000
 _ROW = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _cells(items: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each item in either row; the second row follows the first."""
+def _cells(items: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The cell of each item in either row, one row at a time; the second row follows the first."""
     shift = np.uint64(64 - bits)
-    return (items >> shift).astype(np.uint32), ((items * _ROW) >> shift).astype(np.uint32) + np.uint32(1 << bits)
+    yield (items >> shift).astype(np.uint32)
+    second = items * _ROW
+    second >>= shift
+    second += np.uint64(1 << bits)
+    yield second.astype(np.uint32)
 
 
 @dataclass
