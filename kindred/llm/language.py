@@ -5,14 +5,18 @@ costs its share of the context's counts; for an unseen byte the context pays its
 probability and the next shorter context decides. The language whose tree gives a text the
 shortest code is predicted.
 
-The counts come from every training document. Once counted they are frozen, so the code
-length of each (context, byte) is a constant: the trees of all languages become one table
-that scores a block of text by two array look-ups per byte.
+The counts come from every training document, and all of them are kept. Once counted they are
+frozen, so the code length of each (context, byte) is a constant. A language's tree is a set of
+sorted arrays as long as what the language has. A block of text looks up each distinct run of
+bytes once per language. Languages whose trees don't fit into memory together score the texts
+in groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,8 @@ from pyspark.sql import functions as F
 from kindred.llm.text import blocks
 
 ORDER = 3
-#: Table entries (contexts x bytes x languages) that a model may have; the rarest longest contexts go first.
-MAX_CELLS = 4_000_000
+#: Distinct runs of bytes, about 12 bytes of memory each, of the languages that score texts together.
+GROUP_RUNS = 8_000_000
 #: Distinct counts that a counting task gathers before it passes them on.
 HELD_COUNTS = 1_000_000
 
@@ -76,105 +80,134 @@ def count_contexts(docs: DataFrame, text: str = "text", label: str = "lang") ->
     return known.mapInArrow(task, "label string, gram long, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of values in a sorted array, and which of them it has."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+@dataclass
+class Tree:
+    """One language's frozen counts; every list has an array for each length of context, 0 to ORDER."""
+
+    runs: list[np.ndarray]  # a context and a byte seen after it
+    costs: list[np.ndarray]  # code length of that byte
+    contexts: list[np.ndarray]
+    escapes: list[np.ndarray]  # code length of leaving the context for the next shorter one
+
+    @staticmethod
+    def freeze(gram: np.ndarray, n: np.ndarray) -> Tree:
+        tree = Tree([], [], [], [])
+        for depth in range(ORDER + 1):
+            runs, which = np.unique((gram & ((1 << 8 * (depth + 1)) - 1)).astype(np.uint32), return_inverse=True)
+            seen = np.bincount(which, n)
+            contexts, owner, distinct = np.unique(runs >> 8, return_inverse=True, return_counts=True)
+            size = np.bincount(owner, seen) + distinct
+            tree.runs.append(runs)
+            tree.costs.append(np.log2(size[owner] / seen).astype(np.float32))
+            tree.contexts.append(contexts)
+            tree.escapes.append(np.log2(size / distinct).astype(np.float32))
+        return tree
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of each run of ORDER + 1 bytes."""
+        bits, left = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for depth in range(ORDER, -1, -1):
+            run = grams[left] & np.uint32((1 << 8 * (depth + 1)) - 1)
+            at, known = _find(self.runs[depth], run)
+            bits[left[known]] += self.costs[depth][at[known]]
+            left = left[~known]
+            at, known = _find(self.contexts[depth], run[~known] >> 8)
+            bits[left[known]] += self.escapes[depth][at[known]]
+        bits[left] += 8  # a byte that the language never had
+        return bits
+
+
 @dataclass
 class ContextTrees:
-    """Frozen trees of all languages as tables."""
+    """Frozen trees of some languages, in the order of their names."""
 
     languages: list[str]
-    symbols: np.ndarray  # byte -> symbol; 0 stands before a text, the last for bytes that no language had
-    contexts: np.ndarray  # three symbols -> the longest known context
-    bits: np.ndarray  # (context, symbol) -> code length per language
+    trees: list[Tree]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Code length in bits of each text under each language."""
-        x, starts = _padded(self.symbols[data], offsets)
-        x = np.append(x, np.zeros(1, x.dtype)).astype(np.int64)
-        n = int(self.symbols.max()) + 1
-        place = self.contexts[(x[: -ORDER - 1] * n + x[1:-ORDER]) * n + x[2 : -ORDER + 1]].astype(np.int64) * n + x[ORDER:-1]
-        return np.add.reduceat(np.concatenate([self.bits[place], np.zeros((1, len(self.languages)), np.float32)]), starts, axis=0, dtype=np.float64)
-
-
-def build_trees(counts: DataFrame, max_cells: int = MAX_CELLS) -> ContextTrees:
-    """Freeze counts into trees. The driver gets the most frequent runs only, at most max_cells / 10 of them."""
-    rows = counts.orderBy(F.desc("n"), "gram", "label").limit(max_cells // 10).toPandas()
-    languages = sorted(rows["label"].unique())
-    if not languages:
-        return ContextTrees([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
-    n_l = len(languages)
-    lang = np.searchsorted(languages, rows["label"].to_numpy(str))
-    gram = rows["gram"].to_numpy(np.int64)
-    parts = [(gram >> s) & 255 for s in (24, 16, 8, 0)]
-    used = np.unique(np.concatenate(parts))
-    used = used[used > 0]
-    symbols = np.full(256, len(used) + 1, np.uint8 if len(used) < 254 else np.uint16)
-    symbols[used] = np.arange(1, len(used) + 1)
-    n_s = len(used) + 2
-    s = [np.where(p > 0, symbols[p], 0).astype(np.int64) for p in parts]
-    weight = rows["n"].to_numpy(np.float32)
-
-    codes, tables = [], []
-    for depth in range(ORDER + 1):
-        context = np.zeros(len(gram), np.int64)
-        for p in s[ORDER - depth : ORDER]:
-            context = context * n_s + p
-        known, which = np.unique(context, return_inverse=True)
-        room = max(1, max_cells // (n_s * n_l) - sum(map(len, codes)))
-        if len(known) > room:  # leave out the rarest; their texts are scored by the shorter context
-            kept = np.sort(np.argsort(-np.bincount(which, weight), kind="stable")[:room])
-            new = np.full(len(known), -1)
-            new[kept] = np.arange(room)
-            known, which = known[kept], new[which]
-        held = which >= 0
-        n = np.zeros((len(known), n_s, n_l), np.float32)
-        np.add.at(n, (which[held], s[ORDER][held], lang[held]), weight[held])
-        total, distinct = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True, dtype=np.float32)
-        if depth:
-            shorter = known % n_s ** (depth - 1)
-            at = np.minimum(np.searchsorted(codes[-1], shorter), len(codes[-1]) - 1)
-            below = np.where((codes[-1][at] == shorter)[:, None, None], tables[-1][at], tables[0][0])
-        else:
-            below = np.full((1, n_s, n_l), 1 / 256, np.float32)
-        size = np.maximum(total + distinct, 1)
-        tables.append(np.where(total == 0, below, np.where(n > 0, n / size, distinct / size * below)))
-        codes.append(known)
-
-    every = np.arange(n_s**ORDER)
-    contexts, first = np.zeros(len(every), np.int32), 1
-    for depth in range(1, ORDER + 1):
-        tail = every % n_s**depth
-        at = np.minimum(np.searchsorted(codes[depth], tail), len(codes[depth]) - 1)
-        contexts = np.where(codes[depth][at] == tail, first + at, contexts).astype(np.int32)
-        first += len(codes[depth])
-    bits = -np.log2(np.concatenate(tables))
-    bits[:, 0] = 0  # the places before a text cost nothing
-    return ContextTrees(languages, symbols, contexts, bits.reshape(-1, n_l).astype(np.float32))
-
-
-def identify(docs: DataFrame, trees: ContextTrees, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+        x, starts = _padded(data, offsets)
+        x = x.astype(np.uint32)
+        grams = np.zeros(len(x) - ORDER, np.uint32)
+        for k in range(ORDER + 1):
+            grams |= x[k : len(x) - ORDER + k] << np.uint32(8 * (ORDER - k))
+        distinct, which = np.unique(grams, return_inverse=True)
+        bits = np.stack([tree.bits(distinct) for tree in self.trees], 1)
+        bits[distinct & 255 == 0] = 0  # the places before a text cost nothing
+        return np.add.reduceat(np.concatenate([bits[which], np.zeros((1, len(self.trees)), np.float32)]), starts, axis=0, dtype=np.float64)
+
+
+def tree_groups(counts: DataFrame, most_runs: int = GROUP_RUNS) -> Iterator[ContextTrees]:
+    """Freeze all counts into trees, in groups of languages with ``most_runs`` runs together or of one language.
+
+    The driver holds one group at a time.
+    """
+    counts = counts.checkpoint()
+    group = ContextTrees([], [])
+    held = 0
+    for label, runs in counts.groupBy("label").count().orderBy("label").collect():
+        if group.trees and held + runs > most_runs:
+            yield group
+            group, held = ContextTrees([], []), 0
+        rows = counts.where(F.col("label") == label).select("gram", "n").toArrow()
+        group.languages.append(label)
+        group.trees.append(Tree.freeze(rows["gram"].to_numpy(), rows["n"].to_numpy()))
+        held += runs
+    yield group
+
+
+def build_trees(counts: DataFrame) -> ContextTrees:
+    """Freeze all counts into the trees of one group."""
+    return next(tree_groups(counts, 1 << 62))
+
+
+def identify(docs: DataFrame, trees: ContextTrees | Iterable[ContextTrees], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of each whole text: ``lang_pred`` and ``score``, its share of the likelihood of all languages.
 
     Null texts, texts without a letter and all texts of a model without languages are ``und``
-    with score 0. Ties go to the language that sorts first.
+    with score 0. Ties go to the language that sorts first. Several groups of trees each score
+    all texts, and the best language of any group is predicted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
-    size = max(1 << 16, (8 << 20) // max(4, len(trees.languages)))
-
-    def task(batches):
-        model = shared.value
-        for block in blocks(batches, "__text", size):
-            letters = block.ints("__letters").astype(bool)
-            if model.languages:
-                bits = model.score(block.data, block.offsets)
-                best = bits.argmin(1)
-                score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            else:
-                best, score, letters = np.zeros(len(block), int), np.zeros(len(block)), np.zeros(len(block), bool)
-            names = np.array([*model.languages, "und"], object)[np.where(letters, best, -1)]
-            yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in keep), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))],
-                names=[*keep, "lang_pred", "score"],
-            )
-
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep) + ", lang_pred string, score double"
+    groups = [docs.sparkSession.sparkContext.broadcast(x) for x in ([trees] if isinstance(trees, ContextTrees) else trees)]
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*keep, F.col(text).alias("__text"), has_letter.alias("__letters")).mapInArrow(task, schema)
+    rows = docs.select(*keep, F.col(text).alias("__text"), has_letter.alias("__letters"))
+    kept = list(keep)
+    if len(groups) > 1:
+        kept.append("__row")
+        rows = rows.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+
+    def scored(shared) -> DataFrame:
+        """The best language of a group, its code length, and the likelihood of all languages of the group as a multiple of its own."""
+
+        def task(batches):
+            model = shared.value
+            for block in blocks(batches, "__text", max(1 << 16, (8 << 20) // max(4, len(model.languages)))):
+                letters = block.ints("__letters").astype(bool)
+                best, least, total = np.zeros(len(block), int), np.zeros(len(block)), np.ones(len(block))
+                if model.languages:
+                    bits = model.score(block.data, block.offsets)
+                    best, least = bits.argmin(1), bits.min(1)
+                    total = np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
+                else:
+                    letters = np.zeros(len(block), bool)
+                names = np.array([*model.languages, "und"], object)[np.where(letters, best, -1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(block.column(c) for c in kept), pa.array(names, pa.string()), pa.array(least), pa.array(total)], names=[*kept, "lang_pred", "bits", "total"]
+                )
+
+        schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept) + ", lang_pred string, bits double, total double"
+        return rows.mapInArrow(task, schema)
+
+    found = reduce(DataFrame.unionByName, map(scored, groups))
+    if len(groups) > 1:
+        best = F.array_min("groups")
+        total = F.aggregate("groups", F.lit(0.0), lambda sum_, g: sum_ + g["total"] * F.pow(F.lit(2.0), best["bits"] - g["bits"]))
+        found = found.groupBy(*kept).agg(F.collect_list(F.struct("bits", "lang_pred", "total")).alias("groups"))
+        found = found.select(*keep, best["lang_pred"].alias("lang_pred"), total.alias("total"))
+    return found.select(*keep, "lang_pred", F.when(F.col("lang_pred") == "und", 0.0).otherwise(1 / F.col("total")).alias("score"))

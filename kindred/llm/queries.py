@@ -35,7 +35,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; fold 1 of 3 is held out of the counts."""
     docs = table(spark, folder, "documents")
     held_out = labelled.fold("doc_id", 3) == 1
-    trees = language.build_trees(language.count_contexts(docs.where(~held_out)))
+    trees = language.tree_groups(language.count_contexts(docs.where(~held_out)))
     return language.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -58,6 +58,24 @@ def test_code_lengths_are_those_of_a_plain_context_tree(spark):
         assert trees.score(raw, np.array([0, len(raw)]))[0, 0] == pytest.approx(bits, rel=1e-4)
 
 
+def test_rare_languages_keep_all_their_contexts(spark):
+    # made-up languages: a common one with very many different runs, each more frequent than those of the rare one
+    r = random.Random(5)
+    common = " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60_000)) for _ in range(8))
+    rows = [(common, "common")] * 2 + [("щука плыла за ёжиком", "rare")]
+    counts = language.count_contexts(spark.createDataFrame(rows, "text string, lang string")).checkpoint()
+    trees = language.build_trees(counts)
+    assert trees.languages == ["common", "rare"]
+    known = {lang: len(tree.runs[language.ORDER]) for lang, tree in zip(trees.languages, trees.trees)}
+    assert known == {x.label: x["count"] for x in counts.groupBy("label").count().collect()}
+    docs = spark.createDataFrame([(1, "ёжик и щука"), (2, common[:50]), (3, "1 2"), (3, None)], "doc_id long, text string")
+    together = sorted(map(tuple, language.identify(docs, trees).collect()))
+    assert [x[1] for x in together] == ["rare", "common", "und", "und"]
+    apart = sorted(map(tuple, language.identify(docs, language.tree_groups(counts, 1)).collect()))
+    assert [x[:2] for x in apart] == [x[:2] for x in together]
+    assert [x[2] for x in apart] == pytest.approx([x[2] for x in together])
+
+
 def test_models_without_labels_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", 0), (3, "word " * 9, -5)], "doc_id long, text string, n_chars long")
     assert [r.toxicity for r in toxicity.score_toxicity(docs, toxicity.fit([])).collect()] == [0, 0, 0]
