@@ -1,4 +1,4 @@
-"""Removal of boilerplate lines: lines that stand on most sites.
+"""Removal of boilerplate lines: lines that stand on many sites.
 
 How many sites have a line is estimated with a HyperLogLog sketch per line hash; sketches are
 merged by aggregation, so a line on a million pages costs as much as one on a few. Lines
@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Share of all sites, and least number of sites, that make a line boilerplate.
+#: Share of all sites, and least number of sites, that make a line boilerplate among few sites.
 SITE_SHARE, LEAST_SITES = 0.75, 5
 #: Sketches have 2^8 registers; estimates within a fifth of the threshold (three standard errors) are counted exactly.
 SKETCH_BITS, MARGIN = 8, 0.2
@@ -26,9 +26,18 @@ def _lines(docs: DataFrame, text: str, *columns: str) -> DataFrame:
     return lines.where("line <> ''").select(*columns, "place", F.xxhash64("line").alias("line"))
 
 
+def sites_needed(sites: int, share: float = SITE_SHARE, least: int = LEAST_SITES) -> int:
+    """Distinct sites that make a line boilerplate.
+
+    Boilerplate belongs to a language, a licence or a family of sites, not to the whole web, so the
+    number grows only with the logarithm of all sites: 10 for 20 sites, 19 for 10,000.
+    """
+    return min(max(least, math.ceil(share * sites)), least + math.ceil(math.log2(max(sites, 1))))
+
+
 def boilerplate_lines(docs: DataFrame, key: str, text: str, site: str, share: float = SITE_SHARE, least: int = LEAST_SITES) -> DataFrame:
     """(line, first): hashes of boilerplate lines and the smallest key that has each. Rows without a site don't count as one."""
-    needed = max(least, math.ceil(share * docs.agg(F.count_distinct(site)).first()[0]))
+    needed = sites_needed(docs.agg(F.count_distinct(site)).first()[0], share, least)
     lines = _lines(docs, text, key, site)
     spread = lines.groupBy("line").agg(F.min(key).alias("first"), F.hll_sketch_agg(F.xxhash64(site), F.lit(SKETCH_BITS)).alias("sites"), F.count(site).alias("n"))
     # fewer rows than the threshold can't be on so many sites

@@ -86,7 +86,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand on most sites."""
+    """Every document without the lines that stand on many sites."""
     kept = lines.remove_boilerplate(table(spark, folder, "documents").select("doc_id", "source", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
 

@@ -129,6 +129,15 @@ def test_boilerplate_lines(spark):
         assert got[i].n_removed == (text is not None and kept.count("\n") != text.count("\n") or i == 900)
 
 
+def test_boilerplate_of_a_few_among_many_sites(spark):
+    # of 300 sites a fifth have one notice and five have another line
+    rows = [(i, f"s{i}", f"own {i}" + "\nour notice" * (i % 5 == 0) + "\nby chance" * (i % 60 == 1)) for i in range(300)]
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {i: text if i == 0 else text.replace("\nour notice", "") for i, _, text in rows}
+    needed = [lines.sites_needed(n) for n in (0, 5, 12, 20, 10_000, 1_000_000)]
+    assert needed == [5, 5, 9, 10, 19, 25]
+
+
 def test_secrets(spark):
     # invented credentials
     key = "aB3" + "x9Zq" * 9 + "7"
