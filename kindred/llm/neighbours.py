@@ -2,8 +2,9 @@
 
 Vectors lie in lists of bounded average size, each around a centroid. The centroids are few; they
 are broadcast and searched through a graph of their own neighbours. A vector near the
-border of lists is copied into each of them, so a query has to open few lists: those whose
-centroids are not much farther than the nearest one.
+border of lists is copied into each of them, so a query has to open fewer lists: those whose
+centroids are not much farther than the nearest one. How much farther is fitted to each table: the
+true neighbours of some queries among all vectors tell which lists must be open.
 
 Lists are searched in blocks of bounded size by exact dot products, so one value that a third of
 all vectors share fills many blocks, not one task. The centroids are fitted on a bounded sample;
@@ -23,10 +24,10 @@ from pyspark.sql.window import Window
 
 #: Vectors that the centroids are fitted on, vectors per list on average, and lists at most.
 SAMPLE, LIST_SIZE, MOST_LISTS = 20_000, 500, 4_096
-#: A vector is copied to lists up to so much farther than its nearest; a query opens lists up to so much farther.
-BORDER, REACH = 1.1, 1.6
-#: Lists that a vector is copied to at most, lists that a query opens at most and at least.
-COPIES, MOST_OPEN, LEAST_OPEN = 4, 32, 8
+#: A vector is copied to lists up to so much farther than its nearest, and to so many at most.
+BORDER, COPIES = 1.1, 4
+#: Lists that a query opens at least; queries whose true neighbours tell how far to go; share of those neighbours to find.
+LEAST_OPEN, FITTED, RECALL = 8, 200, 0.99
 #: Vectors and queries of one block.
 BLOCK = 2_000
 
@@ -114,20 +115,37 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _places(vectors: DataFrame, shared, ratio: float, most: int, least: int) -> DataFrame:
-    """(list, id, v): each vector with the lists whose distance is within ``ratio`` of its nearest."""
+def _homes(graph: CentroidGraph, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list): the lists that hold each unit vector."""
+    lists, cosine = graph.search(x, COPIES)
+    distance = _distance(cosine)
+    chosen = (distance <= BORDER * distance[:, :1]) & (cosine > -1.5)  # not the places that the walk has not seen
+    row, place = np.nonzero(chosen)
+    return row, lists[row, place]
+
+
+def _distance(cosine: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+
+
+def _farther(graph: CentroidGraph, x: np.ndarray) -> np.ndarray:
+    """How many times farther than the nearest one each list is from each unit vector; 1 for those always open."""
+    distance = _distance(x @ graph.centroids.T)
+    least = min(LEAST_OPEN, distance.shape[1]) - 1
+    always = distance <= np.partition(distance, least, 1)[:, least : least + 1]
+    return np.where(always, 1, distance / np.maximum(distance.min(1, keepdims=True), 1e-9))
+
+
+def _places(vectors: DataFrame, lists_of) -> DataFrame:
+    """(list, id, v): each vector with the lists that ``lists_of`` gives as (row, list) for unit vectors."""
 
     def task(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                lists, cosine = shared.value.search(_unit(_matrix(batch.column("v"))), most)
-                distance = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-                chosen = (distance <= ratio * distance[:, :1]) | (np.arange(lists.shape[1]) < least)
-                chosen &= cosine > -1.5  # places that the walk has not seen
-                row, place = np.nonzero(chosen)
+                row, lists = lists_of(_unit(_matrix(batch.column("v"))))
                 copies = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(lists[row, place].astype(np.int32)), copies.column("id"), copies.column("v")], names=["list", "id", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), copies.column("id"), copies.column("v")], names=["list", "id", "v"])
 
     return vectors.select("id", "v").mapInArrow(task, "list int, id long, v array<double>")
 
@@ -149,6 +167,38 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     return q[rank < k], v[rank < k], exact[rank < k]
 
 
+def fit_reach(known: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How much farther than its nearest list a query must look to find ``RECALL`` of its true neighbours.
+
+    A bounded number of queries is compared with all vectors.
+    """
+    rows = asked.orderBy(F.xxhash64("id"), "id").limit(FITTED).toPandas()
+    if not len(rows):
+        return 1.0
+    queries, query_ids = np.stack(rows["v"].to_numpy()), rows["id"].to_numpy()
+
+    def task(batches):
+        ids, vectors = np.zeros(0, np.int64), np.zeros((0, queries.shape[1]))
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(at, BLOCK)
+                ids, vectors = np.append(ids, batch.column("id").to_numpy()), np.concatenate([vectors, _matrix(batch.column("v"))])
+                q, v, score = best_of_block(queries, query_ids, vectors, ids, k)
+                best = np.unique(v)
+                v, ids, vectors = np.searchsorted(best, v), ids[best], vectors[best]
+        if len(ids):
+            yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(ids[v]), pa.array(score), pa.array(list(vectors[v]), pa.list_(pa.float64()))], names=["q", "id", "score", "v"])
+
+    ranked = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "id"))
+    near = known.select("id", "v").mapInArrow(task, "q long, id long, score double, v array<double>").withColumn("rank", ranked).where(F.col("rank") <= k).toPandas()
+    if not len(near):
+        return 1.0
+    row, lists = _homes(graph, _unit(np.stack(near["v"].to_numpy())))
+    needed = np.full(len(near), np.inf)
+    np.minimum.at(needed, row, _farther(graph, _unit(queries))[near["q"].to_numpy()[row], lists])
+    return float(np.quantile(needed, RECALL, method="higher"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score) of the k nearest vectors found for each query, itself aside.
 
@@ -163,9 +213,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = fit_centroids(_unit(np.stack(sample.to_numpy())), min(MOST_LISTS, -(-total // LIST_SIZE)))
-    shared = spark.sparkContext.broadcast(CentroidGraph.build(centroids))
-    posted = _places(known, shared, BORDER, COPIES, 1)
-    opened = _places(asked, shared, REACH, MOST_OPEN, LEAST_OPEN)
+    graph = CentroidGraph.build(centroids)
+    reach = fit_reach(known, asked, graph, k) * (1 + 1e-9)
+    shared = spark.sparkContext.broadcast(graph)
+    posted = _places(known, lambda x: _homes(shared.value, x))
+    opened = _places(asked, lambda x: np.nonzero(_farther(shared.value, x) <= reach))
 
     # one row a list: bounded by MOST_LISTS
     parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))

@@ -116,3 +116,15 @@ def test_nearest_neighbours(spark, monkeypatch):
         assert [s for _, s in near] == pytest.approx([score[ids == i][0] for i, _ in near])
     assert found >= 0.9 * 5 * len(got)
     assert neighbours.nearest_neighbours(frame.where("false"), frame.where("false")).count() == 0
+
+
+def test_neighbours_spread_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    v = np.random.default_rng(6).normal(size=(4000, 24))
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(frame, frame.where("vec_id % 10 = 0")).collect()}
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    cosine = unit[::10] @ unit.T
+    cosine[np.arange(400), np.arange(0, 4000, 10)] = -2
+    true = {(10 * q, int(i)) for q, row in enumerate(np.argsort(-cosine, 1)[:, :5]) for i in row}
+    assert len(got & true) >= 0.95 * len(true)
