@@ -6,7 +6,8 @@ a saving tells depends on the window's length, so each (length, saving) has a we
 on labelled documents, and the sum of a document's weights is compared with a fitted
 threshold.
 
-A window is one word, written four times, as zstandard stores shorter inputs as they are.
+A window is one word, or one of the consecutive parts of a long run of letters, as in scripts without
+spaces. It is written four times, as zstandard stores shorter inputs as they are.
 Equal windows are compressed once per task.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import log
 
@@ -26,13 +27,12 @@ from pyspark.sql import types as T
 
 from kindred.llm.text import Numbers
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]{1,20}")
 #: Windows that a task remembers before it starts afresh.
 MEMO_WINDOWS = 200_000
-#: Bytes of a word that count for its window; longer words are longer than any dictionary segment.
-WINDOW_BYTES = 60
-#: Share of toxic documents that a dictionary segment must occur in, and how much rarer it must be in ordinary ones.
-LEAST_SHARE, RARER = 0.04, 20
+#: Toxic documents that a dictionary segment must occur in, how much rarer it must be in ordinary ones, and
+#: how many segments may pass by chance.
+LEAST_DOCS, RARER, BY_CHANCE = 5, 20, 0.1
 
 
 @dataclass
@@ -66,7 +66,7 @@ class CompressionModel:
         plain, toxic = sizes(self.ordinary), sizes(self.toxic + self.ordinary)
         out = []
         for word in words:
-            raw = b" " + word.encode()[:WINDOW_BYTES]
+            raw = b" " + word.encode()
             window = raw * 4 + b" "
             out.append((min(len(raw) - 1, 15), len(plain(window)) - len(toxic(window))))
         return out
@@ -90,19 +90,34 @@ class CompressionModel:
         return found / (found + self.threshold * 3 / 7)
 
 
-def _segments(text: str) -> set[str]:
-    """Starts of the text's words, with the space before and, for a whole word, after it."""
-    words = {f" {w} " for w in WORD.findall(text)}
-    return {w[:n] for w in words for n in range(5, min(len(w), 16) + 1)}
+def _segments(words: Iterable[str]) -> set[str]:
+    """Starts of words, with the space before and, for a whole word, after it."""
+    return {w[:n] for w in {f" {w} " for w in words} for n in range(5, min(len(w), 16) + 1)}
+
+
+def _new_words(texts: list[str]) -> Iterator[set[str]]:
+    """The words of each text that stand between other neighbours than in the texts before, so that copies count once."""
+    known: set[int] = set()
+    for text in texts:
+        words = WORD.findall(text)
+        places = {hash(x): x[1] for x in zip(["", *words], words, [*words[1:], ""])}
+        yield {w for x, w in places.items() if x not in known}
+        known.update(places)
 
 
 def _telling(toxic: list[str], ordinary: list[str]) -> list[str]:
     """The longest word starts that set toxic texts apart, the most frequent last (nearest, so cheapest, in a dictionary)."""
-    seen = Counter(s for t in toxic for s in _segments(t))
-    least = max(3, LEAST_SHARE * len(toxic))
-    seen = Counter({s: n for s, n in seen.items() if n >= least})
-    usual = Counter(s for t in ordinary for s in _segments(t) & seen.keys())
-    telling = {s: n for s, n in seen.items() if n / len(toxic) > RARER * (usual[s] + 0.5) / max(len(ordinary), 1)}
+    seen = Counter(s for words in _new_words(toxic) for s in _segments(words))
+    seen = Counter({s: n for s, n in seen.items() if n >= LEAST_DOCS})
+    usual = Counter(s for t in ordinary for s in _segments(WORD.findall(t)) & seen.keys())
+    share = len(toxic) / (len(toxic) + max(len(ordinary), 1))
+
+    def surprise(n: int, m: int) -> float:
+        """Bound on -log of the chance that n of n + m documents with a segment are toxic if it tells nothing."""
+        return n * log(n / (n + m) / share) + (m * log(m / (n + m) / (1 - share)) if m else 0)
+
+    enough = log(max(len(seen), 1) / BY_CHANCE)
+    telling = {s: n for s, n in seen.items() if n / len(toxic) > RARER * usual[s] / max(len(ordinary), 1) and surprise(n, usual[s]) > enough}
     longer: dict[str, list[str]] = {}
     for s in telling:
         longer.setdefault(s[:-1], []).append(s)

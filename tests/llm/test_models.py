@@ -82,6 +82,18 @@ def test_models_without_labels_and_odd_texts(spark):
     assert [r.score for r in quality.score_quality(docs, quality.fit([])).collect()] == [0.5] * 3
 
 
+def test_rare_insults_and_long_letter_runs():
+    # made-up texts: one insult is in most toxic texts, another one only in a fiftieth of them
+    r = random.Random(7)
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(3, 9))) for _ in range(400)]
+    text = lambda *more: " ".join(r.sample([*r.choices(words, k=30), *more], 30 + len(more)))
+    sample = [(text("дурачина") if i % 50 == 0 else text("scoundrel"), 1) for i in range(1000)] + [(text(), 0) for _ in range(1000)]
+    model = toxicity.fit(sample)
+    assert "дурачина" in model.toxic.decode() and "scoundrel" in model.toxic.decode()
+    scores = model.score([text("дурачина"), text("scoundrel"), text(), "ж" * 40 + "дурачина"])
+    assert (scores >= 0.7).tolist() == [True, True, False, True]
+
+
 def test_pair_sum_equals_all_pairs():
     r = np.random.default_rng(1)
     machine = quality.FactorisationMachine(0.3, r.normal(size=(20, quality.RANK + 1)))
