@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import bpe, contamination, labelled, language, lines, near_copies, neighbours, passages, quality, secrets, toxicity
+from kindred.llm import bpe, contamination, conversations, embedding_copies, labelled, language, lines, manifest, near_copies, neighbours, passages, quality, secrets, toxicity
 
 #: Labelled documents per class that a classifier is fitted on at most.
 TOXIC_SAMPLE = 1_500
@@ -104,3 +104,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of near copies within its label, the smallest id of its group, and whether it is that one."""
+    found = embedding_copies.near_copy_links(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The repair report of every conversation in ``ids``, with a digest of the repaired turns; those without turns have zeros."""
+    done = conversations.repair_conversations(turns)
+    found = done.report.join(conversations.conversation_digests(done.turns).withColumnRenamed("sha256", "repaired_sha256"), "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return ids.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
+
+
+def checked_documents(docs: DataFrame, now: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and verify each document as it is ``now`` by its proof. Ids are expected to be unique."""
+    leaf = manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")))
+    built = manifest.merkle_manifest(docs.select("doc_id", "lang", leaf.alias("leaf")), "doc_id", "lang")
+    folded = manifest.fold(F.coalesce("leaf_now", "leaf"), F.col("proof"))
+    rows = built.join(now.select("doc_id", leaf.alias("leaf_now")), "doc_id", "left").withColumn("folded_root", folded)
+    return rows.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
