@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from kindred.llm.near_copies import components
 
-#: Vectors that pivots are chosen from, vectors of a cell on average, and vectors of either side of a block.
-SAMPLE, CELL, BLOCK = 20_000, 8_000, 4_000
+#: Vectors that pivots are chosen from, and vectors of either side of a block.
+SAMPLE, BLOCK = 20_000, 4_000
+#: A label with more vectors than the first number is divided into cells: the square root of how often it holds the second.
+UNDIVIDED, PER_CELL = 2_000, 500
 #: Vectors compared at once.
 TILE = 1_000
 #: Members of a linked group that link to the same other member.
@@ -77,6 +79,7 @@ def linked(x: np.ndarray, y: np.ndarray, least: float) -> tuple[np.ndarray, np.n
 def join_block(left: pa.Table, right: pa.Table, least: float) -> pa.Table:
     """(node, links, other) of the linked nodes of a block; within the same part of a cell each pair counts once."""
     same = left.num_rows and right.num_rows and left["part"][0] == right["part"][0]
+    left, right = left.sort_by("node"), right.sort_by("node")  # rows arrive in any order, and a part meets itself in the same one
     sides = [_unit(t["v"]) if t.num_rows else np.zeros((0, 1)) for t in (left, right)]
     nodes = np.concatenate([t["node"].to_numpy() for t in (left, right)])
     times = np.concatenate([t["times"].to_numpy() for t in (left, right)])
@@ -125,9 +128,9 @@ def near_copy_links(vectors: DataFrame, least: float = 0.98, key: str = "vec_id"
     rows = rows.withColumn("node", F.when(F.col("kind.label").isNotNull() & finite, F.xxhash64("kind", "v")))
     nodes = rows.where("node is not null").groupBy("kind", "v", "node").agg(F.count("*").alias("times")).checkpoint()
 
-    # kinds with one cell are left out, so there are fewer than one row for each CELL vectors
-    crowded = nodes.groupBy("kind").count().where(F.col("count") > CELL)
-    crowded = crowded.select("kind", F.ceil(F.col("count") / CELL).cast("int").alias("cells")).checkpoint()
+    # kinds with one cell are left out, so there is less than one row for each UNDIVIDED vectors
+    crowded = nodes.groupBy("kind").count().where(F.col("count") > UNDIVIDED)
+    crowded = crowded.select("kind", F.ceil(F.sqrt(F.col("count") / PER_CELL)).cast("int").alias("cells")).checkpoint()
     pivots = {}
     for size, cells in crowded.groupBy("kind.size").agg(F.max("cells")).collect():  # one row for each length of vectors
         sample = nodes.where(F.col("kind.size") == size).orderBy("node").limit(SAMPLE).select("v").toArrow()

@@ -3,8 +3,9 @@
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text. A window
 that a toxic text would share compresses to fewer bytes with the toxic dictionary. How much
 a saving tells depends on the window's length, so each (length, saving) has a weight fitted
-on labelled documents, and the sum of a document's weights is compared with a fitted
-threshold.
+on labelled documents. The sum of a document's weights is compared with a fitted threshold that
+rises with its number of windows: a long ordinary text has a few telling windows by chance,
+while a toxic one has them all along.
 
 A window is one word, or one of the consecutive parts of a long run of letters, as in scripts without
 spaces. It is written four times, as zstandard stores shorter inputs as they are.
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 from kindred.llm.text import Numbers
 
 WORD = re.compile(r"[^\W\d_]{1,20}")
+#: Evidence that every window of a text has to bring, as a share of what it brings in the usual toxic text.
+USUAL_SHARE = 0.1
 #: Windows that a task remembers before it starts afresh.
 MEMO_WINDOWS = 200_000
 #: Toxic documents that a dictionary segment must occur in, how much rarer it must be in ordinary ones, and
@@ -41,12 +44,13 @@ class CompressionModel:
     ordinary: bytes = b""
     weights: dict[tuple[int, int], float] = field(default_factory=dict)
     threshold: float = 1.0
+    rate: float = 0.0
 
     def __post_init__(self):
         self.memo, self.known = Numbers(), np.zeros(0)
 
     def __getstate__(self):
-        return (self.toxic, self.ordinary, self.weights, self.threshold)
+        return (self.toxic, self.ordinary, self.weights, self.threshold, self.rate)
 
     def __setstate__(self, state):
         self.__init__(*state)
@@ -71,10 +75,10 @@ class CompressionModel:
             out.append((min(len(raw) - 1, 15), len(plain(window)) - len(toxic(window))))
         return out
 
-    def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """The sum of window weights of each text."""
+    def evidence(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of window weights of each text, and its number of windows."""
         if not self.weights:
-            return np.zeros(len(texts))
+            return np.zeros(len(texts)), np.zeros(len(texts))
         if len(self.memo) > MEMO_WINDOWS:
             self.memo, self.known = Numbers(), np.zeros(0)
         number = self.memo.__getitem__
@@ -82,12 +86,12 @@ class CompressionModel:
         if self.memo.new:
             new = [self.weights.get(x, 0.0) for x in self.savings(self.memo.new)]
             self.known, self.memo.new = np.concatenate([self.known, new]), []
-        return np.array([self.known[x].sum() for x in numbered])
+        return np.array([self.known[x].sum() for x in numbered]), np.array([len(x) for x in numbered])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """0 without evidence, 0.7 at the fitted threshold, and towards 1 beyond it."""
-        found = self.evidence(texts)
-        return found / (found + self.threshold * 3 / 7)
+        """0 without evidence, 0.7 at the fitted threshold for a text of this length, and towards 1 beyond it."""
+        found, windows = self.evidence(texts)
+        return found / (found + (self.threshold + self.rate * windows) * 3 / 7)
 
 
 def _segments(words: Iterable[str]) -> set[str]:
@@ -162,7 +166,12 @@ def fit(sample: list[tuple[str, int]]) -> CompressionModel:
             model.weights[cell] = weight
     weights = np.array([model.weights.get(cell, 0.0) for cell in saved])
     found = np.array([(n * weights[w]).sum() for w, n in counts])
+    windows = np.array([n.sum() for _, n in counts])
     label = np.arange(len(counts)) < len(toxic)
+    telling = label & (found > 0)
+    if telling.any():
+        model.rate = USUAL_SHARE * float(np.median(found[telling] / windows[telling]))
+    found = np.maximum(found - model.rate * windows, 0)
     order = np.argsort(found, kind="stable")
     found, label = found[order], label[order]
     # wrong on either side of each cut, as a share of its class

@@ -18,9 +18,10 @@ def brute(rows, least=0.98):
     return sorted((r[0], len(n), c) for r, n, c in zip(rows, near, low))
 
 
-@pytest.mark.parametrize("cell,block", [(8000, 4000), (40, 4000), (40, 7)])
-def test_links_equal_all_pairs(spark, monkeypatch, cell, block):
-    monkeypatch.setattr(embedding_copies, "CELL", cell)
+@pytest.mark.parametrize("undivided,block", [(2000, 4000), (20, 4000), (20, 7)])
+def test_links_equal_all_pairs(spark, monkeypatch, undivided, block):
+    monkeypatch.setattr(embedding_copies, "UNDIVIDED", undivided)
+    monkeypatch.setattr(embedding_copies, "PER_CELL", 5)
     monkeypatch.setattr(embedding_copies, "BLOCK", block)
     monkeypatch.setattr(embedding_copies, "TILE", 11)
     r = np.random.default_rng(2)

@@ -140,3 +140,14 @@ def test_neighbours_spread_over_many_lists(spark, monkeypatch):
     cosine[np.arange(400), np.arange(0, 4000, 10)] = -2
     true = {(10 * q, int(i)) for q, row in enumerate(np.argsort(-cosine, 1)[:, :5]) for i in row}
     assert len(got & true) >= 0.95 * len(true)
+
+
+def test_long_ordinary_texts_stay_ordinary():
+    # made-up texts: one word in thirty is an insult in toxic texts, one in thirty thousand in ordinary ones
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(3, 9))) for _ in range(400)]
+    text = lambda n, share: " ".join("scoundrel" if r.random() < share else r.choice(words) for _ in range(n))
+    model = toxicity.fit([(text(r.randint(60, 600), 1 / 30), 1) for _ in range(500)] + [(text(r.randint(60, 600), 1 / 30_000), 0) for _ in range(500)])
+    for n in (300, 3_000, 30_000, 200_000):
+        assert (model.score([text(n, 1 / 30_000) for _ in range(20 if n < 10**5 else 3)]) >= 0.7).mean() <= 0.05
+        assert (model.score([text(n, 1 / 30) for _ in range(20 if n < 10**5 else 3)]) >= 0.7).mean() >= 0.95
