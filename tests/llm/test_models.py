@@ -145,7 +145,7 @@ def test_neighbours_spread_over_many_lists(spark, monkeypatch):
 def test_long_ordinary_texts_stay_ordinary():
     # made-up texts: one word in thirty is an insult in toxic texts, one in thirty thousand in ordinary ones
     r = random.Random(3)
-    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(3, 9))) for _ in range(400)]
+    words = ["".join(r.choices("abcdefghijklmnop", k=r.randint(3, 9))) for _ in range(3000)]
     text = lambda n, share: " ".join("scoundrel" if r.random() < share else r.choice(words) for _ in range(n))
     model = toxicity.fit([(text(r.randint(60, 600), 1 / 30), 1) for _ in range(500)] + [(text(r.randint(60, 600), 1 / 30_000), 0) for _ in range(500)])
     for n in (300, 3_000, 30_000, 200_000):
