@@ -71,7 +71,7 @@ def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024) -> tuple[DataFra
     rest_a = F.when(F.col("n_shared") == F.col("ka"), F.lit(0.0)).otherwise(F.col("qa") - F.col("sa"))
     rest_b = F.when(F.col("n_shared") == F.col("kb"), F.lit(0.0)).otherwise(F.col("qb") - F.col("sb"))
     pairs = sums.join(na, "a").join(nb, "b").select(
-        "a", "b", F.greatest(rest_a + rest_b + F.col("dd"), F.lit(0.0)).alias("s")
+        "a", "b", F.greatest(rest_a + rest_b + F.col("dd"), F.lit(0.0)).alias("s"), (F.col("qa") + F.col("qb")).alias("u"), F.lit(1).cast("long").alias("k")
     )
     return clusters, pairs
 
@@ -84,9 +84,7 @@ def movie_ward_dendrogram(
 ) -> DataFrame:
     """Exact Ward tree of movies as vectors of per-user standardized ratings."""
     clusters, pairs = movie_ward_inputs(clean)
-    return ward.ward_tree(
-        clusters, pairs, dense=False, local_cap=local_cap, max_height=max_height, dense_pairs=ward.densify_pairs
-    )
+    return ward.ward_tree(clusters, pairs, dense=False, local_cap=local_cap, max_height=max_height)
 
 
 def movie_item_clusters(

@@ -7,18 +7,20 @@ The state of a clustering is two tables:
 * clusters ``(id, n, q, sself)``: size ``n``, ``q`` the sum of the members' squared
   norms (used only for pairs absent from the pair table, see below) and ``sself`` the
   sum of squared distances over ordered member pairs;
-* pairs ``(a, b, s)`` with ``a < b``: ``s`` the sum of squared distances over all
-  member pairs of clusters a and b.
+* pairs ``(a, b, s, u, k)`` with ``a < b``: ``s`` the sum of squared distances over the ``k``
+  known member pairs of clusters a and b, and ``u`` the sum of both squared norms over these.
 
-Both sums are linear under merging, so merging clusters is a re-keying followed by a
-sum. From them, with ``c`` the centroid::
+All sums are linear under merging, so merging clusters is a re-keying followed by a
+sum. With the member pairs that aren't known added to ``s``, and ``c`` the centroid::
 
     |cA - cB|^2 = s(A,B) / (nA nB) - sself(A) / (2 nA^2) - sself(B) / (2 nB^2)
     ward(A, B)  = sqrt(2 nA nB / (nA + nB)) * |cA - cB|
 
-A pair missing from a *sparse* pair table is taken to have ``s = nB q(A) + nA q(B)``,
-which is exact when the member vectors of A and B share no non-zero coordinate (for
-movies: no rater in common). A *dense* pair table lists every pair.
+In a *sparse* pair table a member pair that isn't known shares no non-zero coordinate (for
+movies: no rater in common), so its squared distance is the sum of both squared norms. All
+such pairs of A and B together have ``nB q(A) + nA q(B) - u``: they need no rows of their own,
+and the table never grows beyond the pairs that share something. A *dense* pair table lists
+every pair.
 
 Algorithm
 ---------
@@ -27,7 +29,8 @@ were. So merges below a height t stay within the connected parts of the graph of
 below t, and each part can be merged on its own. A pass therefore
 
 1. thins the pairs to a minimum spanning forest per block, which has the same connected
-   parts below every height;
+   parts below every height. Clusters that share nothing are linked through the smallest
+   centroid of each size (see ``_implied_forest``);
 2. finds these parts for several heights at once and takes, for every cluster, the highest
    one at which its part has at most ``local_cap`` clusters;
 3. runs the exact greedy Lance-Williams merging in all parts in parallel, one task each;
@@ -51,7 +54,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,6 +229,14 @@ def _merge_parts(clusters: DataFrame, pairs: DataFrame, parts: DataFrame) -> Dat
 _NEAR_SHARES = (0.0, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
 
 
+def _whole_sums(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(a, b, s) with the member pairs that aren't known added to s; exactly nothing where all are known."""
+    ends = [clusters.select(F.col("id").alias(end), F.col("n").alias("n" + end), F.col("q").alias("q" + end)) for end in ("a", "b")]
+    unknown = F.col("nb") * F.col("qa") + F.col("na") * F.col("qb") - F.col("u")
+    rest = F.when(F.col("k") < F.col("na") * F.col("nb"), F.greatest(unknown, F.lit(0.0))).otherwise(0.0)
+    return pairs.join(ends[0], "a").join(ends[1], "b").select("a", "b", (F.col("s") + rest).alias("s"))
+
+
 def _ward_weights(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
     """(a, b, h, size): the height and size that each pair would merge to."""
     ca = clusters.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("sself").alias("ssa"))
@@ -271,6 +282,38 @@ def _forest_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf[["a", "b", "h"]].iloc[kept]
 
 
+def _centroid_norm() -> F.Column:
+    """The squared norm of a cluster's centroid; pairs that share nothing need no more of it."""
+    n = F.col("n").cast("double")
+    return F.greatest(F.col("q") / n - F.col("sself") / (2 * n * n), F.lit(0.0))
+
+
+def _implied_forest(clusters: DataFrame, n_active: int, block_rows: int = 1024) -> DataFrame:
+    """(a, b, h): links with the same connected parts below every height as all pairs that share nothing.
+
+    Such a pair merges at sqrt(2 nA nB / (nA + nB) (|cA|^2 + |cB|^2)), which only grows with either
+    centroid's norm. So whatever links A and B, the smallest centroids of their sizes link them at
+    no greater height, and links to these are enough. For pairs that do share something this
+    height is too large, so they are linked below it as well and nothing is linked too early.
+    There are at most sqrt(2 * items) different sizes.
+    """
+    sized = clusters.select("id", F.col("n").cast("double").alias("n"), _centroid_norm().alias("c"))
+    hubs = sized.groupBy("n").agg(F.min(F.struct("c", "id")).alias("m")).select("n", "m.*").orderBy("n").toPandas()
+    hub_n, hub_c, hub_id = (hubs[c].to_numpy() for c in ("n", "c", "id"))
+
+    def links(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, n, c = (pdf[x].to_numpy()[:, None] for x in ("id", "n", "c"))
+        h = np.sqrt(2 * n * hub_n / (n + hub_n) * (c + hub_c))
+        a, b = np.minimum(ids, hub_id), np.maximum(ids, hub_id)
+        apart = a != b
+        a, b, h = a[apart], b[apart], h[apart]
+        kept = spanning_forest(a, b, h)
+        return pd.DataFrame({"a": a[kept], "b": b[kept], "h": h[kept]})
+
+    block = F.pmod(F.xxhash64("id"), F.lit(_block_count(n_active, block_rows)))
+    return sized.groupBy(block).applyInPandas(links, "a long, b long, h double")
+
+
 def _connected(edges: DataFrame, path: str) -> DataFrame:
     """(t, id, part): the least id reachable over the edges (t, a, b) of each t.
 
@@ -292,7 +335,7 @@ def _connected(edges: DataFrame, path: str) -> DataFrame:
         labels, step = moved, step + 1
 
 
-def _find_parts(weights: DataFrame, n_active: int, local_cap: int, max_height: float | None, path: str) -> DataFrame | None:
+def _find_parts(weights: DataFrame, implied: DataFrame | None, n_active: int, local_cap: int, max_height: float | None, path: str) -> DataFrame | None:
     """(id, t, part) for clusters that can be merged below t within a part of at most ``local_cap``.
 
     None if no pair is left below ``max_height``. Clusters without such a part are left out.
@@ -300,13 +343,16 @@ def _find_parts(weights: DataFrame, n_active: int, local_cap: int, max_height: f
     blocks = F.lit(_block_count(n_active, 1024))
     block = lambda end: F.pmod(F.xxhash64(end), blocks)
     forest = weights.groupBy(block("a"), block("b")).applyInPandas(_forest_kernel, "a long, b long, h double")
+    if implied is not None:
+        forest = forest.unionByName(implied)
     if max_height is not None:
         forest = forest.where(F.col("h") < F.lit(float(max_height)))
     forest = _materialize(forest, f"{path}/forest")
     if forest.isEmpty():
         return None
     nearest = forest.select(F.explode(F.array("a", "b")).alias("id"), "h").groupBy("id").agg(F.min("h").alias("h"))
-    found = nearest.approxQuantile("h", list(_NEAR_SHARES), 0.001)
+    shares = {*_NEAR_SHARES, min(1.0, 0.9 * local_cap / n_active)}  # the last one may fill a whole part
+    found = nearest.approxQuantile("h", sorted(shares), 0.001)
     heights = {h * (1 + 1e-9) + 1e-150 for h in (*found, 2 * found[-1], 4 * found[-1])}
     if max_height is not None:
         heights = {min(h, float(max_height)) for h in heights}
@@ -317,6 +363,17 @@ def _find_parts(weights: DataFrame, n_active: int, local_cap: int, max_height: f
     return _materialize(best.select("id", "m.t", "m.part"), f"{path}/parts")
 
 
+def _implied_nearest(clusters: DataFrame) -> DataFrame:
+    """(a, b, h, size): for every cluster the smallest other centroid of each size, as if they shared nothing."""
+    sized = clusters.select("id", F.col("n").cast("double").alias("n"), _centroid_norm().alias("c"))
+    first = F.row_number().over(Window.partitionBy("n").orderBy("c", "id"))
+    hubs = sized.withColumn("place", first).where("place <= 2").select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
+    h = F.sqrt(2 * F.col("n") * F.col("m") / (F.col("n") + F.col("m")) * (F.col("c") + F.col("d")))
+    # at most two rows for each size
+    both = sized.withColumnRenamed("id", "a").join(F.broadcast(hubs), F.col("a") != F.col("b"))
+    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), h.alias("h"), (F.col("n") + F.col("m")).cast("long").alias("size"))
+
+
 def _reciprocal_merges(weights: DataFrame, max_height: float | None) -> DataFrame:
     """Merge every two clusters that are each other's nearest, as rows of ``_merge_part``."""
     both = weights.selectExpr("a x", "b y", "h", "size").union(weights.selectExpr("b", "a", "h", "size"))
@@ -335,12 +392,16 @@ def _merge_state(clusters: DataFrame, pairs: DataFrame, roots: DataFrame, path:
     ends = [roots.select(F.col("id").alias(end), F.col("root").alias("root_" + end)) for end in ("a", "b")]
     x, y = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
     moved = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    moved = _materialize(moved.agg(F.sum("s").alias("s")), f"{path}/pairs")
+    moved = _materialize(moved.agg(*(F.sum(c).alias(c) for c in ("s", "u", "k"))), f"{path}/pairs")
+    n = F.col("n").cast("double")
     grown = clusters.join(roots, "id", "left").groupBy(F.coalesce("root", "id").alias("id")).agg(
-        F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("sself").alias("sself")
+        F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum("sself").alias("sself"), F.sum(n * n).alias("nn"), F.sum(n * F.col("q")).alias("nq")
     )
-    within = moved.where("a = b").select(F.col("a").alias("id"), "s")
-    grown = grown.join(within, "id", "left").select("id", "n", "q", (F.col("sself") + 2 * F.coalesce("s", F.lit(0.0))).alias("sself"))
+    within = moved.where("a = b").select(F.col("a").alias("id"), "s", "u", "k")
+    # member pairs of different old clusters: those known, and the norms of the others
+    unknown = n * F.col("q") - F.col("nq") - F.coalesce("u", F.lit(0.0))
+    rest = F.when(F.coalesce("k", F.lit(0)) < (n * n - F.col("nn")) / 2, F.greatest(unknown, F.lit(0.0))).otherwise(0.0)
+    grown = grown.join(within, "id", "left").select("id", "n", "q", (F.col("sself") + 2 * (F.coalesce("s", F.lit(0.0)) + rest)).alias("sself"))
     return _materialize(grown, f"{path}/clusters"), moved.where("a < b")
 
 
@@ -357,41 +418,34 @@ def ward_tree(
     dense: bool,
     local_cap: int = DEFAULT_LOCAL_CAP,
     max_height: float | None = None,
-    dense_pairs=None,
 ) -> DataFrame:
-    """Ward merge tree from cluster sums and pair sums (see module docstring).
-
-    ``dense_pairs`` turns a sparse pair table into a dense one; it is needed only when
-    there are more than ``local_cap`` clusters.
-    """
+    """Ward merge tree of single items from their sums and pair sums (see module docstring)."""
     spark = clusters.sparkSession
     n_active = clusters.count()
     passes: list[DataFrame] = []
     if n_active > local_cap:
         root = scratch_dir(spark, "ward")
-        if not dense:
-            if dense_pairs is None:
-                raise ValueError("a sparse pair table needs dense_pairs above local_cap clusters")
-            pairs = dense_pairs(clusters, pairs)
         clusters = _materialize(clusters, f"{root}/clusters")
         pairs = _materialize(pairs, f"{root}/pairs")
     while n_active > local_cap:
         path = f"{root}/pass{len(passes)}"
-        weights = _ward_weights(clusters, pairs)
-        parts = _find_parts(weights, n_active, local_cap, max_height, path)
+        known = _whole_sums(clusters, pairs)
+        weights = _ward_weights(clusters, known)
+        parts = _find_parts(weights, None if dense else _implied_forest(clusters, n_active), n_active, local_cap, max_height, path)
         if parts is None:
             n_active = 0  # no pair is left below the height, so the tree is complete
             break
-        merged = _materialize(_merge_parts(clusters, pairs, parts), f"{path}/merged")
+        merged = _materialize(_merge_parts(clusters, known, parts), f"{path}/merged")
         if merged.isEmpty():  # too many clusters are tied at the least distance
-            merged = _materialize(_reciprocal_merges(weights, max_height), f"{path}/nearest")
+            near = weights if dense else weights.unionByName(_implied_nearest(clusters))
+            merged = _materialize(_reciprocal_merges(near, max_height), f"{path}/nearest")
         passes.append(merged)
         roots = merged.where("kind = 'root'").select(F.col("left_id").alias("id"), F.col("right_id").alias("root"))
         clusters, pairs = _merge_state(clusters, pairs, roots, path)
         n_active = clusters.count()
     if n_active > 1:
         whole = clusters.select("id", F.lit(max_height).cast("double").alias("t"), F.lit(0).cast("long").alias("part"))
-        passes.append(_merge_parts(clusters, pairs, whole))
+        passes.append(_merge_parts(clusters, _whole_sums(clusters, pairs), whole))
     if not passes:
         return spark.createDataFrame([], DENDROGRAM_SCHEMA)
     return reduce(DataFrame.unionByName, passes).where("kind = 'merge'").select("left_id", "right_id", "height", "size")
@@ -452,36 +506,7 @@ def dense_distance_pairs(points: DataFrame, block_rows: int = 512) -> DataFrame:
     n = points.count()
     nb = _block_count(n, block_rows)
     routed = _with_block_pairs(points.select("id", "features"), nb)
-    return routed.groupBy("_lo", "_hi").applyInPandas(_pairs_kernel, "a long, b long, s double")
-
-
-def _default_pairs_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    n = pdf["n"].to_numpy(dtype=np.float64)
-    q = pdf["q"].to_numpy(dtype=np.float64)
-    blk = pdf["_blk"].to_numpy()
-    lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-    if lo == hi:
-        li, ri = np.triu_indices(len(ids), k=1)
-    else:
-        left, right = np.flatnonzero(blk == lo), np.flatnonzero(blk == hi)
-        li = np.repeat(left, len(right))
-        ri = np.tile(right, len(left))
-    a = np.minimum(ids[li], ids[ri])
-    b = np.maximum(ids[li], ids[ri])
-    s = n[ri] * q[li] + n[li] * q[ri]
-    return pd.DataFrame({"a": a, "b": b, "s": s})
-
-
-def densify_pairs(clusters: DataFrame, pairs: DataFrame, block_rows: int = 512) -> DataFrame:
-    """Complete a sparse pair table: absent pairs get s = nB q(A) + nA q(B)."""
-    n = clusters.count()
-    nb = _block_count(n, block_rows)
-    routed = _with_block_pairs(clusters.select("id", "n", "q"), nb)
-    defaults = routed.groupBy("_lo", "_hi").applyInPandas(_default_pairs_kernel, "a long, b long, s double")
-    return defaults.join(pairs.select("a", "b", F.col("s").alias("s_known")), ["a", "b"], "left").select(
-        "a", "b", F.coalesce("s_known", "s").alias("s")
-    )
+    return routed.groupBy("_lo", "_hi").applyInPandas(_pairs_kernel, "a long, b long, s double").select("*", F.lit(0.0).alias("u"), F.lit(1).cast("long").alias("k"))
 
 
 def singleton_clusters(ids: DataFrame, q: str | None = None) -> DataFrame:
