@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kindred.functions.vectors import euclidean_distance
 from kindred.operators import assign as A
 from kindred.operators import features as FT
+from kindred.operators import neighbours as N
 from kindred.operators import quality as Q
 from kindred.operators import ward
 from kindred.sources.store import save_table
@@ -214,6 +215,12 @@ def precision_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(diag)], "dim int, precision double")
 
 
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k tracks that sound most like each track: its true nearest by the distance of standardized features."""
+    points = TrackPipeline(spark, data_dir).std_all.select(F.col("track_id").alias("id"), "features")
+    return N.nearest_points(points, k).withColumnRenamed("id", "track_id")
+
+
 # --------------------------------------------------------------------------------------
 # Given groups: top genres
 # --------------------------------------------------------------------------------------
