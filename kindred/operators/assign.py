@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,64 @@ def nearest_centroid(
     )
 
 
+def refine_clusters(
+    points: DataFrame, seed_ids: Sequence[int], seed_vectors: Sequence[Sequence[float]], divisors: Sequence[float], threshold: float = 30.0, most_rounds: int = 1000
+) -> tuple[DataFrame, np.ndarray]:
+    """Repeat assignment and centroid refresh until a round changes no label.
+
+    Returns (track_id, cluster_id, distance), labelled as by ``nearest_centroid`` and
+    ``outlier_gate`` with the last centroids, and these, in the order of the sorted seed ids.
+    A cluster that accepts no point keeps its centroid.
+
+    The state of a round is its k centroids alone. Each round is one pass over the points: it
+    labels them by the centroids of this round and of the one before, counts the differences and
+    averages the accepted points. So no labels are stored or joined between rounds, the plan
+    doesn't grow, and a lost task is computed again from the points.
+    """
+    ids, centroids, inv = _model_arrays(seed_ids, seed_vectors, divisors)
+    points = points.select("track_id", "features", (F.lit(float(threshold)) * row_std("features")).alias("gate")).persist()
+
+    def label(x: np.ndarray, gate: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each point's cluster, -1 for outliers, and its distance."""
+        far = _distance_matrix(x, seeds, inv)
+        best = far.argmin(axis=1)
+        distance = far[np.arange(len(x)), best]
+        return np.where(distance < gate, best, -1), distance
+
+    def round_of(now: np.ndarray, before: np.ndarray | None) -> DataFrame:
+        def run(batches):
+            for pdf in batches:
+                if len(pdf):
+                    x, gate = np.stack(pdf["features"].to_numpy()).astype(np.float64), pdf["gate"].to_numpy()
+                    place = label(x, gate, now)[0]
+                    moved = np.ones(len(x), bool) if before is None else place != label(x, gate, before)[0]
+                    yield pd.DataFrame({"place": place, "moved": moved, "features": pdf["features"]})
+
+        labelled = points.mapInPandas(run, "place int, moved boolean, features array<double>")
+        return labelled.groupBy("place").agg(Summarizer.mean(array_to_vector("features")).alias("mean"), F.count_if("moved").alias("moved"))
+
+    before = None
+    for _ in range(most_rounds):
+        rows = round_of(centroids, before).collect()  # at most k + 1 rows
+        if not sum(r["moved"] for r in rows):
+            break
+        before, centroids = centroids, centroids.copy()
+        for r in rows:
+            if r["place"] >= 0:
+                centroids[r["place"]] = r["mean"].toArray()
+    else:
+        raise RuntimeError(f"labels still change after {most_rounds} rounds")
+
+    def final(batches):
+        for pdf in batches:
+            if len(pdf):
+                place, distance = label(np.stack(pdf["features"].to_numpy()).astype(np.float64), pdf["gate"].to_numpy(), centroids)
+                cluster = pd.Series(ids[place], dtype="Int64").where(place >= 0)
+                yield pd.DataFrame({"track_id": pdf["track_id"], "cluster_id": cluster, "distance": distance})
+
+    return points.mapInPandas(final, "track_id long, cluster_id long, distance double"), centroids
+
+
 def outlier_gate(nearest: DataFrame, threshold: float = 30.0) -> DataFrame:
     """(track_id, nearest_id, distance, row_std, gate, cluster_id): label kept only if distance < gate."""
     gated = nearest.select(

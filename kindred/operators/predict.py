@@ -56,12 +56,15 @@ def scaled_movie_entries(clean: DataFrame) -> DataFrame:
     )
 
 
+def scaled_movie_norms(entries: DataFrame) -> DataFrame:
+    """(movie_id, q, k): squared norm and number of rated cells of each movie vector."""
+    return entries.groupBy("movie_id").agg(F.sum(F.col("x") * F.col("x")).alias("q"), F.count(F.lit(1)).alias("k"))
+
+
 def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024) -> tuple[DataFrame, DataFrame]:
     """Singleton clusters with squared norms, and exact squared distances of co-rated pairs."""
     entries = scaled_movie_entries(clean).cache()
-    norms = entries.groupBy("movie_id").agg(
-        F.sum(F.col("x") * F.col("x")).alias("q"), F.count(F.lit(1)).alias("k")
-    ).cache()
+    norms = scaled_movie_norms(entries).cache()
     clusters = ward.singleton_clusters(norms.select(F.col("movie_id").alias("id"), "q"), q="q")
     sums = corated_pair_sums(entries, chunk_size=chunk_size)
     na = norms.select(F.col("movie_id").alias("a"), F.col("q").alias("qa"), F.col("k").alias("ka"))
@@ -213,11 +216,6 @@ def predict(
     return out.select(*base_cols, prediction.alias("prediction"), source.alias("source"))
 
 
-def mean_absolute_error(df: DataFrame, predicted: str = "prediction", actual: str = "rating") -> DataFrame:
-    """(n, mae) over every row."""
-    return df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col(predicted) - F.col(actual))).alias("mae"))
-
-
 def movie_pair_similarity(model: RatingModel, chunk_size: int = 1024) -> DataFrame:
     """(item_a, item_b, dot, cosine) for ordered pairs of movies in one cluster sharing a rater."""
     entries = model.ratings.join(model.clusters, "movie_id").select(

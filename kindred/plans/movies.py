@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.operators import predict as P
+from kindred.operators import quality as Q
 from kindred.operators import ratings as R
 from kindred.operators import ward
 from kindred.operators.similarity import movie_norms
+from kindred.operators.sparse_quality import sparse_extents
+from kindred.sources.csv import ingest_ratings_csv
 from kindred.sources.store import load_table, save_table
 from kindred.sources.tables import read_movies, read_ratings, read_requests
 
@@ -225,8 +228,11 @@ def movie_cluster_genre_profile(spark: SparkSession, data_dir: str, threshold: f
 
 
 def _holdout(spark: SparkSession, data_dir: str, fraction: float, seed: int):
-    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
-    train, test = R.split_ratings(clean, fraction, seed)
+    return _split(_clean(spark, data_dir), fraction, seed)
+
+
+def _split(clean: DataFrame, fraction: float, seed: int):
+    train, test = R.split_ratings(clean.select("user_id", "movie_id", "rating").cache(), fraction, seed)
     return train.cache(), test.cache()
 
 
@@ -274,6 +280,27 @@ def holdout_evaluation(
     return summarize_holdout(save_table(predictions, "holdout_predictions"))
 
 
+def rating_study_from_csv(
+    spark: SparkSession, path: str, seed: int = 42, fraction: float = 0.1, threshold: float = P.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The whole study from a ratings export: (n_raw, n_clean, n_clusters, n_test, mae) of a seeded holdout.
+
+    The export is stored first, as table ``raw_ratings``, and everything else reads what was stored:
+    ``ratings`` and ``ratings_quarantine`` by the cleaning, ``training_clusters`` by the clustering of
+    the training part, and ``holdout_predictions``. A rerun replaces them all.
+    """
+    raw = ingest_ratings_csv(spark, path)
+    save_table(R.ratings_rejects(raw), "ratings_quarantine")
+    clean = save_table(R.clean_ratings(raw), "ratings")
+    train, test = _split(clean, fraction, seed)
+    clusters = save_table(P.movie_item_clusters(train, threshold), "training_clusters")
+    predictions = save_table(_predict_holdout(train, test, clusters), "holdout_predictions")
+    count = lambda of, what=F.count(F.lit(1)): F.lit(of.agg(what).first()[0]).cast("long")
+    return predictions.agg(F.count(F.lit(1)).alias("n_test"), F.avg("abs_error").alias("mae")).select(
+        count(raw).alias("n_raw"), count(clean).alias("n_clean"), count(clusters, F.count_distinct("cluster_id")).alias("n_clusters"), "n_test", "mae"
+    )
+
+
 def holdout_error_by_source(
     spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.1, threshold: float = P.DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -372,6 +399,26 @@ def threshold_count(tree: DataFrame, n_leaves: int, thresholds: Sequence[float],
     return spark.createDataFrame(rows, "tree string, threshold double, n_clusters bigint")
 
 
+def movie_cluster_ward_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (25, 50, 100, 200, 400)) -> DataFrame:
+    """Number of movie clusters and their mean finite densities at each distance threshold, to choose one.
+
+    The tree is built once. Its cuts are nested, so a cluster that several of them share is measured once.
+    """
+    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
+    clusters, pairs = P.movie_ward_inputs(clean)
+    clusters, pairs = clusters.checkpoint(), pairs.checkpoint()
+    tree = ward.ward_tree(clusters, pairs, dense=False, max_height=max(thresholds))
+    labels = ward.cut_tree(tree.checkpoint(), clusters.select("id"), thresholds=list(thresholds)).checkpoint()
+    sizes = labels.groupBy("key", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    once = sizes.groupBy("cluster_id", "n").agg(F.min("key").alias("key"))
+    members = labels.join(once, ["key", "cluster_id"]).select(F.struct("cluster_id", "n").alias("cluster"), F.col("id").alias("item"), "n").checkpoint()
+    entries = P.scaled_movie_entries(clean).select(F.col("movie_id").alias("item"), F.col("user_id").alias("coordinate"), "x")
+    extents = sparse_extents(entries, clusters.select(F.col("id").alias("item"), "q"), pairs.select("a", "b", "s"), members)
+    measured = Q.densities(sizes.withColumn("cluster", F.struct("cluster_id", "n")).join(extents, "cluster"))
+    counts = sizes.groupBy("key").agg(F.count(F.lit(1)).alias("n_clusters"))
+    return counts.join(Q.mean_density(measured, ["key"]), "key").select(F.col("key").alias("threshold"), "n_clusters", "mean_density_r", "mean_density_d")
+
+
 def movie_threshold_counts(spark: SparkSession, data_dir: str, thresholds: Sequence[float]) -> DataFrame:
     clean = _clean(spark, data_dir).cache()
     tree = P.movie_ward_dendrogram(clean, max_height=max(thresholds)).cache()

@@ -23,6 +23,7 @@ from kindred.operators import features as FT
 from kindred.operators import neighbours as N
 from kindred.operators import quality as Q
 from kindred.operators import ward
+from kindred.sources.csv import ingest_features_csv, ingest_tracks_csv
 from kindred.sources.store import save_table
 from kindred.sources.tables import feature_columns, read_track_features, read_tracks
 
@@ -35,7 +36,12 @@ GATE = 30.0
 class TrackPipeline:
     """Shared, cached intermediate results of the track jobs for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, subset: str = SUBSET, local_cap: int = ward.DEFAULT_LOCAL_CAP):
+    def __init__(
+        self, spark: SparkSession, data_dir: str = "", subset: str = SUBSET, local_cap: int = ward.DEFAULT_LOCAL_CAP, tables: tuple[DataFrame, DataFrame] | None = None
+    ):
+        """``tables`` gives the tracks and their features directly, instead of a folder that holds them."""
+        if tables:
+            self.tracks, self.raw_features = tables
         self.spark = spark
         self.data_dir = data_dir
         self.subset = subset
@@ -334,11 +340,26 @@ def track_full_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stored as table ``track_assignments``, and the clusters' new centroids as ``refreshed_centroids``.
     """
-    p = TrackPipeline(spark, data_dir)
+    return _store_assignments(TrackPipeline(spark, data_dir))
+
+
+def _store_assignments(p: TrackPipeline) -> DataFrame:
     save_table(A.refresh_centroids(p.assignment, p.seeds[0]), "refreshed_centroids")
     return save_table(p.assignment.select("track_id", "cluster_id", "distance"), "track_assignments")
 
 
+def track_refined_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track's cluster after assignment and centroid refresh were repeated until no track changed its cluster.
+
+    Stored as table ``refined_assignments``, and the last centroids as ``refined_centroids``.
+    """
+    p = TrackPipeline(spark, data_dir)
+    ids, vecs = p.seeds
+    labels, centroids = A.refine_clusters(p.std_all, ids, vecs, p.precision.tolist(), GATE)
+    save_table(spark.createDataFrame([(i, c.tolist()) for i, c in zip(ids, centroids)], "cluster_id long, centroid array<double>"), "refined_centroids")
+    return save_table(labels, "refined_assignments")
+
+
 def _assigned_genres(p: TrackPipeline) -> DataFrame:
     return (
         p.assignment.where(F.col("cluster_id").isNotNull())
@@ -353,18 +374,37 @@ def assigned_track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _assigned_genres(TrackPipeline(spark, data_dir)).groupBy("cluster_id", "genre").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return _genre_counts(TrackPipeline(spark, data_dir))
+
+
+def _genre_counts(p: TrackPipeline) -> DataFrame:
+    return _assigned_genres(p).groupBy("cluster_id", "genre").agg(F.count(F.lit(1)).alias("n"))
 
 
 def track_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres of every cluster's tracks, most frequent first. Stored as table ``genre_profile``."""
-    counts = cluster_genre_counts(spark, data_dir)
+    return _store_genre_profile(TrackPipeline(spark, data_dir))
+
+
+def _store_genre_profile(p: TrackPipeline) -> DataFrame:
+    counts = _genre_counts(p)
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n"), F.asc("genre")))
     return save_table(counts.select("cluster_id", "genre", "n", rank.alias("rank")), "genre_profile")
 
 
+def track_study_from_csv(spark: SparkSession, tracks_path: str, features_path: str) -> DataFrame:
+    """The whole study from two CSV exports: returns the ranked genre profile of every cluster.
+
+    Both exports are stored first, as tables ``tracks`` and ``track_features``, and everything else
+    reads what was stored. The tables ``track_clusters``, ``refreshed_centroids``,
+    ``track_assignments`` and ``genre_profile`` are those of the single jobs. A rerun replaces them all.
+    """
+    p = TrackPipeline(spark, tables=(ingest_tracks_csv(spark, tracks_path), ingest_features_csv(spark, features_path)))
+    save_table(p.sweep, "track_clusters")
+    _store_assignments(p)
+    return _store_genre_profile(p)
+
+
 def suggested_track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top genre of its cluster for every assigned track without one, with that genre's share of the cluster's labelled tracks."""
     p = TrackPipeline(spark, data_dir)

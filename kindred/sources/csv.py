@@ -10,9 +10,6 @@ exports should be written as several files for parallel reads.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +31,13 @@ def _cast(col: F.Column, dtype: T.DataType) -> F.Column:
 def read_multi_header_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType = TRACKS_SCHEMA,
+    schema: T.StructType | None = TRACKS_SCHEMA,
     id_col: str = "track_id",
     header_rows: int = 2,
 ) -> DataFrame:
     """Read a CSV whose column names span ``header_rows`` rows (plus an optional key-name row).
 
+    Without a schema the key is a bigint and every other column a double, in the file's order.
     Every data row must have a bigint key; rows that are not data and not part of the
     header make the read fail rather than be dropped silently.
     """
@@ -64,13 +62,16 @@ def read_multi_header_csv(
     names[0] = names[0] or id_col
 
     # every file has each header row once, and may name the key in a row that is otherwise empty
-    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in columns)) for row in first]
-    key_row = (F.trim(key) == names[0]) & reduce(and_, (F.coalesce(F.col(c), F.lit("")) == "" for c in columns[1:]), F.lit(True))
+    cells = F.array(*columns)
+    same = [cells.eqNullSafe(F.array(*(F.lit(row[c]).cast("string") for c in columns))) for row in first]
+    key_row = (F.trim(key) == names[0]) & F.forall(F.slice(cells, 2, len(columns)), lambda c: F.coalesce(c, F.lit("")) == "")
     kind = F.coalesce(*(F.when(match, i) for i, match in enumerate([*same, key_row])), F.lit(-1))
     bad = others.groupBy("_file", kind.alias("kind")).count().where("kind = -1 or count > 1").orderBy("_file", "kind").limit(5).collect()
     if bad:
         raise ValueError(f"rows without a bigint {names[0]} that are no header, in {sorted({r['_file'] for r in bad})}")
     renamed = raw.where(is_data).select(*[F.col(c).alias(n) for c, n in zip(columns, names)])
+    if schema is None:
+        schema = T.StructType([T.StructField(n, T.LongType() if n == names[0] else T.DoubleType()) for n in names])
     wanted = {f.name: f.dataType for f in schema.fields}
     missing = [n for n in wanted if n not in renamed.columns]
     if missing:
@@ -105,6 +106,11 @@ def ingest_tracks_csv(spark: SparkSession, path: str) -> DataFrame:
     return save_table(read_multi_header_csv(spark, path), "tracks")
 
 
+def ingest_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a feature export, whose column names span three rows, and store it as table ``track_features``."""
+    return save_table(read_multi_header_csv(spark, path, schema=None, header_rows=3), "track_features")
+
+
 def ingest_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ratings export and store it, as it is, as table ``raw_ratings``."""
     return save_table(read_ratings_csv(spark, path), "raw_ratings")
