@@ -111,11 +111,17 @@ def movie_item_clusters(
 
 @dataclass
 class RatingModel:
-    """Cleaned (or training) ratings with the movie clusters built from them."""
+    """Cleaned (or training) ratings with the movie clusters built from them.
+
+    ``movies`` (movie_id, mean, norm) and ``dots`` (i, j, dot), the products of movies of one cluster that
+    share a rater, are computed when needed unless they are given.
+    """
 
     ratings: DataFrame
     clusters: DataFrame
     n_users: int
+    movies: DataFrame | None = None
+    dots: DataFrame | None = None
 
     @classmethod
     def build(cls, ratings: DataFrame, threshold: float = DEFAULT_THRESHOLD, **kw) -> RatingModel:
@@ -123,9 +129,17 @@ class RatingModel:
         return cls(ratings, movie_item_clusters(ratings, threshold, **kw), count_users(ratings))
 
 
-def cold_start_flags(requests: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Adds known_item and known_user: whether the movie and the user appear in the ratings."""
-    movies = ratings.select("movie_id").distinct().withColumn("known_item", F.lit(True))
+    def movie_table(self) -> DataFrame:
+        """(movie_id, n_ratings, mean, norm) of every rated movie."""
+        if self.movies is None:
+            norms = movie_norms(self.ratings).select("movie_id", F.col("n").alias("n_ratings"), "norm")
+            return movie_zero_filled_means(self.ratings, self.n_users).join(norms, "movie_id")
+        return self.movies
+
+
+def cold_start_flags(requests: DataFrame, ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    """Adds known_item and known_user: whether the movie and the user appear in the ratings (``movies`` lists all rated ones)."""
+    movies = (ratings if movies is None else movies).select("movie_id").distinct().withColumn("known_item", F.lit(True))
     users = ratings.select("user_id").distinct().withColumn("known_user", F.lit(True))
     return (
         requests.join(movies, "movie_id", "left")
@@ -149,10 +163,12 @@ def cluster_neighbours(requests: DataFrame, model: RatingModel, key: Sequence[st
 def neighbour_weights(neighbours: DataFrame, model: RatingModel, key: Sequence[str]) -> DataFrame:
     """Adds dot = dot(i, j), weight = dot / (|i| sqrt(sum_m |m|^2)) and cosine = dot / (|i| |j|)."""
     key = list(key)
-    dots = pair_dots(model.ratings, neighbours.select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j")))
-    norms = movie_norms(model.ratings)
+    dots = model.dots
+    if dots is None:
+        dots = pair_dots(model.ratings, neighbours.select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j")))
+    norms = model.movie_table()
     ni = norms.select(F.col("movie_id"), F.col("norm").alias("norm_i"))
-    nj = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("norm").alias("norm_j"), F.col("norm2").alias("norm2_j"))
+    nj = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("norm").alias("norm_j"))
     joined = (
         neighbours.join(dots.withColumnRenamed("i", "movie_id").withColumnRenamed("j", "neighbour_id"),
                         ["movie_id", "neighbour_id"], "left")
@@ -160,7 +176,7 @@ def neighbour_weights(neighbours: DataFrame, model: RatingModel, key: Sequence[s
         .join(nj, "neighbour_id")
         .withColumn("dot", F.coalesce("dot", F.lit(0.0)))
     )
-    frob = F.sqrt(F.sum("norm2_j").over(Window.partitionBy(*key)))
+    frob = F.sqrt(F.sum(F.col("norm_j") * F.col("norm_j")).over(Window.partitionBy(*key)))
     return joined.select(
         *key, "user_id", "movie_id", "neighbour_id", "rating", "dot",
         (F.col("dot") / (F.col("norm_i") * frob)).alias("weight"),
@@ -194,12 +210,12 @@ def predict(
     key = list(key)
     base_cols = list(dict.fromkeys([*key, "user_id", "movie_id"]))
     base = requests.select(*base_cols)
-    flagged = cold_start_flags(base, model.ratings)
+    flagged = cold_start_flags(base, model.ratings, model.clusters)
     answerable = flagged.where(F.col("known_item") & F.col("known_user"))
     nb = cluster_neighbours(answerable, model, key)
     weights = neighbour_weights(nb, model, key)
     wr = weighted_ratings(weights, key, weight).select(*key, F.col("rating").alias("_wr"))
-    means = movie_zero_filled_means(model.ratings, model.n_users).withColumnRenamed("mean", "_mean")
+    means = model.movie_table().select("movie_id", F.col("mean").alias("_mean"))
     out = flagged.join(means, "movie_id", "left").join(wr, key, "left")
     prediction = (
         F.when(~F.col("known_item"), F.lit(0.0))

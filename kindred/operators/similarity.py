@@ -65,12 +65,12 @@ def pair_dots(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Work follows the less-rated movie of each pair: its raters are looked up in the
     other movie by the unique (user_id, movie_id) key. A pair with no shared rater gets
-    0; a self-pair gets the squared norm.
+    0; a self-pair gets the squared norm, so the most rated movie is never expanded for itself.
     """
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = movie_norms(ratings)
     wanted = pairs.select("i", "j").distinct()
     sized = (
-        wanted.join(counts.select(F.col("movie_id").alias("i"), F.col("n").alias("ni")), "i")
+        wanted.where("i <> j").join(counts.select(F.col("movie_id").alias("i"), F.col("n").alias("ni")), "i")
         .join(counts.select(F.col("movie_id").alias("j"), F.col("n").alias("nj")), "j")
     )
     i_leads = (F.col("ni") < F.col("nj")) | ((F.col("ni") == F.col("nj")) & (F.col("i") <= F.col("j")))
@@ -86,5 +86,6 @@ def pair_dots(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(other_rows, ["other", "user_id"])
         .groupBy("i", "j")
         .agg(F.sum(F.col("r_lead") * F.col("r_other")).alias("dot"))
+        .unionByName(counts.select(F.col("movie_id").alias("i"), F.col("movie_id").alias("j"), F.col("norm2").alias("dot")))
     )
     return wanted.join(dots, ["i", "j"], "left").select("i", "j", F.coalesce("dot", F.lit(0.0)).alias("dot"))

@@ -15,7 +15,7 @@ from kindred.operators import predict as P
 from kindred.operators import quality as Q
 from kindred.operators import ratings as R
 from kindred.operators import ward
-from kindred.operators.similarity import movie_norms
+from kindred.operators.similarity import pair_dots
 from kindred.operators.sparse_quality import sparse_extents
 from kindred.sources.csv import ingest_ratings_csv
 from kindred.sources.store import load_table, save_table
@@ -109,20 +109,43 @@ def _model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRE
 def build_rating_model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
     """Build the prediction model and store it; returns its movies with cluster, rating count, mean and norm.
 
-    Stored as table ``rating_model``: the cleaned ratings, each with the columns of its movie. As
-    this is one table, readers see either the old model or the new one, never parts of both.
+    Stored as table ``rating_model``, with three kinds of rows: ``rating`` (user a, movie b), ``movie``
+    (movie a in cluster b) and ``dot`` (the product of movies a and b of one cluster). As this is one table,
+    readers see either the old model or the new one, never parts of both. Its files are sorted by kind
+    and a, so a lookup reads only those that hold its user and its movie.
     """
     model = _model(spark, data_dir, threshold)
-    norms = movie_norms(model.ratings).select("movie_id", F.col("n").alias("n_ratings"), "norm")
-    movies = model.clusters.join(R.movie_zero_filled_means(model.ratings, model.n_users), "movie_id").join(norms, "movie_id")
-    columns = ["movie_id", "cluster_id", "n_ratings", "mean", "norm"]
-    return save_table(model.ratings.join(movies, "movie_id"), "rating_model").select(*columns).distinct()
+    movies = model.clusters.join(model.movie_table(), "movie_id")
+    rows = model.ratings.select(F.lit("rating").alias("kind"), F.col("user_id").alias("a"), F.col("movie_id").alias("b"), F.col("rating").alias("value"))
+    rows = rows.unionByName(movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("a"), F.col("cluster_id").alias("b"), "n_ratings", "mean", "norm"), allowMissingColumns=True)
+    dots = P.movie_pair_similarity(model).select(F.lit("dot").alias("kind"), F.col("item_a").alias("a"), F.col("item_b").alias("b"), F.col("dot").alias("value"))
+    rows = rows.unionByName(dots, allowMissingColumns=True)
+    stored = save_table(rows.repartitionByRange("kind", "a", "b").sortWithinPartitions("kind", "a", "b"), "rating_model")
+    return _stored_movies(stored)
 
 
-def stored_rating_model(spark: SparkSession) -> P.RatingModel:
-    """The model that ``build_rating_model`` stored last, for ``predict.predict``; nothing is clustered again."""
+def _stored_movies(rows: DataFrame) -> DataFrame:
+    return rows.where("kind = 'movie'").select(F.col("a").alias("movie_id"), F.col("b").alias("cluster_id"), "n_ratings", "mean", "norm")
+
+
+def stored_rating_model(spark: SparkSession, user_id: int | None = None, movie_id: int | None = None) -> P.RatingModel:
+    """The model that ``build_rating_model`` stored last, for ``predict.predict``; nothing is clustered or multiplied again.
+
+    With a user and a movie only their rows are read, which is enough to answer for these two.
+    """
     rows = load_table(spark, "rating_model")
-    return P.RatingModel(rows.select("user_id", "movie_id", "rating"), rows.select("movie_id", "cluster_id").distinct(), R.count_users(rows))
+    of = lambda kind, a: (F.col("kind") == kind) & (F.lit(True) if a is None else F.col("a") == a)
+    ratings = rows.where(of("rating", user_id)).select(F.col("a").alias("user_id"), F.col("b").alias("movie_id"), F.col("value").alias("rating"))
+    dots = rows.where(of("dot", movie_id)).select(F.col("a").alias("i"), F.col("b").alias("j"), F.col("value").alias("dot"))
+    movies = _stored_movies(rows)
+    return P.RatingModel(ratings, movies.select("movie_id", "cluster_id"), 0, movies.drop("cluster_id"), dots)
+
+
+def stored_prediction(spark: SparkSession, user_id: int, movie_id: int) -> DataFrame:
+    """(user_id, movie_id, prediction, source) of one user and movie, read from the stored model."""
+    one = spark.createDataFrame([(int(user_id), int(movie_id))], "user_id bigint, movie_id bigint")
+    model = stored_rating_model(spark, int(user_id), int(movie_id))
+    return P.predict(one, model, ["user_id", "movie_id"]).select("user_id", "movie_id", "prediction", "source")
 
 
 def request_cold_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,12 +205,14 @@ def predict_user_movie(
     movie_id: int = HOT_MOVIE,
     threshold: float = P.DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """One (user, movie) prediction; the default user is the most active one."""
-    model = _model(spark, data_dir, threshold)
+    """One (user, movie) prediction; the default user is the most active one.
+
+    Builds and stores the model of this folder first. ``stored_prediction`` answers further ones without that.
+    """
+    build_rating_model(spark, data_dir, threshold)
     if user_id is None:
-        user_id = R.users_by_activity(model.ratings, 1)[0]
-    one = spark.createDataFrame([(int(user_id), int(movie_id))], "user_id bigint, movie_id bigint")
-    return P.predict(one, model, ["user_id", "movie_id"]).select("user_id", "movie_id", "prediction", "source")
+        user_id = R.users_by_activity(stored_rating_model(spark).ratings, 1)[0]
+    return stored_prediction(spark, user_id, movie_id)
 
 
 def movie_cluster_summary(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
@@ -236,8 +261,8 @@ def _split(clean: DataFrame, fraction: float, seed: int):
     return train.cache(), test.cache()
 
 
-def _predict_holdout(train: DataFrame, test: DataFrame, clusters: DataFrame) -> DataFrame:
-    model = P.RatingModel(train, clusters, R.count_users(train))
+def _predict_holdout(train: DataFrame, test: DataFrame, clusters: DataFrame, movies: DataFrame | None = None, dots: DataFrame | None = None) -> DataFrame:
+    model = P.RatingModel(train, clusters, R.count_users(train), movies, dots)
     pred = P.predict(test.select("user_id", "movie_id"), model, ["user_id", "movie_id"])
     return test.join(pred, ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rating", "prediction", "source",
@@ -358,10 +383,15 @@ def holdout_threshold_sweep(
     """
     train, test = _holdout(spark, data_dir, fraction, seed)
     tree = P.movie_ward_dendrogram(train, max_height=max(thresholds)).cache()
+    # clusters of a lower threshold lie within those of the largest, so these pairs are enough for all
+    widest = P.RatingModel(train, P.movie_item_clusters(train, max(thresholds), tree=tree).cache(), R.count_users(train))
+    movies = widest.movie_table().cache()
+    met = P.cluster_neighbours(test.select("user_id", "movie_id"), widest, []).select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j"))
+    dots = pair_dots(train, met).cache()
     parts = []
     for t in thresholds:
         clusters = P.movie_item_clusters(train, t, tree=tree).cache()
-        summary = summarize_holdout(_predict_holdout(train, test, clusters))
+        summary = summarize_holdout(_predict_holdout(train, test, clusters, movies, dots))
         n_clusters = clusters.select(F.countDistinct("cluster_id")).first()[0]
         parts.append(
             summary.select(
