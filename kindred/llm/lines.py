@@ -20,6 +20,16 @@ SITE_SHARE, LEAST_SITES = 0.75, 5
 SKETCH_BITS, MARGIN = 8, 0.2
 
 
+#: Line hashes that are sent to all executors at most, about 25 MB; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
+
+
+def _beside(few: DataFrame) -> DataFrame:
+    """Rows with line hashes for a join. If few, they go to where the lines are, so that a line on very many pages stays spread."""
+    few = few.checkpoint()
+    return F.broadcast(few) if few.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else few
+
+
 def _lines(docs: DataFrame, text: str, *columns: str) -> DataFrame:
     """Hash and place of every line that is not blank, without the blanks around it."""
     lines = docs.select(*columns, F.posexplode(F.split(text, "\n")).alias("place", "line")).withColumn("line", F.trim(F.regexp_replace("line", r"[\t\r]", " ")))
@@ -44,7 +54,7 @@ def boilerplate_lines(docs: DataFrame, key: str, text: str, site: str, share: fl
     spread = spread.where(F.col("n") >= needed).select("line", "first", F.hll_sketch_estimate("sites").alias("estimate")).where(F.col("estimate") >= (1 - MARGIN) * needed)
     spread = spread.checkpoint()
     unsure = spread.where(F.col("estimate") <= (1 + MARGIN) * needed).select("line")
-    exact = lines.join(unsure, "line").where(F.col(site).isNotNull()).select("line", site).distinct().groupBy("line").count()
+    exact = lines.join(_beside(unsure), "line").where(F.col(site).isNotNull()).select("line", site).distinct().groupBy("line").count()
     return spread.join(exact, "line", "left").where(F.coalesce("count", F.ceil("estimate")) >= needed).select("line", "first")
 
 
@@ -57,7 +67,7 @@ def remove_boilerplate(
     lines stay. A null text stays null, with no lines. Keys are expected to be unique; rows with
     a null key keep their texts. Columns named like the two counts are replaced.
     """
-    common = boilerplate_lines(docs, key, text, site, share, least)
+    common = _beside(boilerplate_lines(docs, key, text, site, share, least))
     found = _lines(docs, text, key).join(common, "line").where(F.col(key) > F.col("first"))
     places = found.groupBy(F.col(key).alias("__key")).agg(F.sort_array(F.collect_list("place")).alias("__places"))
     out = docs.drop("n_lines", "n_removed").join(places, F.col(key) == F.col("__key"), "left")
@@ -65,6 +75,6 @@ def remove_boilerplate(
     # the stretches of lines between removed ones
     gaps = F.arrays_zip(F.concat(F.array(F.lit(-1)), "__places").alias("after"), F.concat("__places", F.array(F.size(lines))).alias("before"))
     kept = F.flatten(F.transform(gaps, lambda g: F.slice("__lines", g["after"] + 2, g["before"] - g["after"] - 1)))
-    columns = [F.when(F.col("__places").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in out.columns if not c.startswith("__")]
+    columns = [F.when(F.col("__places").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c) for c in out.columns if c not in ("__key", "__places")]
     counts = [F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"), F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias("n_removed")]
     return out.withColumn("__lines", F.when(F.col("__places").isNotNull(), lines)).select(*columns, *counts)

@@ -56,17 +56,17 @@ def find_parts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 def confirmed(parts: DataFrame, key: str = "doc_id", scope: int = SCOPE) -> DataFrame:
     """The weak candidates with a complementary part at most ``scope`` characters away.
 
-    A text is cut into cells of that length. A candidate lies in the cell of its start, and a
-    part offers itself to all cells that its scope reaches.
+    A text is cut into cells of that length. A candidate, which may be a very long address, lies in
+    every cell that it touches, and a part offers itself to all cells that its scope reaches.
     """
     proofs = F.create_map(*(x for k, by in CONFIRMED_BY.items() for x in (F.lit(k), F.array(*map(F.lit, by)))))
-    weak = parts.where(F.col("kind").isin(*CONFIRMED_BY)).withColumn("cell", F.floor(F.col("start") / scope))
+    weak = parts.where(F.col("kind").isin(*CONFIRMED_BY))
+    weak = weak.withColumn("cell", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     strong = parts.where(F.col("kind").isin(*{k for by in CONFIRMED_BY.values() for k in by}))
-    # a candidate may begin before the scope and reach into it
-    reach = F.sequence(F.floor((F.col("start") - scope) / scope) - 1, F.floor((F.col("end") + scope) / scope))
+    reach = F.sequence(F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))
     strong = strong.select(F.col(key).alias("in"), F.col("kind").alias("proof"), F.col("start").alias("from"), F.col("end").alias("to"), F.explode(reach).alias("cell2"))
     near = (F.col("start") <= F.col("to") + scope) & (F.col("end") >= F.col("from") - scope)
-    return weak.join(strong, (F.col(key) == F.col("in")) & (F.col("cell") == F.col("cell2")) & near & F.array_contains(proofs[F.col("kind")], F.col("proof")), "left_semi").drop("cell")
+    return weak.join(strong, (F.col(key) == F.col("in")) & (F.col("cell") == F.col("cell2")) & near & F.array_contains(proofs[F.col("kind")], F.col("proof")), "left_semi").drop("cell").distinct()
 
 
 def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

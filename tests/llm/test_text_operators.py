@@ -169,3 +169,19 @@ def test_empty_tables(spark):
         lines.remove_boilerplate(docs), secrets.scan_secrets(docs), bpe.encode(docs, queries.word_tokenizer(spark)),
     ):
         assert made.count() == 0
+
+
+def test_very_long_addresses_are_confirmed(spark):
+    # a made-up access identifier after, before and too far from addresses of several scopes' length
+    address, access = "https://api.example.org/" + "x" * 1500, f"AKIA{'Q' * 16}"
+    texts = {1: f"{address} {access}", 2: f"{access} {address}", 3: f"{address} {'- ' * 300}{access}"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: sorted(s.kind for s in r.spans) for r in secrets.scan_secrets(frame).collect()}
+    assert got == {1: ["access", "address"], 2: ["access", "address"], 3: ["access"]}
+
+
+def test_line_dedup_keeps_other_columns(spark):
+    rows = [(i, f"site{i}", f"own line {i}\nUse of cookies", i * 2) for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string, __mine long")
+    got = {r.doc_id: r for r in lines.remove_boilerplate(frame).collect()}
+    assert all(r.text == f"own line {i}" + "\nUse of cookies" * (i == 0) and r["__mine"] == 2 * i for i, r in got.items())
