@@ -132,8 +132,10 @@ class RatingModel:
     def movie_table(self) -> DataFrame:
         """(movie_id, n_ratings, mean, norm) of every rated movie."""
         if self.movies is None:
-            norms = movie_norms(self.ratings).select("movie_id", F.col("n").alias("n_ratings"), "norm")
-            return movie_zero_filled_means(self.ratings, self.n_users).join(norms, "movie_id")
+            rating = F.col("rating")
+            return self.ratings.groupBy("movie_id").agg(
+                F.count(F.lit(1)).alias("n_ratings"), (F.sum(rating) / F.lit(float(self.n_users))).alias("mean"), F.sqrt(F.sum(rating * rating)).alias("norm")
+            )
         return self.movies
 
 

@@ -15,7 +15,6 @@ from kindred.operators import predict as P
 from kindred.operators import quality as Q
 from kindred.operators import ratings as R
 from kindred.operators import ward
-from kindred.operators.similarity import pair_dots
 from kindred.operators.sparse_quality import sparse_extents
 from kindred.sources.csv import ingest_ratings_csv
 from kindred.sources.store import load_table, save_table
@@ -261,8 +260,8 @@ def _split(clean: DataFrame, fraction: float, seed: int):
     return train.cache(), test.cache()
 
 
-def _predict_holdout(train: DataFrame, test: DataFrame, clusters: DataFrame, movies: DataFrame | None = None, dots: DataFrame | None = None) -> DataFrame:
-    model = P.RatingModel(train, clusters, R.count_users(train), movies, dots)
+def _predict_holdout(train: DataFrame, test: DataFrame, clusters: DataFrame) -> DataFrame:
+    model = P.RatingModel(train, clusters, R.count_users(train))
     pred = P.predict(test.select("user_id", "movie_id"), model, ["user_id", "movie_id"])
     return test.join(pred, ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rating", "prediction", "source",
@@ -383,25 +382,12 @@ def holdout_threshold_sweep(
     """
     train, test = _holdout(spark, data_dir, fraction, seed)
     tree = P.movie_ward_dendrogram(train, max_height=max(thresholds)).cache()
-    # clusters of a lower threshold lie within those of the largest, so these pairs are enough for all
-    widest = P.RatingModel(train, P.movie_item_clusters(train, max(thresholds), tree=tree).cache(), R.count_users(train))
-    movies = widest.movie_table().cache()
-    met = P.cluster_neighbours(test.select("user_id", "movie_id"), widest, []).select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j"))
-    dots = pair_dots(train, met).cache()
-    parts = []
-    for t in thresholds:
+    rows = []
+    for t in thresholds:  # one row each
         clusters = P.movie_item_clusters(train, t, tree=tree).cache()
-        summary = summarize_holdout(_predict_holdout(train, test, clusters, movies, dots))
-        n_clusters = clusters.select(F.countDistinct("cluster_id")).first()[0]
-        parts.append(
-            summary.select(
-                F.lit(float(t)).alias("threshold"), F.lit(n_clusters).cast("bigint").alias("n_clusters"), "n_test", "mae"
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        found = summarize_holdout(_predict_holdout(train, test, clusters)).first()
+        rows.append((float(t), clusters.select(F.countDistinct("cluster_id")).first()[0], found["n_test"], found["mae"]))
+    return spark.createDataFrame(rows, "threshold double, n_clusters bigint, n_test bigint, mae double")
 
 
 # --------------------------------------------------------------------------------------
