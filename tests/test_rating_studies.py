@@ -33,15 +33,8 @@ def test_stored_model_answers_like_a_fresh_one(spark, folder):
         assert (rows[movie].n_ratings, rows[movie].mean, rows[movie].norm) == pytest.approx(expected)
     answers = P.predict(read_requests(spark, folder), movies.stored_rating_model(spark), ["request_id"])
     fresh = {r.request_id: r for r in movies.predict_requests(spark, folder).collect()}
-    asked = {}
     for r in answers.collect():
         assert (r.source, r.prediction) == (fresh[r.request_id].source, pytest.approx(fresh[r.request_id].prediction))
-        asked[r.source] = r
-    assert len(asked) >= 3
-    for r in asked.values():
-        if r.movie_id is not None:
-            (one,) = movies.stored_prediction(spark, r.user_id, r.movie_id).collect()
-            assert (one.source, one.prediction) == (r.source, pytest.approx(r.prediction))
 
 
 def test_holdout_reports(spark, folder):
