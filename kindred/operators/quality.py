@@ -1,13 +1,17 @@
 """Cluster quality: centroid, radius, diameter and densities of labelled point groups.
 
-Inputs are points ``(id, features array<double>)`` with one or more group columns. The
-diameter is the only quadratic measure; it is computed exactly by splitting each group
-into blocks of at most ``block_rows`` points and giving every block pair its own task,
-so a large group is never a single task. Only per-task maxima leave a task.
+Inputs are points ``(id, features array<double>)`` with one or more group columns.
+
+The diameter is the only quadratic measure. Two points are at most as far apart as their
+distances to the centroid add up to, and the point farthest from the outermost one gives a
+first long distance. So only pairs whose sum exceeds that distance are compared. They are
+found by shells around the centroid, cut into blocks of bounded size: pairs of inner shells are
+skipped, and a large group is never a single task. An approximate diameter skips more of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.vectors import euclidean_distance
+from kindred.session import checkpoint_root
 
 INF = float("inf")
+#: Points of a block on average, shells of a group at most, and points compared with a whole block at once.
+BLOCK_ROWS, MOST_SHELLS, CHUNK = 1_000, 64, 256
 
 
 def cluster_centroids(points: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -43,50 +50,91 @@ def cluster_radius(points: DataFrame, centroids: DataFrame, groups: Sequence[str
     )
 
 
-def _diameter_kernel(group_cols: Sequence[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        blk = pdf["_blk"].to_numpy()
-        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        if lo == hi:
-            left = right = x
-        else:
-            left, right = x[blk == lo], x[blk == hi]
-        best = 0.0
-        step = max(1, 4_000_000 // max(1, right.shape[0] * max(1, x.shape[1])))
-        for start in range(0, left.shape[0], step):
-            chunk = left[start : start + step]
-            d = chunk[:, None, :] - right[None, :, :]
-            best = max(best, float(np.einsum("ijk,ijk->ij", d, d).max(initial=0.0)))
-        row = {c: [pdf[c].iloc[0]] for c in group_cols}
-        row["d2"] = [best]
-        return pd.DataFrame(row)
+def farthest(x: np.ndarray, y: np.ndarray) -> float:
+    """The largest distance between a row of ``x`` and one of ``y``."""
+    x, y = x - y[0], y - y[0]  # no number is then larger than the distances, which keeps the products precise
+    squares = np.square(y).sum(1)
+    best = 0.0
+    for at in range(0, len(x), CHUNK):
+        part = x[at : at + CHUNK]
+        other = (squares - 2 * part @ y.T).argmax(1)
+        best = max(best, float(np.square(part - y[other]).sum(1).max()))
+    return math.sqrt(best)
+
+
+def _compare(group_cols: Sequence[str]):
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        row = {c: left[c].iloc[:1] if len(left) else right[c].iloc[:1] for c in group_cols}
+        found, compared = 0.0, 0
+        if len(left) and len(right):
+            need = left["need"].iloc[0]
+            left = left[left["reach"] + right["reach"].max() >= need]
+            right = right[right["reach"] + left["reach"].max() >= need]
+            if len(left) and len(right):
+                found = farthest(*(np.stack(side["features"].to_numpy()) for side in (left, right)))
+                compared = len(left) * len(right)
+        return pd.DataFrame({c: v.to_numpy() for c, v in row.items()} | {"found": [found], "compared": [compared]})
 
     return run
 
 
-def cluster_diameter(
-    points: DataFrame, groups: Sequence[str], group_schema: str, block_rows: int = 256
+def cluster_extents(
+    points: DataFrame, groups: Sequence[str], group_schema: str, ratio: float = 1.0, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """(groups..., diameter): exact largest pairwise distance, 0 for a singleton.
+    """(groups..., n, centroid, radius, diameter, compared): the extent of each group, and how many pairs that took.
 
-    Each group is hashed into ceil(n / block_rows) blocks; a point is routed to every
-    block pair of its group that contains its block, and each block pair is one task.
+    ``diameter`` is the distance of two members, at least ``ratio`` times the largest one; 0 for a singleton.
     """
     groups = list(groups)
-    sizes = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    blocked = (
-        points.join(sizes, groups)
-        .withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int"))
-        .withColumn("_blk", F.pmod(F.xxhash64("id"), F.col("_nb")).cast("int"))
+    checkpoint_root(points.sparkSession)
+    # both tables are read many times below, so their own plans end here
+    placed = points.join(cluster_centroids(points, groups), groups).withColumn("reach", euclidean_distance("features", "centroid")).checkpoint()
+    outermost = placed.groupBy(*groups).agg(
+        F.first("n").alias("n"), F.first("centroid").alias("centroid"), F.max("reach").alias("radius"), F.max_by("features", F.struct("reach", "id")).alias("pivot")
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_oth")
-    routed = blocked.select(*groups, "features", "_blk", other).select(
-        *groups, "features", "_blk", F.least("_blk", "_oth").alias("_lo"), F.greatest("_blk", "_oth").alias("_hi")
+    first = placed.select(*groups, "features").join(outermost.select(*groups, "pivot"), groups)
+    first = first.groupBy(*groups).agg(F.max(euclidean_distance("features", "pivot")).alias("low"))
+    known = outermost.drop("pivot").join(first, groups).checkpoint()
+
+    # a little less than needed, as the distances are rounded
+    need = F.col("low") / F.lit(ratio) * F.lit(1 - 1e-9)
+    shells = F.least(F.lit(MOST_SHELLS), F.ceil(F.col("n") / F.lit(block_rows)))
+    bounds = known.where("low > 0").select(*groups, "radius", need.alias("need"), shells.cast("int").alias("shells"))
+    shell = F.least(F.col("shells") - 1, F.floor(F.col("shells") * F.col("reach") / F.col("radius"))).cast("int")
+    rows = placed.select(*groups, "id", "features", "reach").join(bounds, groups).where("reach + radius >= need").withColumn("shell", shell)
+    sizes = rows.groupBy(*groups, "shell").agg(F.max("reach").alias("most"), F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("parts"))
+    outer, inner = (sizes.select(*groups, *(F.col(c).alias(f"{side}_{c}") for c in ("shell", "most", "parts"))) for side in ("outer", "inner"))
+    pairs = outer.join(inner, groups).join(bounds.select(*groups, "need"), groups)
+    pairs = pairs.where("outer_shell >= inner_shell and outer_most + inner_most >= need").drop("need", "outer_most", "inner_most")
+
+    block = [*groups, "outer_shell", "outer_part", "inner_shell", "inner_part"]
+
+    def side(own: str, other: str):
+        mine = rows.withColumnRenamed("shell", f"{own}_shell").join(pairs, [*groups, f"{own}_shell"])
+        mine = mine.withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int"))
+        mine = mine.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+        once = mine.where("outer_shell > inner_shell or outer_part >= inner_part")
+        # new names for the same columns, as both sides stem from one frame
+        return once.select(*(F.col(c).alias(c) for c in (*block, "features", "reach", "need"))).groupBy(*block)
+
+    searched = side("outer", "inner").cogroup(side("inner", "outer")).applyInPandas(_compare(groups), f"{group_schema}, found double, compared long")
+    best = searched.groupBy(*groups).agg(F.max("found").alias("found"), F.sum("compared").alias("compared"))
+    return known.join(best, groups, "left").select(
+        *groups, "n", "centroid", "radius", F.greatest("low", "found").alias("diameter"), F.coalesce("compared", F.lit(0)).alias("compared")
     )
-    out_schema = f"{group_schema}, d2 double"
-    maxima = routed.groupBy(*groups, "_lo", "_hi").applyInPandas(_diameter_kernel(groups), out_schema)
-    return maxima.groupBy(*groups).agg(F.sqrt(F.max("d2")).alias("diameter"))
+
+
+def cluster_diameter(points: DataFrame, groups: Sequence[str], group_schema: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(groups..., diameter): exact largest pairwise distance, 0 for a singleton."""
+    return cluster_extents(points, groups, group_schema, block_rows=block_rows).select(*groups, "diameter")
+
+
+def approx_diameter(
+    points: DataFrame, groups: Sequence[str], group_schema: str, ratio: float = 0.95, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """(groups..., n, diameter_estimate) with ratio * D <= estimate <= D for the largest distance D."""
+    found = cluster_extents(points, groups, group_schema, ratio, block_rows)
+    return found.select(*groups, "n", F.col("diameter").alias("diameter_estimate"))
 
 
 def densities(metrics: DataFrame) -> DataFrame:
@@ -97,13 +145,9 @@ def densities(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("density_r", dens("radius")).withColumn("density_d", dens("diameter"))
 
 
-def cluster_metrics(points: DataFrame, groups: Sequence[str], group_schema: str, block_rows: int = 256) -> DataFrame:
+def cluster_metrics(points: DataFrame, groups: Sequence[str], group_schema: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(groups..., n, centroid, radius, diameter, density_r, density_d)."""
-    groups = list(groups)
-    cents = cluster_centroids(points, groups)
-    rad = cluster_radius(points, cents, groups)
-    dia = cluster_diameter(points, groups, group_schema, block_rows)
-    return densities(cents.join(rad, groups).join(dia, groups))
+    return densities(cluster_extents(points, groups, group_schema, block_rows=block_rows).drop("compared"))
 
 
 def finite_densities(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,76 +173,3 @@ def mean_density(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return metrics.groupBy(*keys).agg(
         F.avg(finite("density_r")).alias("mean_density_r"), F.avg(finite("density_d")).alias("mean_density_d")
     )
-
-
-# --------------------------------------------------------------------------------------
-# Approximate diameter
-# --------------------------------------------------------------------------------------
-
-
-def approx_diameter(
-    points: DataFrame, groups: Sequence[str], group_schema: str, ratio: float = 0.95, block_rows: int = 256
-) -> DataFrame:
-    """(groups..., n, diameter_estimate) with ratio * D <= estimate <= D.
-
-    A few linear passes give a lower bound L (the double-sweep distance between far
-    points: p1 farthest from the centroid, p2 farthest from p1, p3 farthest from p2) and
-    an upper bound U = r1 + r2 (the two largest member-to-centroid distances). If
-    L >= ratio * U, L is returned. Otherwise only points that can end a pair longer than
-    L, those with distance to the centroid >= L - r1, go to the exact blocked search.
-    Estimates never exceed D because every candidate is a real pairwise distance.
-    """
-    groups = list(groups)
-    cents = cluster_centroids(points, groups)
-    with_c = points.join(cents.select(*groups, "centroid"), groups).withColumn(
-        "dc", euclidean_distance("features", "centroid")
-    )
-
-    def farthest_from(df: DataFrame, pivots: DataFrame, dist: str) -> DataFrame:
-        return (
-            df.join(pivots, groups)
-            .withColumn(dist, euclidean_distance("features", "pivot"))
-        )
-
-    top2 = with_c.groupBy(*groups).agg(
-        F.max_by(F.struct("features", "id"), F.struct("dc", "id")).alias("p1"),
-        F.max("dc").alias("r1"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    second = (
-        with_c.join(top2.select(*groups, F.col("p1.id").alias("_p1id")), groups)
-        .where(F.col("id") != F.col("_p1id"))
-        .groupBy(*groups)
-        .agg(F.max("dc").alias("r2"))
-    )
-    s1 = farthest_from(with_c, top2.select(*groups, F.col("p1.features").alias("pivot")), "d1")
-    p2 = s1.groupBy(*groups).agg(F.max_by("features", F.struct("d1", "id")).alias("pivot"), F.max("d1").alias("l1"))
-    s2 = farthest_from(with_c, p2.select(*groups, "pivot"), "d2")
-    p3 = s2.groupBy(*groups).agg(F.max("d2").alias("l2"), F.max_by("features", F.struct("d2", "id")).alias("pivot"))
-    s3 = farthest_from(with_c, p3.select(*groups, "pivot"), "d3")
-    l3 = s3.groupBy(*groups).agg(F.max("d3").alias("l3"))
-    bounds = (
-        top2.select(*groups, "n", "r1")
-        .join(second, groups, "left")
-        .join(p2.select(*groups, "l1"), groups)
-        .join(p3.select(*groups, "l2"), groups)
-        .join(l3, groups)
-        .select(
-            *groups, "n", "r1",
-            F.greatest("l1", "l2", "l3").alias("low"),
-            (F.col("r1") + F.coalesce("r2", F.lit(0.0))).alias("up"),
-        )
-        .cache()
-    )
-    settled = bounds.where((F.col("n") <= 1) | (F.col("low") >= F.lit(ratio) * F.col("up")))
-    open_groups = bounds.where((F.col("n") > 1) & (F.col("low") < F.lit(ratio) * F.col("up")))
-    candidates = with_c.join(open_groups.select(*groups, "low", "r1"), groups).where(
-        F.col("dc") >= F.col("low") - F.col("r1")
-    )
-    exact = cluster_diameter(candidates.select(*groups, "id", "features"), groups, group_schema, block_rows)
-    refined = open_groups.join(exact, groups, "left").select(
-        *groups, "n", F.greatest("low", F.coalesce("diameter", F.lit(0.0))).alias("diameter_estimate")
-    )
-    return settled.select(
-        *groups, "n", F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(F.col("low")).alias("diameter_estimate")
-    ).unionByName(refined)

@@ -101,3 +101,19 @@ def test_approx_diameter_bounds_on_random_groups(spark):
         brute = max(np.linalg.norm(np.array(a[2]) - np.array(b[2])) for a in rows for b in rows if a[0] == g == b[0])
         assert d == pytest.approx(brute)
         assert 0.95 * d - 1e-9 <= approx[g] <= d + 1e-9
+
+
+def test_diameter_compares_few_pairs_of_large_groups(spark):
+    """Made-up groups of many blocks: uneven distances, one point repeated, and a single point."""
+    rng = np.random.default_rng(5)
+    spread = rng.normal(size=(3_000, 6)) * rng.lognormal(sigma=0.7, size=(3_000, 1))
+    groups = {"uneven": spread, "equal": np.ones((500, 6)), "one": np.ones((1, 6))}
+    rows = [(g, i, x.tolist()) for g, points in groups.items() for i, x in enumerate(points)]
+    points = spark.createDataFrame(rows, "g string, id long, features array<double>").repartition(4)
+    largest = max(np.linalg.norm(spread - x, axis=1).max() for x in spread)
+    for ratio, most in ((1.0, 0.05), (0.95, 0.04)):
+        found = {r.g: r for r in Q.cluster_extents(points, ["g"], "g string", ratio, block_rows=100).collect()}
+        assert {g: r.n for g, r in found.items()} == {g: len(x) for g, x in groups.items()}
+        assert ratio * largest - 1e-9 <= found["uneven"].diameter <= largest + 1e-9
+        assert found["equal"].diameter == found["one"].diameter == 0
+        assert found["uneven"].compared < most * len(spread) ** 2 / 2
