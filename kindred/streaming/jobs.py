@@ -223,8 +223,9 @@ def stream_track_assignment(
     ``model`` holds the fixed 'all' scaler (a per-dimension frame), the precision
     diagonal, the seed ids and seed centroids. Per track_id the state keeps the number
     of finite rows and the least and greatest vector seen; a track is valid while they
-    are equal, so copies that disagree in different batches remove it. Only tracks
-    touched by a batch are re-assigned.
+    are equal, so copies that disagree in different batches remove it. Its rows then go to
+    the quarantine: earlier ones with the batch that disagrees, later ones with their own. Only
+    tracks touched by a batch are re-assigned.
     """
     threshold = model.get("threshold", 30.0)
 
@@ -236,22 +237,27 @@ def stream_track_assignment(
             "track_id",
             F.when(F.col("track_id").isNull(), F.lit(FT.REASON_NULL_ID)).otherwise(F.lit(FT.REASON_BAD_VALUE)).alias("reason"),
         )
-        bad.groupBy("track_id", "reason").agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(
-            _epoch_path(quarantine_dir, epoch)
-        )
+        bad = bad.groupBy("track_id", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
         good = vectors.where(F.col("track_id").isNotNull() & all_finite("features"))
         incoming = good.groupBy("track_id").agg(
             F.count(F.lit(1)).alias("n_rows"), F.min("features").alias("lo"), F.max("features").alias("hi")
         )
         prev = store.read_version(spark, state_dir, store.latest_before(spark, state_dir, epoch), ID_STATE_SCHEMA)
         touched = incoming.select("track_id")
+        out_before = F.when(F.col("lo") != F.col("hi"), F.col("n_rows")).otherwise(0)
         updated = (
             prev.join(touched, "track_id", "left_semi")
-            .unionByName(incoming)
+            .withColumn("n_out", out_before)
+            .unionByName(incoming.withColumn("n_out", F.lit(0)))
             .groupBy("track_id")
-            .agg(F.sum("n_rows").alias("n_rows"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            .agg(F.sum("n_rows").alias("n_rows"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n_out").alias("n_out"))
+            .cache()
+        )
+        conflicts = updated.where(F.col("lo") != F.col("hi")).select(
+            "track_id", F.lit(FT.REASON_CONFLICT).alias("reason"), (F.col("n_rows") - F.col("n_out")).alias("n_rows")
         )
-        state = prev.join(touched, "track_id", "left_anti").unionByName(updated)
+        bad.unionByName(conflicts).write.mode("overwrite").parquet(_epoch_path(quarantine_dir, epoch))
+        state = prev.join(touched, "track_id", "left_anti").unionByName(updated.drop("n_out"))
         store.write_version(state, state_dir, epoch)
         valid = updated.where(F.col("lo") == F.col("hi")).select("track_id", F.col("lo").alias("features"))
         std = FT.standardize(valid, model["scaler"])
@@ -260,6 +266,7 @@ def stream_track_assignment(
         prev_assign = store.read_version(spark, assign_dir, store.latest_before(spark, assign_dir, epoch), ASSIGN_SCHEMA)
         assigned = prev_assign.join(touched, "track_id", "left_anti").unionByName(fresh)
         store.write_version(assigned, assign_dir, epoch)
+        updated.unpersist()
         vectors.unpersist()
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.operators import features as FT
 from kindred.operators import ratings as R
 from kindred.sources import csv as kcsv
 from kindred.sources import store
@@ -100,3 +101,18 @@ def test_stream_ingest_and_stats_resume_equal_batch(spark, tmp_dir):
     assert sorted(S.read_movie_stats(spark, f"{tmp_dir}/stats").collect()) == sorted(expected_stats.collect())
     rejects = {(r.reason, r.n_rows) for r in S.read_quarantine(spark, f"{tmp_dir}/quar").collect()}
     assert rejects == {("not_rated", 1), ("null_field", 1)}
+
+
+def test_stream_quarantines_tracks_whose_copies_disagree(spark, tmp_dir):
+    schema = T.StructType.fromDDL("track_id long, a double, b double")
+    # made-up feature rows, one list a batch: track 2 disagrees with its first row, then comes again
+    batches = [[(1, 0.0, 1.0), (2, 1.0, 1.0), (3, float("nan"), 1.0)], [(1, 0.0, 1.0), (2, 5.0, 5.0)], [(2, 1.0, 1.0), (None, 1.0, 1.0), (4, 3.0, 0.0)]]
+    every = spark.createDataFrame([row for batch in batches for row in batch], schema)
+    model = {"scaler": FT.fit_scaler(FT.track_feature_vectors(every, ["a", "b"]), 2), "seed_ids": [0, 1], "seed_vectors": [[-1.0, 1.0], [1.0, -1.0]], "precision": [1.0, 1.0]}
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/source")
+        S.stream_track_assignment(spark, f"{tmp_dir}/source", schema, ["a", "b"], model, *(f"{tmp_dir}/{x}" for x in ("state", "assigned", "quarantine", "checkpoint")))
+    assert sorted((r.track_id, r.cluster_id) for r in S.read_assignments(spark, f"{tmp_dir}/assigned").collect()) == [(1, 0), (4, 1)]
+    found = spark.read.parquet(f"{tmp_dir}/quarantine").groupBy("track_id", "reason").agg(F.sum("n_rows").alias("n_rows"))
+    expected = FT.validate_track_features(every, ["a", "b"])
+    assert set(map(tuple, found.collect())) == set(map(tuple, expected.collect())) and expected.count() == 3
