@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import ward
 from kindred.operators.ratings import count_users, movie_zero_filled_means, user_rating_scaler
-from kindred.operators.similarity import corated_pair_sums, movie_norms, pair_dots
+from kindred.operators.similarity import corated_pair_sums, items_with_near_ones, movie_norms, pair_dots
 
 UNKNOWN_ITEM = "unknown_item"
 UNKNOWN_USER = "unknown_user"
@@ -61,9 +61,15 @@ def scaled_movie_norms(entries: DataFrame) -> DataFrame:
     return entries.groupBy("movie_id").agg(F.sum(F.col("x") * F.col("x")).alias("q"), F.count(F.lit(1)).alias("k"))
 
 
-def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024) -> tuple[DataFrame, DataFrame]:
-    """Singleton clusters with squared norms, and exact squared distances of co-rated pairs."""
+def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024, max_height: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Singleton clusters with squared norms, and exact squared distances of co-rated pairs.
+
+    With ``max_height`` only of the movies that can merge below it: a merge never comes closer to
+    a third cluster than its parts were, so a movie that is as far from all others stays alone.
+    """
     entries = scaled_movie_entries(clean).cache()
+    if max_height is not None:
+        entries = entries.join(items_with_near_ones(entries, max_height), "movie_id", "left_semi").cache()
     norms = scaled_movie_norms(entries).cache()
     clusters = ward.singleton_clusters(norms.select(F.col("movie_id").alias("id"), "q"), q="q")
     sums = corated_pair_sums(entries, chunk_size=chunk_size)
@@ -86,7 +92,7 @@ def movie_ward_dendrogram(
     local_cap: int = ward.DEFAULT_LOCAL_CAP,
 ) -> DataFrame:
     """Exact Ward tree of movies as vectors of per-user standardized ratings."""
-    clusters, pairs = movie_ward_inputs(clean)
+    clusters, pairs = movie_ward_inputs(clean, max_height=max_height)
     return ward.ward_tree(clusters, pairs, dense=False, local_cap=local_cap, max_height=max_height)
 
 

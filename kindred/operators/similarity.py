@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1024
@@ -52,6 +52,35 @@ def corated_pair_sums(
     )
 
 
+def items_with_near_ones(
+    entries: DataFrame, max_distance: float, *, value: str = "x", item: str = "movie_id", user: str = "user_id"
+) -> DataFrame:
+    """Items that may be closer than ``max_distance`` to another one; no item that is closer is left out.
+
+    All items take their users in the same order, those with the fewest items first, until their
+    cells hold ``max_distance^2`` of the item's squared norm. Two items that share none of these
+    first users are at least that far apart, and so are two whose norms differ that much. So each
+    user's items are put in order of their norms and compared with the next ones only; no pairs
+    are formed. Items that share no user are ``sqrt(q_a + q_b)`` apart, which the least norm decides.
+    """
+    reach = float(max_distance) * (1 + 1e-9)  # rounding mustn't lose an item
+    sized = entries.join(entries.groupBy(user).agg(F.count(F.lit(1)).alias("_k")), user)
+    held = sized.groupBy(item, "_k").agg(F.sum(F.col(value) * F.col(value)).alias("_m"))
+    running = F.sum("_m").over(Window.partitionBy(item).orderBy("_k"))
+    first = held.withColumn("_run", running).groupBy(item).agg(
+        F.max("_run").alias("_q"), F.min(F.when(F.col("_run") >= reach * reach, F.col("_k"))).alias("_last")
+    ).cache()
+    least = first.orderBy("_q", item).select(item, "_q").limit(2).collect()
+    if len(least) < 2:
+        return first.select(item).limit(0)
+    other = F.when(F.col(item) == least[0][0], F.lit(least[1][1])).otherwise(F.lit(least[0][1]))
+    apart = first.where(F.col("_q") + other < reach * reach).select(item)
+    cells = sized.where("_k > 1").join(first, item).where("_last is null or _k <= _last").select(user, item, F.sqrt("_q").alias("_norm"))
+    by_norm = Window.partitionBy(user).orderBy("_norm")
+    gap = F.least(F.col("_norm") - F.lag("_norm").over(by_norm), F.lead("_norm").over(by_norm) - F.col("_norm"))
+    return cells.withColumn("_gap", gap).where(F.col("_gap") < reach).select(item).union(apart).distinct()
+
+
 def movie_norms(ratings: DataFrame) -> DataFrame:
     """(movie_id, n, norm2, norm): count and Euclidean norm of each movie's raw ratings."""
     return ratings.groupBy("movie_id").agg(

@@ -405,10 +405,11 @@ def movie_cluster_ward_sweep(spark: SparkSession, data_dir: str, thresholds: Seq
     The tree is built once. Its cuts are nested, so a cluster that several of them share is measured once.
     """
     clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
-    clusters, pairs = P.movie_ward_inputs(clean)
+    clusters, pairs = P.movie_ward_inputs(clean, max_height=max(thresholds))
     clusters, pairs = clusters.checkpoint(), pairs.checkpoint()
     tree = ward.ward_tree(clusters, pairs, dense=False, max_height=max(thresholds))
-    labels = ward.cut_tree(tree.checkpoint(), clusters.select("id"), thresholds=list(thresholds)).checkpoint()
+    movies = clean.select(F.col("movie_id").alias("id")).distinct()
+    labels = ward.cut_tree(tree.checkpoint(), movies, thresholds=list(thresholds)).checkpoint()
     sizes = labels.groupBy("key", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
     once = sizes.groupBy("cluster_id", "n").agg(F.min("key").alias("key"))
     members = labels.join(once, ["key", "cluster_id"]).select(F.struct("cluster_id", "n").alias("cluster"), F.col("id").alias("item"), "n").checkpoint()
