@@ -177,6 +177,14 @@ def shuffle_key(seed: int, key_cols: Sequence[str] = KEY) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in key_cols]))
 
 
+def _bucket(prefix_col: str, n_rows: int, target_per_bucket: int = 100_000) -> Column:
+    """The first few characters of a uniformly distributed hex string, enough for about ``target_per_bucket`` rows each."""
+    chars = 1
+    while chars < 6 and n_rows / (16**chars) > target_per_bucket:
+        chars += 1
+    return F.substring(F.col(prefix_col), 1, chars)
+
+
 def dense_positions(df: DataFrame, order_cols: Sequence[str], prefix_col: str, n_rows: int) -> DataFrame:
     """Add ``position`` (1..n, no gaps) in ascending order of ``order_cols``.
 
@@ -185,11 +193,7 @@ def dense_positions(df: DataFrame, order_cols: Sequence[str], prefix_col: str, n
     bucket; bucket sizes become offsets through a small cumulative sum, and each bucket
     numbers its own rows. No single task sorts the whole table.
     """
-    target_per_bucket = 100_000
-    chars = 1
-    while chars < 6 and n_rows / (16**chars) > target_per_bucket:
-        chars += 1
-    with_bucket = df.withColumn("_bucket", F.substring(F.col(prefix_col), 1, chars))
+    with_bucket = df.withColumn("_bucket", _bucket(prefix_col, n_rows))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -211,18 +215,33 @@ def ratings_shuffle_order(clean: DataFrame, seed: int = 42) -> DataFrame:
     return dense_positions(keyed, ["shuffle_key", *KEY], "shuffle_key", n)
 
 
-def ratings_holdout_split(clean: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Exact split: the first ceil(n * fraction) rows of the seeded order are test rows."""
-    ordered = ratings_shuffle_order(clean, seed)
+def _is_test(clean: DataFrame, fraction: float, seed: int) -> Column:
+    """Whether a row is among the first ceil(n * fraction) of the seeded order.
+
+    Only the last test row is looked up, in its own bucket; every other row is compared with it
+    where it is, so the table is neither sorted nor moved.
+    """
     n = clean.count()
     n_test = math.ceil(n * fraction)
-    return ordered.select(*KEY, (F.col("position") <= F.lit(n_test)).alias("is_test"))
+    keyed = clean.select(*KEY, shuffle_key(seed).alias("shuffle_key")).withColumn("_bucket", _bucket("shuffle_key", n))
+    before = 0
+    for bucket, size in keyed.groupBy("_bucket").count().orderBy("_bucket").collect():
+        if before < n_test <= before + size:
+            order = ["shuffle_key", *KEY]
+            place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+            last = keyed.where(F.col("_bucket") == bucket).withColumn("_place", place).where(F.col("_place") == n_test - before).first()
+            return F.struct(shuffle_key(seed), *KEY) <= F.struct(*(F.lit(last[c]).cast(keyed.schema[c].dataType) for c in order))
+        before += size
+    return F.lit(False)
+
+
+def ratings_holdout_split(clean: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Exact split: the first ceil(n * fraction) rows of the seeded order are test rows."""
+    return clean.select(*KEY, _is_test(clean, fraction, seed).alias("is_test"))
 
 
 def split_ratings(clean: DataFrame, fraction: float = 0.1, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(train, test) rating rows of the seeded exact split."""
-    split = ratings_holdout_split(clean, fraction, seed)
-    joined = clean.join(split, KEY)
-    train = joined.where(~F.col("is_test")).drop("is_test")
-    test = joined.where(F.col("is_test")).drop("is_test")
-    return train, test
+    is_test = _is_test(clean, fraction, seed)
+    rows = clean.select(*KEY, *(c for c in clean.columns if c not in KEY))
+    return rows.where(~is_test), rows.where(is_test)

@@ -84,7 +84,7 @@ def ratings_shuffle_order(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def ratings_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return R.ratings_holdout_split(_clean(spark, data_dir), fraction, seed)
+    return R.ratings_holdout_split(_clean(spark, data_dir).select(*R.KEY).cache(), fraction, seed)
 
 
 def movie_ward_dendrogram(spark: SparkSession, data_dir: str, local_cap: int = ward.DEFAULT_LOCAL_CAP) -> DataFrame:

@@ -102,3 +102,14 @@ def test_latest_wins_keeps_exact_microseconds(spark):
     rows = [(5, 50, 4.5, late), (5, 50, 5.0, late - dt.timedelta(microseconds=1)), (5, 51, 0.5, dt.datetime(1969, 12, 31, 23, 0, 0, 7))]
     got = {(r.user_id, r.movie_id): (r.rating, r.rated_at) for r in R.clean_ratings(_ratings(spark, rows)).collect()}
     assert got == {(5, 50): (4.5, late), (5, 51): (0.5, dt.datetime(1969, 12, 31, 23, 0, 0, 7))}
+
+
+def test_split_compares_rows_in_place(spark, capsys):
+    clean = spark.createDataFrame([(u, m, 3.0) for u in range(40) for m in range(7)], "user_id long, movie_id long, rating double")
+    train, test = R.split_ratings(clean, 0.25, 7)
+    assert (train.count(), test.count()) == (210, 70)
+    first = {(r.user_id, r.movie_id) for r in R.ratings_shuffle_order(clean, 7).where("position <= 70").collect()}
+    assert {(r.user_id, r.movie_id) for r in test.collect()} == first
+    train.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [part.count() for part in R.split_ratings(clean.limit(0))] == [0, 0]
