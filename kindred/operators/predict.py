@@ -69,7 +69,7 @@ def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024, max_height: floa
     """
     entries = scaled_movie_entries(clean).cache()
     if max_height is not None:
-        entries = entries.join(items_with_near_ones(entries, max_height), "movie_id", "left_semi").cache()
+        entries = entries.join(items_with_near_ones(entries, max_height), "movie_id", "left_semi").checkpoint()
     norms = scaled_movie_norms(entries).cache()
     clusters = ward.singleton_clusters(norms.select(F.col("movie_id").alias("id"), "q"), q="q")
     sums = corated_pair_sums(entries, chunk_size=chunk_size)

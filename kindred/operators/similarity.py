@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kindred.session import checkpoint_root
+
 DEFAULT_CHUNK = 1024
 
 
@@ -63,13 +65,14 @@ def items_with_near_ones(
     user's items are put in order of their norms and compared with the next ones only; no pairs
     are formed. Items that share no user are ``sqrt(q_a + q_b)`` apart, which the least norm decides.
     """
+    checkpoint_root(entries.sparkSession)
     reach = float(max_distance) * (1 + 1e-9)  # rounding mustn't lose an item
     sized = entries.join(entries.groupBy(user).agg(F.count(F.lit(1)).alias("_k")), user)
     held = sized.groupBy(item, "_k").agg(F.sum(F.col(value) * F.col(value)).alias("_m"))
     running = F.sum("_m").over(Window.partitionBy(item).orderBy("_k"))
     first = held.withColumn("_run", running).groupBy(item).agg(
         F.max("_run").alias("_q"), F.min(F.when(F.col("_run") >= reach * reach, F.col("_k"))).alias("_last")
-    ).cache()
+    ).checkpoint()
     least = first.orderBy("_q", item).select(item, "_q").limit(2).collect()
     if len(least) < 2:
         return first.select(item).limit(0)
