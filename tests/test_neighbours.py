@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +61,11 @@ def test_similar_tracks(spark, data_root):
     rows = tracks.similar_tracks(spark, folder).collect()
     assert len(rows) == 10 * len(points)
     assert {(r.track_id, r["rank"], r.neighbour_id) for r in rows} == {(i, n + 1, j) for i, near in expected.items() for n, (_, j) in enumerate(near)}
+
+
+def test_visits_leave_a_task_in_small_parts():
+    points = pd.DataFrame({"id": range(50), "features": [np.ones(3)] * 50})
+    visits = np.random.default_rng(1).random((50, 30)) < 0.9
+    parts = list(neighbours._by_cell(points, visits))
+    assert max(map(len, parts)) <= 50
+    assert sorted((i, c) for part in parts for i, c in zip(part["id"], part["cell"])) == list(zip(*map(np.ndarray.tolist, np.nonzero(visits))))
