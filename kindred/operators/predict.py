@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ WEIGHTED = "weighted"
 
 DEFAULT_THRESHOLD = 200.0
 
+#: Movies that share clusters are sent to every task up to this many; more are joined by a shuffle.
+BROADCAST_MOVIES = 100_000
+
 
 # --------------------------------------------------------------------------------------
 # Movie clustering
@@ -128,6 +132,18 @@ class RatingModel:
         ratings = ratings.select("user_id", "movie_id", "rating")
         return cls(ratings, movie_item_clusters(ratings, threshold, **kw), count_users(ratings))
 
+    @cached_property
+    def shared_clusters(self) -> DataFrame:
+        """(movie_id, cluster_id) of the clusters with several movies: only there does a movie have others to compare with."""
+        several = self.clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        shared = self.clusters.join(several, "cluster_id", "left_semi").select("movie_id", "cluster_id").cache()
+        return F.broadcast(shared) if shared.count() <= BROADCAST_MOVIES else shared
+
+    @property
+    def shared_ratings(self) -> DataFrame:
+        """(user_id, movie_id, rating, cluster_id): the ratings of the movies in ``shared_clusters``."""
+        return self.ratings.select("user_id", "movie_id", "rating").join(self.shared_clusters, "movie_id")
+
 
 def cold_start_flags(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Adds known_item and known_user: whether the movie and the user appear in the ratings."""
@@ -143,19 +159,24 @@ def cold_start_flags(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def cluster_neighbours(requests: DataFrame, model: RatingModel, key: Sequence[str]) -> DataFrame:
     """(key..., user_id, movie_id, neighbour_id, rating): the movies of the requested
-    movie's cluster that the user rated, the requested movie itself included. Not capped."""
-    key = list(key)
-    asked = requests.select(*key, "user_id", "movie_id").join(model.clusters, "movie_id")
-    rated = model.ratings.join(model.clusters, "movie_id").select(
-        "user_id", "cluster_id", F.col("movie_id").alias("neighbour_id"), "rating"
-    )
-    return asked.join(rated, ["user_id", "cluster_id"]).select(*key, "user_id", "movie_id", "neighbour_id", "rating")
+    movie's cluster that the user rated, the requested movie itself included. Not capped.
+
+    The requested movie is looked up by itself, so a movie alone in its cluster needs no more.
+    """
+    columns = list(dict.fromkeys([*key, "user_id", "movie_id"]))
+    asked = requests.select(*columns)
+    itself = asked.join(model.ratings.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"])
+    rated = model.shared_ratings.select("user_id", "cluster_id", F.col("movie_id").alias("neighbour_id"), "rating")
+    others = asked.join(model.shared_clusters, "movie_id").join(rated, ["user_id", "cluster_id"]).where("neighbour_id <> movie_id")
+    found = itself.withColumn("neighbour_id", F.col("movie_id")).unionByName(others.drop("cluster_id"))
+    return found.select(*columns, "neighbour_id", "rating")
 
 
 def neighbour_weights(neighbours: DataFrame, model: RatingModel, key: Sequence[str]) -> DataFrame:
     """Adds dot = dot(i, j), weight = dot / (|i| sqrt(sum_m |m|^2)) and cosine = dot / (|i| |j|)."""
     key = list(key)
-    dots = pair_dots(model.ratings, neighbours.select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j")))
+    others = neighbours.where("neighbour_id <> movie_id").select(F.col("movie_id").alias("i"), F.col("neighbour_id").alias("j"))
+    dots = pair_dots(model.shared_ratings, others)
     norms = movie_norms(model.ratings)
     ni = norms.select(F.col("movie_id"), F.col("norm").alias("norm_i"))
     nj = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("norm").alias("norm_j"), F.col("norm2").alias("norm2_j"))
@@ -164,7 +185,7 @@ def neighbour_weights(neighbours: DataFrame, model: RatingModel, key: Sequence[s
                         ["movie_id", "neighbour_id"], "left")
         .join(ni, "movie_id")
         .join(nj, "neighbour_id")
-        .withColumn("dot", F.coalesce("dot", F.lit(0.0)))
+        .withColumn("dot", F.when(F.col("neighbour_id") == F.col("movie_id"), F.col("norm2_j")).otherwise(F.coalesce("dot", F.lit(0.0))))
     )
     frob = F.sqrt(F.sum("norm2_j").over(Window.partitionBy(*key)))
     return joined.select(
@@ -201,8 +222,7 @@ def predict(
     base_cols = list(dict.fromkeys([*key, "user_id", "movie_id"]))
     base = requests.select(*base_cols)
     flagged = cold_start_flags(base, model.ratings)
-    answerable = flagged.where(F.col("known_item") & F.col("known_user"))
-    nb = cluster_neighbours(answerable, model, key)
+    nb = cluster_neighbours(base, model, key)  # none for unknown movies and users
     weights = neighbour_weights(nb, model, key)
     wr = weighted_ratings(weights, key, weight).select(*key, F.col("rating").alias("_wr"))
     means = movie_zero_filled_means(model.ratings, model.n_users).withColumnRenamed("mean", "_mean")
