@@ -383,11 +383,10 @@ def _genre_counts(p: TrackPipeline) -> DataFrame:
 
 def track_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres of every cluster's tracks, most frequent first. Stored as table ``genre_profile``."""
-    return _store_genre_profile(TrackPipeline(spark, data_dir))
+    return _store_genre_profile(cluster_genre_counts(spark, data_dir))
 
 
-def _store_genre_profile(p: TrackPipeline) -> DataFrame:
-    counts = _genre_counts(p)
+def _store_genre_profile(counts: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n"), F.asc("genre")))
     return save_table(counts.select("cluster_id", "genre", "n", rank.alias("rank")), "genre_profile")
 
@@ -402,7 +401,7 @@ def track_study_from_csv(spark: SparkSession, tracks_path: str, features_path: s
     p = TrackPipeline(spark, tables=(ingest_tracks_csv(spark, tracks_path), ingest_features_csv(spark, features_path)))
     save_table(p.sweep, "track_clusters")
     _store_assignments(p)
-    return _store_genre_profile(p)
+    return _store_genre_profile(_genre_counts(p))
 
 
 def suggested_track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
