@@ -139,10 +139,10 @@ class RatingModel:
         shared = self.clusters.join(several, "cluster_id", "left_semi").select("movie_id", "cluster_id").cache()
         return F.broadcast(shared) if shared.count() <= BROADCAST_MOVIES else shared
 
-    @property
+    @cached_property
     def shared_ratings(self) -> DataFrame:
         """(user_id, movie_id, rating, cluster_id): the ratings of the movies in ``shared_clusters``."""
-        return self.ratings.select("user_id", "movie_id", "rating").join(self.shared_clusters, "movie_id")
+        return self.ratings.select("user_id", "movie_id", "rating").join(self.shared_clusters, "movie_id").cache()
 
 
 def cold_start_flags(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -244,9 +244,7 @@ def predict(
 
 def movie_pair_similarity(model: RatingModel, chunk_size: int = 1024) -> DataFrame:
     """(item_a, item_b, dot, cosine) for ordered pairs of movies in one cluster sharing a rater."""
-    entries = model.ratings.join(model.clusters, "movie_id").select(
-        "user_id", "movie_id", "cluster_id", F.col("rating").alias("x")
-    )
+    entries = model.shared_ratings.withColumnRenamed("rating", "x")
     sums = corated_pair_sums(entries, groups=["cluster_id"], chunk_size=chunk_size)
     norms = movie_norms(model.ratings)
     na = norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na"))
