@@ -269,12 +269,12 @@ def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
     movie's zero-filled mean, which does not depend on the user, so only the top few by
     mean of each cluster are needed per user: the top (k + number of the user's
     excluded movies in that cluster), fetched by rank. No user-by-cluster product is
-    formed.
+    formed. A movie alone in its cluster brings no candidates, so its ratings stay out.
     """
-    ratings = model.ratings
-    clusters = model.clusters
+    ratings = model.shared_ratings
+    clusters = model.shared_clusters
     sim = movie_pair_similarity(model)
-    rated = ratings.join(clusters, "movie_id").select("user_id", "cluster_id", F.col("movie_id").alias("j"), "rating")
+    rated = ratings.select("user_id", "cluster_id", F.col("movie_id").alias("j"), "rating")
     # weighted candidates: movies c co-rated with some j the user rated, same cluster, c not rated by the user
     links = sim.where(F.col("item_a") != F.col("item_b")).select(F.col("item_a").alias("c"), F.col("item_b").alias("j"), "dot")
     scored = (
@@ -285,7 +285,7 @@ def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
         .select("user_id", F.col("c").alias("movie_id"), (F.col("num") / F.col("den")).alias("prediction"))
     )
     # fallback candidates: ranked by zero-filled mean within the cluster
-    means = movie_zero_filled_means(ratings, model.n_users)
+    means = movie_zero_filled_means(model.ratings, model.n_users)
     ranked = clusters.join(means, "movie_id").withColumn(
         "crank", F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("mean"), F.asc("movie_id")))
     )
@@ -295,10 +295,11 @@ def recommend_top_k(model: RatingModel, k: int = 10) -> DataFrame:
         .join(clusters, "movie_id")
     )
     per_cluster = excluded.groupBy("user_id", "cluster_id").agg(F.count(F.lit(1)).alias("n_excl"))
-    user_clusters = rated.select("user_id", "cluster_id").distinct().join(per_cluster, ["user_id", "cluster_id"], "left")
-    wanted = user_clusters.select(
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_movies"))
+    open_clusters = per_cluster.join(sizes, "cluster_id").where("n_excl < n_movies")
+    wanted = open_clusters.select(
         "user_id", "cluster_id",
-        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("n_excl", F.lit(0)))).alias("crank"),
+        F.explode(F.sequence(F.lit(1), F.least(F.lit(k) + F.col("n_excl"), F.col("n_movies")).cast("int"))).alias("crank"),
     )
     fallback = (
         wanted.join(ranked, ["cluster_id", "crank"])

@@ -82,3 +82,16 @@ def test_top_k_equals_predicting_every_candidate(spark):
         for rank, (neg, c) in enumerate(mine, start=1):
             expected[(u, rank)] = (c, round(-neg, 9))
     assert got == expected
+
+
+def test_only_movies_in_shared_clusters_are_compared(spark):
+    # made-up ratings: 300 movies alone in their clusters beside the worked example
+    ratings = spark.createDataFrame(RATINGS + [(u, m, 3.0) for u in (1, 2, 3) for m in range(100, 400)], "user_id long, movie_id long, rating double")
+    clusters = spark.createDataFrame([(10, 10), (20, 10), (30, 10), (40, 40)] + [(m, m) for m in range(100, 400)], "movie_id long, cluster_id long")
+    model = P.RatingModel(ratings, clusters, 4)
+    assert sorted(r.movie_id for r in model.shared_clusters.collect()) == [10, 20, 30]
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in model.shared_ratings.collect()) == sorted(RATINGS[:-1])
+    asked = spark.createDataFrame([(0, 3, 10), (1, 1, 10), (2, 1, 100), (3, 4, 100)], "request_id long, user_id long, movie_id long")
+    found = sorted(tuple(r) for r in P.cluster_neighbours(asked, model, ["request_id"]).select("request_id", "neighbour_id", "rating").collect())
+    assert found == [(0, 20, 3.0), (0, 30, 4.0), (1, 10, 4.0), (1, 20, 5.0), (2, 100, 3.0)]
+    assert {(r.user_id, r.movie_id) for r in P.recommend_top_k(model).collect()} == {(1, 30), (2, 20), (3, 10)}
