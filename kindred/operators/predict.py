@@ -21,13 +21,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.operators import ward
 from kindred.operators.ratings import count_users, movie_zero_filled_means, user_rating_scaler
-from kindred.operators.similarity import corated_pair_sums, items_with_near_ones, movie_norms, pair_dots
+from kindred.operators.similarity import corated_pair_sums, items_with_near_ones, movie_norms, pair_dots, sent_if_few
 
 UNKNOWN_ITEM = "unknown_item"
 UNKNOWN_USER = "unknown_user"
@@ -36,9 +37,6 @@ WEIGHTED = "weighted"
 
 DEFAULT_THRESHOLD = 200.0
 
-#: Movies that share clusters are sent to every task up to this many; more are joined by a shuffle.
-BROADCAST_MOVIES = 100_000
-
 
 # --------------------------------------------------------------------------------------
 # Movie clustering
@@ -73,7 +71,8 @@ def movie_ward_inputs(clean: DataFrame, chunk_size: int = 1024, max_height: floa
     """
     entries = scaled_movie_entries(clean).cache()
     if max_height is not None:
-        entries = entries.join(items_with_near_ones(entries, max_height), "movie_id", "left_semi").checkpoint()
+        near = items_with_near_ones(entries, max_height).checkpoint()
+        entries = entries.join(sent_if_few(near), "movie_id", "left_semi").checkpoint()
     norms = scaled_movie_norms(entries).cache()
     clusters = ward.singleton_clusters(norms.select(F.col("movie_id").alias("id"), "q"), q="q")
     sums = corated_pair_sums(entries, chunk_size=chunk_size)
@@ -136,8 +135,7 @@ class RatingModel:
     def shared_clusters(self) -> DataFrame:
         """(movie_id, cluster_id) of the clusters with several movies: only there does a movie have others to compare with."""
         several = self.clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        shared = self.clusters.join(several, "cluster_id", "left_semi").select("movie_id", "cluster_id").cache()
-        return F.broadcast(shared) if shared.count() <= BROADCAST_MOVIES else shared
+        return sent_if_few(self.clusters.join(several, "cluster_id", "left_semi").select("movie_id", "cluster_id").cache())
 
     @cached_property
     def shared_ratings(self) -> DataFrame:
@@ -165,11 +163,19 @@ def cluster_neighbours(requests: DataFrame, model: RatingModel, key: Sequence[st
     """
     columns = list(dict.fromkeys([*key, "user_id", "movie_id"]))
     asked = requests.select(*columns)
-    itself = asked.join(model.ratings.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"])
+    return _own_ratings(asked, model.ratings).unionByName(_other_neighbours(asked, model))
+
+
+def _own_ratings(asked: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The requests whose movie the user rated, as neighbours of themselves."""
+    found = asked.join(ratings.select("user_id", "movie_id", F.col("rating").alias("_rating")), ["user_id", "movie_id"])
+    return found.select(*asked.columns, F.col("movie_id").alias("neighbour_id"), F.col("_rating").alias("rating"))
+
+
+def _other_neighbours(asked: DataFrame, model: RatingModel) -> DataFrame:
     rated = model.shared_ratings.select("user_id", "cluster_id", F.col("movie_id").alias("neighbour_id"), "rating")
     others = asked.join(model.shared_clusters, "movie_id").join(rated, ["user_id", "cluster_id"]).where("neighbour_id <> movie_id")
-    found = itself.withColumn("neighbour_id", F.col("movie_id")).unionByName(others.drop("cluster_id"))
-    return found.select(*columns, "neighbour_id", "rating")
+    return others.select(*asked.columns, "neighbour_id", "rating")
 
 
 def neighbour_weights(neighbours: DataFrame, model: RatingModel, key: Sequence[str]) -> DataFrame:
@@ -209,6 +215,22 @@ def weighted_ratings(weights: DataFrame, key: Sequence[str], weight: str = "dot"
     )
 
 
+class LookedUp(NamedTuple):
+    """What is known of requests whatever the movie clusters are, so that several clusterings can share it."""
+
+    requests: DataFrame  #: (key..., user_id, movie_id, known_item, known_user, _mean)
+    own: DataFrame  #: the requested movies that the user rated, as ``cluster_neighbours`` gives them
+
+    def cache(self) -> LookedUp:
+        return LookedUp(self.requests.cache(), self.own.cache())
+
+
+def look_up(requests: DataFrame, ratings: DataFrame, n_users: int, key: Sequence[str] = ("request_id",)) -> LookedUp:
+    asked = requests.select(*dict.fromkeys([*key, "user_id", "movie_id"]))
+    means = movie_zero_filled_means(ratings, n_users).withColumnRenamed("mean", "_mean")
+    return LookedUp(cold_start_flags(asked, ratings).join(means, "movie_id", "left"), _own_ratings(asked, ratings))
+
+
 def predict(
     requests: DataFrame,
     model: RatingModel,
@@ -216,17 +238,17 @@ def predict(
     weight: str = "dot",
 ) -> DataFrame:
     """(key..., user_id, movie_id, prediction, source) for every request row."""
+    return predict_looked_up(look_up(requests, model.ratings, model.n_users, key), model, key, weight)
+
+
+def predict_looked_up(known: LookedUp, model: RatingModel, key: Sequence[str] = ("request_id",), weight: str = "dot") -> DataFrame:
+    """``predict`` for requests that ``look_up`` found in the model's ratings."""
     if weight not in ("dot", "cosine"):
         raise ValueError("weight must be 'dot' or 'cosine'")
     key = list(key)
-    base_cols = list(dict.fromkeys([*key, "user_id", "movie_id"]))
-    base = requests.select(*base_cols)
-    flagged = cold_start_flags(base, model.ratings)
-    nb = cluster_neighbours(base, model, key)  # none for unknown movies and users
-    weights = neighbour_weights(nb, model, key)
-    wr = weighted_ratings(weights, key, weight).select(*key, F.col("rating").alias("_wr"))
-    means = movie_zero_filled_means(model.ratings, model.n_users).withColumnRenamed("mean", "_mean")
-    out = flagged.join(means, "movie_id", "left").join(wr, key, "left")
+    columns = list(dict.fromkeys([*key, "user_id", "movie_id"]))
+    neighbours = known.own.unionByName(_other_neighbours(known.requests.select(*columns), model))  # none for unknown movies and users
+    wr = weighted_ratings(neighbour_weights(neighbours, model, key), key, weight).select(*key, F.col("rating").alias("_wr"))
     prediction = (
         F.when(~F.col("known_item"), F.lit(0.0))
         .when(~F.col("known_user"), F.col("_mean"))
@@ -239,7 +261,7 @@ def predict(
         .when(F.col("_wr").isNull(), F.lit(NO_WEIGHT))
         .otherwise(F.lit(WEIGHTED))
     )
-    return out.select(*base_cols, prediction.alias("prediction"), source.alias("source"))
+    return known.requests.join(wr, key, "left").select(*columns, prediction.alias("prediction"), source.alias("source"))
 
 
 def movie_pair_similarity(model: RatingModel, chunk_size: int = 1024) -> DataFrame:

@@ -65,6 +65,14 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_pair(valid_ratings(ratings))
 
 
+def ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """(user_id, movie_id, rating) of the clean ratings, with all rows of a user in one partition.
+
+    Cached in this form, whatever is summed up or joined per user needs no shuffle of its own.
+    """
+    return latest_per_pair(valid_ratings(ratings).repartition("user_id")).select("user_id", "movie_id", "rating")
+
+
 def ratings_rejects(ratings: DataFrame) -> DataFrame:
     """Rows that are not valid ratings, with their reason; identical rows counted once."""
     return (

@@ -18,6 +18,17 @@ from kindred.session import checkpoint_root
 
 DEFAULT_CHUNK = 1024
 
+#: Tables of single items are sent to every task up to this many rows; larger ones are joined by a shuffle.
+BROADCAST_ITEMS = 100_000
+
+
+def sent_if_few(items: DataFrame) -> DataFrame:
+    """``items``, marked to be sent to every task if they are few, so that joining them doesn't move the other table.
+
+    They are counted, so they should be stored or cached.
+    """
+    return F.broadcast(items) if items.count() <= BROADCAST_ITEMS else items
+
 
 def corated_pair_sums(
     entries: DataFrame,
@@ -64,6 +75,7 @@ def items_with_near_ones(
     first users are at least that far apart, and so are two whose norms differ that much. So each
     user's items are put in order of their norms and compared with the next ones only; no pairs
     are formed. Items that share no user are ``sqrt(q_a + q_b)`` apart, which the least norm decides.
+    An item that users without other items already hold apart has nobody to be compared with.
     """
     checkpoint_root(entries.sparkSession)
     reach = float(max_distance) * (1 + 1e-9)  # rounding mustn't lose an item
@@ -78,7 +90,8 @@ def items_with_near_ones(
         return first.select(item).limit(0)
     other = F.when(F.col(item) == least[0][0], F.lit(least[1][1])).otherwise(F.lit(least[0][1]))
     apart = first.where(F.col("_q") + other < reach * reach).select(item)
-    cells = sized.where("_k > 1").join(first, item).where("_last is null or _k <= _last").select(user, item, F.sqrt("_q").alias("_norm"))
+    open_items = sent_if_few(first.where("_last is null or _last > 1"))
+    cells = sized.where("_k > 1").join(open_items, item).where("_last is null or _k <= _last").select(user, item, F.sqrt("_q").alias("_norm"))
     by_norm = Window.partitionBy(user).orderBy("_norm")
     gap = F.least(F.col("_norm") - F.lag("_norm").over(by_norm), F.lead("_norm").over(by_norm) - F.col("_norm"))
     return cells.withColumn("_gap", gap).where(F.col("_gap") < reach).select(item).union(apart).distinct()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kindred.operators.similarity import sent_if_few
+
 
 def sparse_radius(entries: DataFrame, members: DataFrame) -> DataFrame:
     """(cluster, radius): the largest distance from a member to the mean of all members.
@@ -56,7 +58,7 @@ def sparse_extents(entries: DataFrame, norms: DataFrame, pairs: DataFrame, membe
     """(cluster, radius, diameter), both exactly 0 for one member and where all members are equal."""
     several = members.where("n > 1")
     diameter = sparse_diameter(norms, pairs, several)
-    radius = sparse_radius(entries, several)
+    radius = sparse_radius(entries, sent_if_few(several))
     found = members.select("cluster").distinct().join(diameter, "cluster", "left").join(radius, "cluster", "left")
     none = F.coalesce("diameter", F.lit(0.0)) == 0  # the mean of equal values may be off by rounding
     return found.select("cluster", F.when(none, 0.0).otherwise(F.col("radius")).alias("radius"), F.coalesce("diameter", F.lit(0.0)).alias("diameter"))

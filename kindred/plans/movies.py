@@ -28,6 +28,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.clean_ratings(read_ratings(spark, data_dir))
 
 
+def _by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ratings_by_user(read_ratings(spark, data_dir)).cache()
+
+
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated ratings, latest rated_at per (user, movie) wins, ties by higher rating.
 
@@ -89,18 +93,18 @@ def ratings_holdout_split(spark: SparkSession, data_dir: str, fraction: float =
 
 def movie_ward_dendrogram(spark: SparkSession, data_dir: str, local_cap: int = ward.DEFAULT_LOCAL_CAP) -> DataFrame:
     """Full exact Ward tree of all rated movies."""
-    clean = _clean(spark, data_dir).cache()
+    clean = _by_user(spark, data_dir)
     return P.movie_ward_dendrogram(clean, local_cap=local_cap)
 
 
 def movie_item_clusters(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> DataFrame:
     """Movie clusters: the Ward tree cut at ``threshold``. Stored as table ``movie_clusters``."""
-    clean = _clean(spark, data_dir).cache()
+    clean = _by_user(spark, data_dir)
     return save_table(P.movie_item_clusters(clean, threshold), "movie_clusters")
 
 
 def _model(spark: SparkSession, data_dir: str, threshold: float = P.DEFAULT_THRESHOLD) -> P.RatingModel:
-    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
+    clean = _by_user(spark, data_dir)
     model = P.RatingModel.build(clean, threshold)
     model.clusters = model.clusters.cache()
     return model
@@ -228,20 +232,31 @@ def movie_cluster_genre_profile(spark: SparkSession, data_dir: str, threshold: f
 
 
 def _holdout(spark: SparkSession, data_dir: str, fraction: float, seed: int):
-    return _split(_clean(spark, data_dir), fraction, seed)
+    return _split(_by_user(spark, data_dir), fraction, seed)
 
 
 def _split(clean: DataFrame, fraction: float, seed: int):
-    train, test = R.split_ratings(clean.select("user_id", "movie_id", "rating").cache(), fraction, seed)
+    train, test = R.split_ratings(clean, fraction, seed)
     return train.cache(), test.cache()
 
 
+_TEST_ROW = ["user_id", "movie_id", "actual"]
+
+
 def _predict_holdout(train: DataFrame, test: DataFrame, clusters: DataFrame) -> DataFrame:
     model = P.RatingModel(train, clusters, R.count_users(train))
-    pred = P.predict(test.select("user_id", "movie_id"), model, ["user_id", "movie_id"])
-    return test.join(pred, ["user_id", "movie_id"]).select(
-        "user_id", "movie_id", "rating", "prediction", "source",
-        F.abs(F.col("prediction") - F.col("rating")).alias("abs_error"),
+    return _test_errors(_look_up_test(train, test, model.n_users), model)
+
+
+def _look_up_test(train: DataFrame, test: DataFrame, n_users: int) -> P.LookedUp:
+    return P.look_up(test.withColumnRenamed("rating", "actual"), train, n_users, _TEST_ROW)
+
+
+def _test_errors(known: P.LookedUp, model: P.RatingModel) -> DataFrame:
+    """Predictions of looked-up test rows, beside their actual ratings."""
+    return P.predict_looked_up(known, model, _TEST_ROW).select(
+        "user_id", "movie_id", F.col("actual").alias("rating"), "prediction", "source",
+        F.abs(F.col("prediction") - F.col("actual")).alias("abs_error"),
     )
 
 
@@ -292,7 +307,8 @@ def rating_study_from_csv(
     raw = ingest_ratings_csv(spark, path)
     save_table(R.ratings_rejects(raw), "ratings_quarantine")
     clean = save_table(R.clean_ratings(raw), "ratings")
-    train, test = _split(clean, fraction, seed)
+    by_user = clean.select("user_id", "movie_id", "rating").repartition("user_id").cache()
+    train, test = _split(by_user, fraction, seed)
     clusters = save_table(P.movie_item_clusters(train, threshold), "training_clusters")
     predictions = save_table(_predict_holdout(train, test, clusters), "holdout_predictions")
     count = lambda of, what=F.count(F.lit(1)): F.lit(of.agg(what).first()[0]).cast("long")
@@ -354,14 +370,17 @@ def holdout_threshold_sweep(
 ) -> DataFrame:
     """Holdout error and training cluster count per movie-tree threshold.
 
-    The training tree is built once, up to the largest threshold, and cut at each.
+    The training tree is built once, up to the largest threshold, and cut at each. What is known
+    of the test rows without the clusters is looked up once.
     """
     train, test = _holdout(spark, data_dir, fraction, seed)
     tree = P.movie_ward_dendrogram(train, max_height=max(thresholds)).cache()
+    movies, n_users = train.select("movie_id").distinct().cache(), R.count_users(train)
+    known = _look_up_test(train, test, n_users).cache()
     parts = []
     for t in thresholds:
-        clusters = P.movie_item_clusters(train, t, tree=tree).cache()
-        summary = summarize_holdout(_predict_holdout(train, test, clusters))
+        clusters = P.movie_item_clusters(movies, t, tree=tree).cache()
+        summary = summarize_holdout(_test_errors(known, P.RatingModel(train, clusters, n_users)))
         n_clusters = clusters.select(F.countDistinct("cluster_id")).first()[0]
         parts.append(
             summary.select(
@@ -404,7 +423,7 @@ def movie_cluster_ward_sweep(spark: SparkSession, data_dir: str, thresholds: Seq
 
     The tree is built once. Its cuts are nested, so a cluster that several of them share is measured once.
     """
-    clean = _clean(spark, data_dir).select("user_id", "movie_id", "rating").cache()
+    clean = _by_user(spark, data_dir)
     clusters, pairs = P.movie_ward_inputs(clean, max_height=max(thresholds))
     clusters, pairs = clusters.checkpoint(), pairs.checkpoint()
     tree = ward.ward_tree(clusters, pairs, dense=False, max_height=max(thresholds))
@@ -421,7 +440,7 @@ def movie_cluster_ward_sweep(spark: SparkSession, data_dir: str, thresholds: Seq
 
 
 def movie_threshold_counts(spark: SparkSession, data_dir: str, thresholds: Sequence[float]) -> DataFrame:
-    clean = _clean(spark, data_dir).cache()
+    clean = _by_user(spark, data_dir)
     tree = P.movie_ward_dendrogram(clean, max_height=max(thresholds)).cache()
     n = clean.select(F.countDistinct("movie_id")).first()[0]
     return threshold_count(tree, n, thresholds, "movies")

@@ -40,6 +40,14 @@ def test_fixture_r_cosine_and_weights(spark):
     assert sorted(round(r.weight, 6) for r in w) == [0.062622, 0.626224]
 
 
+def test_clusterings_share_what_is_looked_up(spark):
+    models = [_model(spark), _model(spark, one_cluster=True)]
+    known = P.look_up(_requests(spark), models[0].ratings, 4).cache()
+    for model in models:
+        shared = sorted(tuple(r) for r in P.predict_looked_up(known, model).collect())
+        assert shared == sorted(tuple(r) for r in P.predict(_requests(spark), model).collect()) and len(shared) == len(ACTUAL)
+
+
 def test_zero_weight_neighbour_falls_back(spark):
     got = {(r.user_id, r.movie_id): (r.prediction, r.source)
            for r in P.predict(_requests(spark), _model(spark, one_cluster=True)).collect()}

@@ -42,6 +42,14 @@ def test_clean_ratings_latest_wins(spark):
     assert got == {(1, 10): (2.0, _day(5)), (1, 20): (3.5, _day(2)), (3, 40): (0.5, _day(9))}
 
 
+def test_ratings_of_a_user_stay_in_one_partition(spark):
+    # made-up events: 200 users with 30 movies each, beside the odd rows
+    events = _ratings(spark, ODD + [(u, m, 3.0, _day(m)) for u in range(100, 300) for m in range(30)]).repartition(5)
+    rows = R.ratings_by_user(events).cache()
+    assert sorted(map(tuple, rows.collect())) == sorted((r.user_id, r.movie_id, r.rating) for r in R.clean_ratings(events).collect())
+    assert rows.select("user_id", F.spark_partition_id()).distinct().count() == rows.select("user_id").distinct().count()
+
+
 def test_rejects_reasons_and_copies(spark):
     rows = R.ratings_rejects(_ratings(spark, ODD)).collect()
     got = {(r.user_id, r.movie_id, r.rating, r.reason, r.n_rows) for r in rows}
