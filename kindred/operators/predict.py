@@ -109,7 +109,7 @@ def movie_item_clusters(
     """(movie_id, cluster_id): the movie tree cut at ``threshold``; cluster_id is the smallest member."""
     if tree is None:
         tree = movie_ward_dendrogram(clean, max_height=threshold, local_cap=local_cap)
-    movies = clean.select(F.col("movie_id").alias("id")).distinct()
+    movies = clean.select(F.col("movie_id").alias("id")).distinct().cache()
     return ward.cut_at(tree, movies, threshold, local_cap).select(F.col("id").alias("movie_id"), "cluster_id")
 
 

@@ -427,7 +427,7 @@ def movie_cluster_ward_sweep(spark: SparkSession, data_dir: str, thresholds: Seq
     clusters, pairs = P.movie_ward_inputs(clean, max_height=max(thresholds))
     clusters, pairs = clusters.checkpoint(), pairs.checkpoint()
     tree = ward.ward_tree(clusters, pairs, dense=False, max_height=max(thresholds))
-    movies = clean.select(F.col("movie_id").alias("id")).distinct()
+    movies = clean.select(F.col("movie_id").alias("id")).distinct().cache()
     labels = ward.cut_tree(tree.checkpoint(), movies, thresholds=list(thresholds)).checkpoint()
     sizes = labels.groupBy("key", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
     once = sizes.groupBy("cluster_id", "n").agg(F.min("key").alias("key"))
