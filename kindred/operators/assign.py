@@ -15,12 +15,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.batches import feature_blocks
 from kindred.functions.vectors import row_std
 from kindred.operators.quality import cluster_centroids
 
@@ -54,18 +55,15 @@ def scaled_centroid_distances(
     ids, seeds, inv = _model_arrays(seed_ids, seed_vectors, divisors)
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        for rows, x in feature_blocks(batches):
             dist = _distance_matrix(x, seeds, inv)
-            yield pd.DataFrame({
-                "track_id": np.repeat(pdf["track_id"].to_numpy(dtype=np.int64), len(ids)),
-                "cluster_id": np.tile(ids, len(pdf)),
+            yield pa.RecordBatch.from_pydict({
+                "track_id": np.repeat(rows["track_id"].to_numpy(), len(ids)),
+                "cluster_id": np.tile(ids, len(x)),
                 "distance": dist.ravel(),
             })
 
-    return points.select("track_id", "features").mapInPandas(run, "track_id long, cluster_id long, distance double")
+    return points.select("track_id", "features").mapInArrow(run, "track_id long, cluster_id long, distance double")
 
 
 def nearest_centroid(
@@ -75,20 +73,17 @@ def nearest_centroid(
     ids, seeds, inv = _model_arrays(seed_ids, seed_vectors, divisors)
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        for rows, x in feature_blocks(batches):
             dist = _distance_matrix(x, seeds, inv)
             best = dist.argmin(axis=1)  # first minimum: seeds are sorted, so the smaller id wins a tie
-            yield pd.DataFrame({
-                "track_id": pdf["track_id"].to_numpy(dtype=np.int64),
-                "features": pdf["features"],
+            yield pa.RecordBatch.from_pydict({
+                "track_id": rows["track_id"],
+                "features": rows["features"],
                 "cluster_id": ids[best],
-                "distance": dist[np.arange(len(pdf)), best],
+                "distance": dist[np.arange(len(x)), best],
             })
 
-    return points.select("track_id", "features").mapInPandas(
+    return points.select("track_id", "features").mapInArrow(
         run, "track_id long, features array<double>, cluster_id long, distance double"
     )
 
@@ -119,14 +114,13 @@ def refine_clusters(
 
     def round_of(now: np.ndarray, before: np.ndarray | None) -> DataFrame:
         def run(batches):
-            for pdf in batches:
-                if len(pdf):
-                    x, gate = np.stack(pdf["features"].to_numpy()).astype(np.float64), pdf["gate"].to_numpy()
-                    place = label(x, gate, now)[0]
-                    moved = np.ones(len(x), bool) if before is None else place != label(x, gate, before)[0]
-                    yield pd.DataFrame({"place": place, "moved": moved, "features": pdf["features"]})
-
-        labelled = points.mapInPandas(run, "place int, moved boolean, features array<double>")
+            for rows, x in feature_blocks(batches):
+                gate = rows["gate"].to_numpy()
+                place = label(x, gate, now)[0]
+                moved = np.ones(len(x), bool) if before is None else place != label(x, gate, before)[0]
+                yield pa.RecordBatch.from_pydict({"place": place.astype(np.int32), "moved": moved, "features": rows["features"]})
+
+        labelled = points.mapInArrow(run, "place int, moved boolean, features array<double>")
         return labelled.groupBy("place").agg(Summarizer.mean(array_to_vector("features")).alias("mean"), F.count_if("moved").alias("moved"))
 
     before = None
@@ -142,13 +136,11 @@ def refine_clusters(
         raise RuntimeError(f"labels still change after {most_rounds} rounds")
 
     def final(batches):
-        for pdf in batches:
-            if len(pdf):
-                place, distance = label(np.stack(pdf["features"].to_numpy()).astype(np.float64), pdf["gate"].to_numpy(), centroids)
-                cluster = pd.Series(ids[place], dtype="Int64").where(place >= 0)
-                yield pd.DataFrame({"track_id": pdf["track_id"], "cluster_id": cluster, "distance": distance})
+        for rows, x in feature_blocks(batches):
+            place, distance = label(x, rows["gate"].to_numpy(), centroids)
+            yield pa.RecordBatch.from_pydict({"track_id": rows["track_id"], "cluster_id": pa.array(ids[place], mask=place < 0), "distance": distance})
 
-    return points.mapInPandas(final, "track_id long, cluster_id long, distance double"), centroids
+    return points.mapInArrow(final, "track_id long, cluster_id long, distance double"), centroids
 
 
 def outlier_gate(nearest: DataFrame, threshold: float = 30.0) -> DataFrame:

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kindred.functions.batches import feature_blocks
 from kindred.functions.vectors import all_finite, row_std, standardize_expr
 
 REASON_NULL_ID = "null_id"
@@ -143,15 +145,12 @@ def _gram_partition(dim: int):
         g = np.zeros((dim, dim))
         s = np.zeros(dim)
         n = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        for _, x in feature_blocks(batches):
             g += x.T @ x
             s += x.sum(axis=0)
             n += len(x)
         if n:
-            yield pd.DataFrame({"i": np.arange(dim, dtype=np.int32), "row": list(g), "sx": s, "n": np.full(dim, n)})
+            yield pa.RecordBatch.from_pydict({"i": np.arange(dim, dtype=np.int32), "row": list(g), "sx": s, "n": np.full(dim, n)})
 
     return run
 
@@ -164,7 +163,7 @@ def covariance_matrix(vectors: DataFrame, dim: int) -> np.ndarray:
     reaches the driver.
     """
     schema = "i int, row array<double>, sx double, n long"
-    partial = vectors.select("features").mapInPandas(_gram_partition(dim), schema)
+    partial = vectors.select("features").mapInArrow(_gram_partition(dim), schema)
     rows = (
         partial.groupBy("i")
         .agg(
