@@ -118,9 +118,7 @@ def ward_greedy(
                           "height": np.array([], np.float64), "size": np.array([], np.int64)})
     if m < 2:
         return empty
-    pos = {int(v): i for i, v in enumerate(ids)}
-    ia = np.fromiter((pos[int(v)] for v in pair_a), dtype=np.int64, count=len(pair_a))
-    ib = np.fromiter((pos[int(v)] for v in pair_b), dtype=np.int64, count=len(pair_b))
+    ia, ib = np.searchsorted(ids, pair_a), np.searchsorted(ids, pair_b)
 
     s = np.outer(q, nf) + np.outer(nf, q)
     s[ia, ib] = pair_s
@@ -192,16 +190,15 @@ def ward_greedy(
 _MERGED = "kind string, left_id long, right_id long, height double, size long"
 
 
-def _merge_part(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge one part below its height ``t`` (null: completely).
+def _merge_part(c: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+    """Merge the clusters ``c`` of one part, with the pairs ``p`` inside it, below its height ``t`` (null: completely).
 
     Returns a row of kind ``merge`` for each merge and one of kind ``root`` for each cluster
     that was merged into another: its id and the id that it has now.
     """
-    c, p = pdf[pdf["kind"] == "c"], pdf[pdf["kind"] == "p"]
-    height = pdf["t"].iloc[0]
+    height = c["t"].iloc[0]
     tree = ward_greedy(
-        *(c[name].to_numpy() for name in ("a", "n", "q", "sself")),
+        *(c[name].to_numpy() for name in ("id", "n", "q", "sself")),
         *(p[name].to_numpy() for name in ("a", "b", "s")),
         None if pd.isna(height) else float(height),
     )
@@ -215,10 +212,9 @@ def _merge_part(pdf: pd.DataFrame) -> pd.DataFrame:
 def _merge_parts(clusters: DataFrame, pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Merge every part of ``parts`` (id, t, part) in a task of its own."""
     one, other = parts.withColumnRenamed("id", "a"), parts.select(F.col("id").alias("b"), F.col("part").alias("part_b"))
-    inside = pairs.join(one, "a").join(other, "b").where("part = part_b").selectExpr("t", "part", "'p' kind", "a", "b", "s")
-    members = clusters.join(parts, "id").selectExpr("t", "part", "'c' kind", "id a", "n", "q", "sself")
-    state = members.unionByName(inside, allowMissingColumns=True)
-    return state.groupBy("part").applyInPandas(_merge_part, _MERGED)
+    inside = pairs.join(one, "a").join(other, "b").where("part = part_b").select("part", "a", "b", "s")
+    members = clusters.join(parts, "id").select(F.col("part").alias("own"), "t", "id", "n", "q", "sself")
+    return members.groupBy("own").cogroup(inside.groupBy("part")).applyInPandas(_merge_part, _MERGED)
 
 
 # --------------------------------------------------------------------------------------
